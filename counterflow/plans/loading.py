@@ -35,6 +35,7 @@ class DistrictLoadPlan:
     loaded: DataFrame
     unpacked: DataFrame
     conformed: DataFrame
+    candidates: DataFrame
     appended: DataFrame
     audit: DataFrame
 
@@ -51,7 +52,8 @@ def _unchanged(df: DataFrame) -> DataFrame:
 
 
 def plan_district_load(files: DataFrame, stored: DataFrame, audit: DataFrame | None = None,
-                       materialize: Callable[[DataFrame], DataFrame] = _unchanged) -> DistrictLoadPlan:
+                       materialize: Callable[[DataFrame], DataFrame] = _unchanged,
+                       arrival_order: bool = False) -> DistrictLoadPlan:
     """What a load of ``files`` into ``stored`` appends, rejects and reports.
 
     Archives whose batch id is stored (or audited as read) are skipped; of
@@ -59,9 +61,18 @@ def plan_district_load(files: DataFrame, stored: DataFrame, audit: DataFrame | N
     per ``(area_id, observed_at)`` in path, then record order, is appended
     unless the key is stored. ``materialize`` is applied to the unpacked
     records, the appended rows and the audit (a checkpoint when writing).
+
+    With ``arrival_order`` files count in order of ``modified_at``, then path,
+    instead of path order: the order in which a stream sees them.
     """
     listing = arc.archive_listing(files.select("path"))
-    first_paths = arc.distinct_archives(listing)
+    if arrival_order:
+        landed = arc.loadable(listing).join(files.select("path", "modified_at"), "path")
+        first_paths = landed.groupBy("batch_id").agg(
+            F.min(F.struct("modified_at", "path"))["path"].alias("first_path"),
+            F.count(F.lit(1)).alias("copies"), F.first("is_backfill").alias("is_backfill"))
+    else:
+        first_paths = arc.distinct_archives(listing)
     loaded = ingest.stored_batches(stored)
     if audit is not None:
         read = audit.where(F.col("status") == arc.READ).select("batch_id")
@@ -70,10 +81,15 @@ def plan_district_load(files: DataFrame, stored: DataFrame, audit: DataFrame | N
         F.col("first_path").alias("path"), "batch_id")
     unpacked = materialize(arc.unpack_archives(files.select("path", "content").join(to_read, "path")))
     conformed = ingest.conform_district_records(arc.member_records(unpacked))
-    first = ingest.first_per_key(ingest.valid_rows(conformed), SNAPSHOT_KEY, ["path", "record_no"])
+    valid = ingest.valid_rows(conformed)
+    if arrival_order:
+        ordered = valid.join(files.select("path", "modified_at"), "path")
+        first = ingest.first_per_key(ordered, SNAPSHOT_KEY, ["modified_at", "path", "record_no"]).select(*valid.columns)
+    else:
+        first = ingest.first_per_key(valid, SNAPSHOT_KEY, ["path", "record_no"])
     appended = materialize(ingest.new_rows(first, stored, SNAPSHOT_KEY, range_column="observed_at"))
     audit_rows = materialize(ingest.district_audit(listing, first_paths, loaded, unpacked, conformed, appended))
-    return DistrictLoadPlan(listing, first_paths, loaded, unpacked, conformed, appended, audit_rows)
+    return DistrictLoadPlan(listing, first_paths, loaded, unpacked, conformed, first, appended, audit_rows)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -88,11 +104,15 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The Parquet table at ``path``, or an empty one of ``schema`` before its first write."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -102,21 +122,28 @@ AUDIT_SCHEMA = ("path string, batch_id string, status string, records bigint, in
 QUARANTINE_SCHEMA = "path string, record_no bigint, batch_id string, reason string"
 
 
-def load_district_archives(spark: SparkSession, files: DataFrame, table: str, quarantine: str,
-                           audit: str) -> dict[str, int]:
-    """Append new readings of ``files`` to the snapshot table at ``table``.
+@dataclass
+class LoadResult:
+    """Counts of one load and its appended rows (checkpointed, in stored layout)."""
+    appended: int
+    quarantined: int
+    audited: int
+    rows: DataFrame
 
-    Returns the number of appended, quarantined and audited rows.
-    """
+
+def load_district_archives(spark: SparkSession, files: DataFrame, table: str, quarantine: str,
+                           audit: str, arrival_order: bool = False) -> LoadResult:
+    """Append new readings of ``files`` to the snapshot table at ``table``."""
     ensure_checkpoint_dir(spark)
     stored = read_or_empty(spark, table, SNAPSHOT_SCHEMA)
     previous_audit = read_or_empty(spark, audit, AUDIT_SCHEMA)
-    plan = plan_district_load(files, stored, previous_audit, materialize=_checkpoint)
+    plan = plan_district_load(files, stored, previous_audit, materialize=_checkpoint, arrival_order=arrival_order)
     quarantined = _checkpoint(plan.quarantine)
-    plan.appended.select(*SNAPSHOT_COLUMNS).write.mode("append").parquet(table)
+    rows = plan.appended.select(*SNAPSHOT_COLUMNS)
+    rows.write.mode("append").parquet(table)
     quarantined.write.mode("append").parquet(quarantine)
     plan.audit.write.mode("append").parquet(audit)
-    return {"appended": plan.appended.count(), "quarantined": quarantined.count(), "audited": plan.audit.count()}
+    return LoadResult(rows.count(), quarantined.count(), plan.audit.count(), rows)
 
 
 @dataclass
@@ -149,7 +176,7 @@ class UnparsableDeliveryError(ValueError):
     """A delivery holds a record that does not parse under a key not stored yet."""
 
 
-def load_progress_timeline(spark: SparkSession, files: DataFrame, table: str, audit: str) -> dict[str, int]:
+def load_progress_timeline(spark: SparkSession, files: DataFrame, table: str, audit: str) -> LoadResult:
     """Append the unseen rows of ``files`` to the progress table at ``table``.
 
     Nothing is written when any record under a new key fails to parse.
@@ -164,7 +191,7 @@ def load_progress_timeline(spark: SparkSession, files: DataFrame, table: str, au
     new = plan.new_rows.select(*PROGRESS_COLUMNS)
     new.write.mode("append").parquet(table)
     plan.audit.write.mode("append").parquet(audit)
-    return {"appended": new.count(), "audited": plan.audit.count()}
+    return LoadResult(new.count(), 0, plan.audit.count(), new)
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:

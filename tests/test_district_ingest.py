@@ -202,9 +202,9 @@ def test_writer_is_idempotent(spark, small_dir, scratch_dir):
     files = spark.read.parquet(f"{small_dir}/district_archives.parquet")
     expected = ingest.load_district_archives(spark, small_dir).count()
     first = load_district_archives(spark, files, str(table), f"{scratch_dir}/quarantine", f"{scratch_dir}/audit")
-    assert first["appended"] == expected > 0
+    assert first.appended == expected > 0
     second = load_district_archives(spark, files, str(table), f"{scratch_dir}/quarantine", f"{scratch_dir}/audit")
-    assert second["appended"] == 0
+    assert second.appended == 0
     stored = spark.read.parquet(str(table))
     assert stored.count() == stored.dropDuplicates(["area_id", "observed_at"]).count() + (
         spark.read.parquet(f"{small_dir}/district_counts.parquet").count()

@@ -188,10 +188,10 @@ def test_writer_appends_once(spark, small_dir, scratch_dir):
     files = spark.read.parquet(f"{small_dir}/timeline_files.parquet")
     before = spark.read.parquet(str(table)).count()
     first = load_progress_timeline(spark, files, str(table), f"{scratch_dir}/audit")
-    assert first["appended"] > 0
-    assert spark.read.parquet(str(table)).count() == before + first["appended"]
+    assert first.appended > 0
+    assert spark.read.parquet(str(table)).count() == before + first.appended
     again = load_progress_timeline(spark, files, str(table), f"{scratch_dir}/audit")
-    assert again["appended"] == 0
+    assert again.appended == 0
 
 
 def test_writer_writes_nothing_on_failure(spark, scratch_dir):
