@@ -80,9 +80,8 @@ def new_rows(incoming: DataFrame, stored: DataFrame, keys: list[str], range_colu
     """
     stored_keys = stored.select(*keys)
     if range_column:
-        low = incoming.agg(F.min(range_column)).scalar()
-        high = incoming.agg(F.max(range_column)).scalar()
-        stored_keys = stored_keys.where(F.col(range_column).between(low, high))
+        span = incoming.agg(F.struct(F.min(range_column).alias("low"), F.max(range_column).alias("high"))).scalar()
+        stored_keys = stored_keys.where(F.col(range_column).between(span["low"], span["high"]))
     return incoming.join(stored_keys.distinct(), keys, "left_anti").select(*incoming.columns)
 
 
@@ -98,20 +97,24 @@ def district_audit(listing: DataFrame, first_paths: DataFrame, loaded: DataFrame
     ``status`` is ``ignored`` (not a ``*.zip`` or no batch id), ``skipped``
     (batch already stored, or not the first path of its batch), ``unreadable``,
     ``missing_member`` or ``read``. Read archives count their records,
-    appended (``inserted``), rejected and duplicate records.
+    appended (``inserted``), rejected and duplicate records. The read status
+    and the record counts come from one aggregation over the unpacked rows.
     """
-    status_rows = unpacked.where(F.col("record_no") == 0).select("path", F.col("status").alias("_read_status"))
-    records = unpacked.where(F.col("record_no") > 0).groupBy("path").agg(F.count(F.lit(1)).alias("_records"))
-    rejected = conformed.where(F.col("reason").isNotNull()).groupBy("path").agg(F.count(F.lit(1)).alias("_rejected"))
+    checked = conform_district_records(unpacked.where(F.col("record_no") > 0).select(
+        "path", "batch_id", "record_no", *[c for c in unpacked.columns if c.endswith("_text")], "extra_columns"))
+    per_path = (
+        unpacked.where(F.col("record_no") == 0).select("path", F.col("status").alias("_read_status"))
+        .join(checked.groupBy("path").agg(
+            F.count(F.lit(1)).alias("_records"),
+            F.count_if(F.col("reason").isNotNull()).alias("_rejected")), "path", "left")
+    )
     inserted = appended.groupBy("path").agg(F.count(F.lit(1)).alias("_inserted"))
     firsts = first_paths.select(F.col("first_path").alias("path"), F.lit(True).alias("_is_first"))
     done = loaded.select("batch_id", F.lit(True).alias("_loaded"))
     joined = (
         listing.join(firsts, "path", "left")
         .join(done, "batch_id", "left")
-        .join(status_rows, "path", "left")
-        .join(records, "path", "left")
-        .join(rejected, "path", "left")
+        .join(per_path, "path", "left")
         .join(inserted, "path", "left")
     )
     ignored = ~F.col("in_all") | F.col("batch_id").isNull()
@@ -121,7 +124,10 @@ def district_audit(listing: DataFrame, first_paths: DataFrame, loaded: DataFrame
               .when(F.col("_read_status") == MISSING_MEMBER, MISSING_MEMBER)
               .otherwise(READ))
     is_read = status == READ
-    count = lambda c: F.when(is_read, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+
+    def count(c):
+        return F.when(is_read, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
+
     return joined.select(
         "path", "batch_id", status.alias("status"),
         count("_records").alias("records"),

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from counterflow.sources.tables import spread_files
+
 DISTRICT_MEMBER = "Bezirke.csv"
 
 # Header names of the district member (compared in lower case) and the text
@@ -171,7 +173,8 @@ def unpack_archives(archives: DataFrame, member: str = DISTRICT_MEMBER) -> DataF
     header lacks the name, ``''`` when the field is empty) and the other
     header names, lower case, in ``extra_columns``. Values are not trimmed.
     """
-    return archives.select("path", "batch_id", "content").mapInPandas(_unpack_batches(member), UNPACKED_SCHEMA)
+    spread = spread_files(archives.select("path", "batch_id", "content"))
+    return spread.mapInPandas(_unpack_batches(member), UNPACKED_SCHEMA)
 
 
 def member_records(unpacked: DataFrame) -> DataFrame:

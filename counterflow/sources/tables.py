@@ -41,3 +41,18 @@ def landed_file_columns(binary_files: DataFrame) -> DataFrame:
         F.col("length").alias("size_bytes"),
         F.col("content"),
     )
+
+
+def spread_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread landed files over the cluster before per-file Python work.
+
+    A table of file blobs is often stored in a few large Parquet files, which
+    would put all unpacking into a few tasks. When the input has fewer
+    partitions than ``partitions`` (default: the cluster's parallelism), the
+    rows are hash-partitioned by path into that many partitions; an explicit
+    count keeps adaptive execution from merging them back.
+    """
+    target = partitions or files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= target:
+        return files
+    return files.repartition(target, "path")

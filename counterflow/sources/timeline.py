@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from counterflow.schemas import PROGRESS_COLUMNS
 from counterflow.sources.archives import csv_records
+from counterflow.sources.tables import spread_files
 
 # Fixed header names of the feed (lower case) and the stored columns they load into.
 FIXED_NAMES = {
@@ -114,7 +115,7 @@ def tokenize_deliveries(files: DataFrame) -> DataFrame:
     Record fields are placed under ``<stored column>_text``; empty fields and
     names the header lacks are NULL.
     """
-    return files.select("path", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return spread_files(files.select("path", "content")).mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,7 +131,7 @@ def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def header_map(files: DataFrame) -> DataFrame:
     """One row per delivery and header field with the stored column it loads into."""
-    return files.select("path", "content").mapInPandas(_header_batches, HEADER_SCHEMA)
+    return spread_files(files.select("path", "content")).mapInPandas(_header_batches, HEADER_SCHEMA)
 
 
 def delivery_records(tokens: DataFrame) -> DataFrame:
