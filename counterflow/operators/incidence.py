@@ -8,9 +8,9 @@ Two families of operators exist:
 * the *per-name* forms (``daily_delta``, ``preceding_days``, ``rolling_incidence``)
   group by district name and code but pair days by code only. A renamed district
   therefore splits its sums by name, and two names on one day multiply pairs.
-  These are equi-joins on ``(area_id, day)``; the seven-day range is turned into
-  an equi-join by exploding each delta into the days it contributes to, which
-  keeps the work linear in the number of deltas.
+  The pairings are range frames over daily rows partitioned by ``area_id``
+  (previous day; seven preceding days) rather than self-joins, so the readings
+  are scanned and aggregated once and the work stays linear in the deltas.
 * the *per-code* forms (``daily_delta_by_code``, ``rolling_incidence_by_code``)
   ignore names and use one window partitioned by ``area_id``: a lag for the
   delta and a range frame for the rolling sums, sharing one shuffle and one sort.
@@ -64,6 +64,28 @@ def daily_peak(with_population: DataFrame) -> DataFrame:
     )
 
 
+def _area_window() -> Window:
+    return Window.partitionBy("area_id").orderBy(F.unix_date("day"))
+
+
+def _with_deltas(daily: DataFrame) -> DataFrame:
+    """Each daily row with ``_deltas``: one struct per daily row of the previous calendar day.
+
+    The previous day's rows of the same code (any name) are collected with a
+    range frame, so the pairing is a window over daily rows partitioned by
+    ``area_id``, not a self-join that would read the readings twice.
+    """
+    previous = F.collect_list(F.struct("total", "rate")).over(_area_window().rangeBetween(-1, -1))
+    deltas = F.transform(previous, lambda e: F.struct(
+        (F.col("total") - e["total"]).alias("total_diff"),
+        (F.col("rate") - e["rate"]).alias("rate_diff"),
+        F.col("population").alias("population"),
+        F.col("day").alias("day"),
+        F.col("area_name").alias("area_name"),
+    ))
+    return daily.select("area_name", "area_id", "day", deltas.alias("_deltas"))
+
+
 def daily_delta(daily: DataFrame) -> DataFrame:
     """Difference each daily row against the daily rows of the previous calendar day.
 
@@ -71,45 +93,37 @@ def daily_delta(daily: DataFrame) -> DataFrame:
     population come from the later day. Without a row on the previous day there
     is no delta; negative differences are kept.
     """
-    earlier = daily.select(
-        "area_id",
-        F.date_add("day", 1).alias("day"),
-        F.col("total").alias("_earlier_total"),
-        F.col("rate").alias("_earlier_rate"),
-    )
     return (
-        daily.join(earlier, ["area_id", "day"])
-        .select(
-            (F.col("total") - F.col("_earlier_total")).alias("total_diff"),
-            (F.col("rate") - F.col("_earlier_rate")).alias("rate_diff"),
-            "population", "day", "area_name", "area_id",
-        )
+        _with_deltas(daily).select("area_id", F.explode("_deltas").alias("_d"))
+        .select("_d.total_diff", "_d.rate_diff", "_d.population", "_d.day", "_d.area_name", "area_id")
     )
 
 
-def _spread_forward(deltas: DataFrame, days: int) -> DataFrame:
-    """Each delta once for every later day ``delta_day + 1 .. delta_day + days``."""
-    return deltas.select(
-        "area_id", "area_name", "total_diff", "rate_diff", "population",
-        F.col("day").alias("delta_day"),
-        F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days))).alias("day"),
-    )
+def _pairs(daily: DataFrame, days: int) -> DataFrame:
+    """Each daily row with every delta of its code from the ``days`` days before it.
+
+    A second range frame over the same partitioning gathers the deltas the
+    rows of ``d - days .. d - 1`` carry; one output per daily row, so two
+    names on ``d`` pair each delta twice.
+    """
+    rows = _with_deltas(daily)
+    gathered = F.flatten(F.collect_list("_deltas").over(_area_window().rangeBetween(-days, -1)))
+    return rows.select("area_id", "day", gathered.alias("_window")).select(
+        "area_id", "day", F.explode("_window").alias("_d"))
 
 
-def preceding_days(deltas: DataFrame, daily: DataFrame, days: int = 7) -> DataFrame:
+def preceding_days(daily: DataFrame, days: int = 7) -> DataFrame:
     """Pair each daily row with the deltas of the ``days`` days before it.
 
     One row per pair; the daily row contributes only its code and day, so two
     names on that day produce each pair twice.
     """
-    observed = daily.select("area_id", "day")
-    return (
-        _spread_forward(deltas, days).join(observed, ["area_id", "day"])
-        .select("area_id", "day", "delta_day", "area_name", "total_diff", "rate_diff", "population")
-    )
+    return _pairs(daily, days).select(
+        "area_id", "day", F.col("_d.day").alias("delta_day"), "_d.area_name", "_d.total_diff", "_d.rate_diff",
+        "_d.population")
 
 
-def rolling_incidence(deltas: DataFrame, daily: DataFrame, days: int = 7) -> DataFrame:
+def rolling_incidence(daily: DataFrame, days: int = 7) -> DataFrame:
     """Seven-day incidence per delta name, code and observed day.
 
     Sums the deltas of ``d - days .. d - 1`` for every day ``d`` with a daily
@@ -117,19 +131,16 @@ def rolling_incidence(deltas: DataFrame, daily: DataFrame, days: int = 7) -> Dat
     and empty ones produce no row. ``population`` is the maximum over the
     contributing deltas and ``incidence`` the sum of their rate differences.
 
-    The observed days are first reduced to ``(area_id, day, names)`` so each
-    delta meets each day once; multiplying by ``names`` reproduces the pairing
-    per daily row without repeating rows through the shuffle.
+    Plan: one shuffle of the daily rows by ``area_id``, two window frames over
+    it, and an aggregation by (name, code, day) that the same partitioning
+    already satisfies.
     """
-    observed = daily.groupBy("area_id", "day").agg(F.count(F.lit(1)).alias("_names"))
-    pairs = _spread_forward(deltas, days).join(observed, ["area_id", "day"])
     return (
-        pairs.groupBy("area_name", "area_id", "day")
-        .agg(
-            F.max("population").alias("population"),
-            F.sum(F.col("total_diff") * F.col("_names")).alias("total_diff"),
-            F.sum(F.col("rate_diff") * F.col("_names")).alias("incidence"),
-        )
+        _pairs(daily, days)
+        .groupBy(F.col("_d.area_name").alias("area_name"), "area_id", "day")
+        .agg(F.max("_d.population").alias("population"),
+             F.sum("_d.total_diff").alias("total_diff"),
+             F.sum("_d.rate_diff").alias("incidence"))
         .select(*INCIDENCE_COLUMNS)
     )
 

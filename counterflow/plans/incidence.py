@@ -37,8 +37,7 @@ def _deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = _daily(spark, tables_dir)
-    return inc.rolling_incidence(inc.daily_delta(daily), daily, ROLLING_DAYS)
+    return inc.rolling_incidence(_daily(spark, tables_dir), ROLLING_DAYS)
 
 
 def implied_population(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,8 +57,7 @@ def daily_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preceding_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each observed district day paired with the deltas of the seven days before it."""
-    daily = _daily(spark, tables_dir)
-    return inc.preceding_days(inc.daily_delta(daily), daily, ROLLING_DAYS)
+    return inc.preceding_days(_daily(spark, tables_dir), ROLLING_DAYS)
 
 
 def rolling_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:

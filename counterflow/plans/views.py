@@ -34,7 +34,7 @@ def derived_relations(readings: DataFrame, progress: DataFrame, as_of: datetime,
         "district_day": with_population,
         "daily_peak": daily,
         "daily_delta": deltas,
-        "rolling_incidence": inc.rolling_incidence(deltas, daily, 7),
+        "rolling_incidence": inc.rolling_incidence(daily, 7),
     }
     for days in TRAILING_PERIODS:
         relations[f"trailing_totals_{days}"] = inc.trailing_totals(deltas, days, today)

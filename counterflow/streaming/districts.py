@@ -32,8 +32,7 @@ INCIDENCE_REACH = ROLLING_DAYS + 1
 
 
 def rolling_incidence_of(readings: DataFrame) -> DataFrame:
-    daily = inc.daily_peak(inc.implied_population(readings))
-    return inc.rolling_incidence(inc.daily_delta(daily), daily, ROLLING_DAYS)
+    return inc.rolling_incidence(inc.daily_peak(inc.implied_population(readings)), ROLLING_DAYS)
 
 
 def write_incidence(incidence: DataFrame, path: str) -> None:
