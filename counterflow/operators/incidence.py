@@ -263,3 +263,20 @@ def unusual_deltas(deltas: DataFrame, threshold: float = 5.0) -> DataFrame:
     deviation = F.abs(F.col("total_diff") - F.col("median_diff"))
     with_mad = with_median.withColumn("mad_diff", F.median(deviation).over(w))
     return with_mad.where((F.col("mad_diff") > 0) & (deviation > threshold * F.col("mad_diff")))
+
+
+def week_over_week(incidence: DataFrame, days: int = 7) -> DataFrame:
+    """Each incidence row with the same district's incidence ``days`` days earlier.
+
+    ``change`` is the difference and ``ratio`` the quotient (NULL without an
+    earlier row or when it is 0). A single-day range frame per name and code
+    finds the earlier row, so no self-join is needed.
+    """
+    w = Window.partitionBy("area_name", "area_id").orderBy(F.unix_date("day")).rangeBetween(-days, -days)
+    earlier = F.first("incidence").over(w)
+    with_earlier = incidence.select(*INCIDENCE_COLUMNS, earlier.alias("incidence_before"))
+    return with_earlier.select(
+        "area_name", "area_id", "day", "incidence", "incidence_before",
+        (F.col("incidence") - F.col("incidence_before")).alias("change"),
+        (F.col("incidence") / F.when(F.col("incidence_before") != 0, F.col("incidence_before"))).alias("ratio"),
+    )

@@ -126,3 +126,8 @@ def unusual_daily_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incidence_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of incidence per day."""
     return quality.incidence_quantiles(_incidence(spark, tables_dir))
+
+
+def incidence_week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each district's seven-day incidence against the same district a week earlier."""
+    return inc.week_over_week(_incidence(spark, tables_dir))

@@ -59,6 +59,11 @@ def unloaded_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("batch_id", "first_path", "is_backfill"))
 
 
+def archive_content_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch ids whose landed copies differ in content."""
+    return arc.content_drift(_archives(spark, tables_dir))
+
+
 def district_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the district member of every readable archive, fields as text."""
     return arc.member_records(_unpacked_all(spark, tables_dir))

@@ -109,6 +109,23 @@ def distinct_archives(listing: DataFrame) -> DataFrame:
     )
 
 
+def content_drift(files: DataFrame) -> DataFrame:
+    """Batch ids whose archives differ in content although a load reads only the first.
+
+    Contents are compared by SHA-256 digest in the JVM; the bytes never leave
+    the scan. ``paths`` lists the copies in binary order (a handful per id).
+    """
+    listing = loadable(archive_listing(files.select("path")))
+    digests = files.select("path", F.sha2("content", 256).alias("_digest"))
+    return (
+        listing.join(digests, "path")
+        .groupBy("batch_id")
+        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("_digest").alias("contents"),
+             F.array_sort(F.collect_list("path")).alias("paths"))
+        .where(F.col("contents") > 1)
+    )
+
+
 def _read_member(content: bytes | None, member: str) -> tuple[str, bytes | None]:
     if content is None:
         return UNREADABLE, None

@@ -211,3 +211,16 @@ def test_writer_is_idempotent(spark, small_dir, scratch_dir):
         - spark.read.parquet(f"{small_dir}/district_counts.parquet").dropDuplicates(["area_id", "observed_at"]).count())
     audit = spark.read.parquet(f"{scratch_dir}/audit")
     assert audit.where("status = 'read'").count() > 0
+
+
+def test_content_drift(spark, case):
+    tables, model = case
+    digests = {}
+    for path, _, content in model.files:
+        name = path.rsplit("/", 1)[-1]
+        bid = _batch(name)
+        if name.endswith(".zip") and bid:
+            digests.setdefault(bid, []).append((path, content))
+    expected = {b: sorted(p for p, _ in v) for b, v in digests.items() if len({c for _, c in v}) > 1}
+    got = {r.batch_id: list(r.paths) for r in ingest.archive_content_drift(spark, tables).collect()}
+    assert got == expected
