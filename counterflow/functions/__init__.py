@@ -2,8 +2,11 @@
 
 from counterflow.functions.columns import (
     add_fractional_days,
+    age_days,
     day_of,
     decimal_comma,
+    elapsed,
+    empty_to_null,
     format_day,
     format_minute,
     instant_micros,
@@ -12,13 +15,15 @@ from counterflow.functions.columns import (
     parse_integer,
     parse_local_time,
     parse_zoned_time,
+    render,
     round_even,
     safe_divide,
     utc_bounds_of_local_days,
 )
 
 __all__ = [
-    "add_fractional_days", "day_of", "decimal_comma", "format_day", "format_minute",
+    "add_fractional_days", "age_days", "day_of", "decimal_comma", "elapsed", "empty_to_null",
+    "format_day", "format_minute", "render",
     "instant_micros", "int_div", "parse_decimal", "parse_integer", "parse_local_time",
     "parse_zoned_time", "round_even", "safe_divide", "utc_bounds_of_local_days",
 ]

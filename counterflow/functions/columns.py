@@ -134,3 +134,23 @@ def utc_bounds_of_local_days(first: date, last: date, tz: str = "UTC") -> tuple[
     start = datetime.combine(first, time(0), zone).astimezone(timezone.utc)
     end = datetime.combine(last + timedelta(days=1), time(0), zone).astimezone(timezone.utc)
     return start.replace(tzinfo=None), end.replace(tzinfo=None)
+
+
+def empty_to_null(c: Column | str) -> Column:
+    """An empty field of any type is stored as NULL."""
+    return F.nullif(_col(c), F.lit(""))
+
+
+def age_days(later: Column | str, earlier: Column | str) -> Column:
+    """Whole calendar days from ``earlier`` to ``later`` (dates or timestamps)."""
+    return F.datediff(F.to_date(_col(later)), F.to_date(_col(earlier)))
+
+
+def elapsed(later: Column | str, earlier: Column | str) -> Column:
+    """Elapsed time between two instants, as a day-to-second interval."""
+    return _col(later) - _col(earlier)
+
+
+def render(template: str, *columns: Column | str) -> Column:
+    """Fill a ``printf``-style text template with column values."""
+    return F.format_string(template, *[_col(c) for c in columns])

@@ -109,27 +109,38 @@ def period_diff_long(diff: DataFrame, measures: list[str] | None = None) -> Data
     )
 
 
+def _no_gain_check(estimate: Column, gain: Column, measure: str, strict: bool) -> Column:
+    """With ``strict``, a zero gain fails the query instead of giving NULL."""
+    if not strict:
+        return estimate
+    message = F.concat(F.lit(f"no gain in {measure} for region "), F.col("region_id").cast("string"))
+    return F.when(gain == 0, F.raise_error(message)).otherwise(estimate)
+
+
 def days_to_target(diff: DataFrame, days: int, measures: list[str] | None = None,
-                   target: str = "population") -> DataFrame:
+                   target: str = "population", strict: bool = False) -> DataFrame:
     """Add ``m_est_days = (target - m) * days / m_diff`` in integer arithmetic.
 
     Multiplied first, then divided and truncated toward zero; NULL when an
-    operand is NULL or the gain is 0. Nothing is clamped, so a falling counter
-    or a passed target gives a negative estimate.
+    operand is NULL or the gain is 0 (``strict`` raises on a zero gain
+    instead). Nothing is clamped, so a falling counter or a passed target gives
+    a negative estimate.
     """
     measures = list(measures or TOTAL_MEASURES)
     return diff.select("*", *[
-        int_div((F.col(target) - F.col(m)) * days, F.col(f"{m}_diff")).alias(f"{m}_est_days")
+        _no_gain_check(int_div((F.col(target) - F.col(m)) * days, F.col(f"{m}_diff")),
+                       F.col(f"{m}_diff"), m, strict).alias(f"{m}_est_days")
         for m in measures
     ])
 
 
 def days_to_percent(diff: DataFrame, days: int, measures: list[str] | None = None,
-                    target: float = 100.0) -> DataFrame:
+                    target: float = 100.0, strict: bool = False) -> DataFrame:
     """Add ``m_est_days = (target - m) * days / m_diff`` as a fraction, for per-100 shares."""
     measures = list(measures or PCT_MEASURES)
     return diff.select("*", *[
-        safe_divide((F.lit(target) - F.col(m)) * days, F.col(f"{m}_diff")).alias(f"{m}_est_days")
+        _no_gain_check(safe_divide((F.lit(target) - F.col(m)) * days, F.col(f"{m}_diff")),
+                       F.col(f"{m}_diff"), m, strict).alias(f"{m}_est_days")
         for m in measures
     ])
 
@@ -153,6 +164,16 @@ def completion_dates(est: DataFrame, as_of: datetime,
     ])
 
 
+REGION_FIGURES = ["region_id", "reported_at", "reported_at_diff", "started_est_date", "started_est_days",
+                  "population", "started", "started_diff"]
+
+
+def select_regions(done: DataFrame, ids: list[int] | None = None, columns: list[str] | None = None) -> DataFrame:
+    """The figures a published forecast page reads, for some regions (all when ``ids`` is None)."""
+    rows = done if ids is None else done.where(F.col("region_id").isin(list(ids)))
+    return rows.select(*(columns or REGION_FIGURES))
+
+
 def date_after(start: date, days: Column) -> Column:
     """``start + days`` as a date; NULL outside the years 1 to 9999."""
     target = F.lit((start - date(1970, 1, 1)).days) + days

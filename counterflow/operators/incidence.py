@@ -145,6 +145,11 @@ def rolling_incidence(daily: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def recent_days(rows: DataFrame, days: int, today: date, column: str = "day") -> DataFrame:
+    """Rows at most ``days`` days before ``today``: ``days + 1`` dates, and any later ones."""
+    return rows.where(F.col(column) >= F.date_sub(F.lit(today), days))
+
+
 def trailing_totals(deltas: DataFrame, days: int, today: date) -> DataFrame:
     """Sum each name and code's deltas from ``today - days`` on.
 
@@ -152,7 +157,7 @@ def trailing_totals(deltas: DataFrame, days: int, today: date) -> DataFrame:
     without a delta in range have no row.
     """
     return (
-        deltas.where(F.col("day") >= F.date_sub(F.lit(today), days))
+        recent_days(deltas, days, today)
         .groupBy("area_name", "area_id")
         .agg(F.sum("total_diff").alias("total_diff"), F.sum("rate_diff").alias("rate_diff"))
     )

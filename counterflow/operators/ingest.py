@@ -85,6 +85,19 @@ def new_rows(incoming: DataFrame, stored: DataFrame, keys: list[str], range_colu
     return incoming.join(stored_keys.distinct(), keys, "left_anti").select(*incoming.columns)
 
 
+def loaded_keys(stored: DataFrame, keys: list[str]) -> DataFrame:
+    """Distinct non-null key values already stored (combined map-side before the shuffle)."""
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return stored.where(present).select(*keys).distinct()
+
+
+def skip_loaded_batches(archives: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Archives whose batch id no stored row carries yet; a whole archive is skipped or read."""
+    return archives.join(loaded.select("batch_id").distinct(), "batch_id", "left_anti")
+
+
 def stored_batches(stored: DataFrame) -> DataFrame:
     """Distinct batch ids of the stored snapshots (partial aggregation before the shuffle)."""
     return stored.where(F.col("batch_id").isNotNull()).select("batch_id").distinct()

@@ -92,11 +92,7 @@ def completion_dates_28(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five figures of the national forecast page (region 10)."""
-    done = _completion(spark, tables_dir, 28)
-    return done.where(F.col("region_id") == NATIONAL_REGION_ID).select(
-        "region_id", "reported_at", "reported_at_diff", "started_est_date", "started_est_days",
-        "population", "started", "started_diff",
-    )
+    return fc.select_regions(_completion(spark, tables_dir, 28), [NATIONAL_REGION_ID])
 
 
 def progress_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

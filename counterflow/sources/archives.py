@@ -95,6 +95,19 @@ def select_archives(listing: DataFrame, selector: str = "*") -> DataFrame:
     return listing.where(F.col("file_name").endswith(f".{selector}.zip"))
 
 
+def scan_archives(spark, folder: str, selector: str = "*", reader_options: dict[str, str] | None = None) -> DataFrame:
+    """Landed archives of ``folder`` picked by ``selector``, with content and batch id.
+
+    ``old`` picks numbered copies ``*(*).zip``, ``all`` every ``*.zip``, any
+    other value ``x`` the files ``*.x.zip`` (``*`` every tagged file).
+    """
+    from counterflow.sources.tables import read_landed_files
+
+    files = read_landed_files(spark, folder, reader_options=reader_options)
+    picked = select_archives(archive_listing(files.select("path")), selector).select("path", "batch_id")
+    return files.join(picked, "path")
+
+
 def loadable(listing: DataFrame) -> DataFrame:
     """Archives a load considers: ``*.zip`` files with a batch id."""
     return listing.where(F.col("in_all") & F.col("batch_id").isNotNull())

@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_landed_files(spark: SparkSession, folder: str, glob: str | None = None,
-                      recursive: bool = True) -> DataFrame:
+                      recursive: bool = True, reader_options: dict[str, str] | None = None) -> DataFrame:
     """List a landing folder as ``(path, modified_at, size_bytes, content)``.
 
     ``content`` is read lazily: selecting only ``path`` and ``modified_at`` lists
@@ -30,6 +30,8 @@ def read_landed_files(spark: SparkSession, folder: str, glob: str | None = None,
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
+    for key, value in (reader_options or {}).items():
+        reader = reader.option(key, value)
     return landed_file_columns(reader.load(folder))
 
 

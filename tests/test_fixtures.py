@@ -226,3 +226,10 @@ def test_archive_load_rules(spark, scratch_dir):
     reasons = {r.reason for r in spark.read.parquet(f"{scratch_dir}/q").collect()}
     assert {"bad total", "unknown column", "unreadable", "missing_member"} <= reasons
     assert spark.read.parquet(table).where(F.col("area_id") == 900).first().batch_id == "10"
+
+
+def test_strict_mode_rejects_zero_gain(spark):
+    diff = fc.period_diff(_progress(spark, FORECAST_ROWS), 7, AS_OF)
+    with pytest.raises(Exception, match="no gain in started for region 1"):
+        fc.days_to_target(diff, 7, ["started"], strict=True).collect()
+    assert fc.days_to_target(diff.where("region_id <> 1"), 7, ["started"], strict=True).count() == 4
