@@ -19,6 +19,9 @@ from counterflow.functions.columns import (
     round_even,
     safe_divide,
     utc_bounds_of_local_days,
+    utc_day,
+    wall_clock,
+    wall_clock_micros,
 )
 
 __all__ = [
@@ -26,4 +29,5 @@ __all__ = [
     "format_day", "format_minute", "render",
     "instant_micros", "int_div", "parse_decimal", "parse_integer", "parse_local_time",
     "parse_zoned_time", "round_even", "safe_divide", "utc_bounds_of_local_days",
+    "utc_day", "wall_clock", "wall_clock_micros",
 ]

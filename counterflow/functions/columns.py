@@ -76,19 +76,39 @@ def parse_zoned_time(text: Column | str) -> Column:
     return F.when(t.rlike(ZONED_TIME_TEXT), t.try_cast("timestamp"))
 
 
+def epoch_wall_clock() -> Column:
+    """1970-01-01 00:00:00 as a timestamp without zone."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_clock_micros(ntz: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time, i.e. the time read as UTC."""
+    return F.timestamp_diff("MICROSECOND", epoch_wall_clock(), _col(ntz))
+
+
+def wall_clock(text: str) -> Column:
+    """A timestamp_ntz literal from ``YYYY-MM-DD HH:MM:SS`` text."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_DAY).cast("int"))
+
+
 def day_of(ts: Column | str, tz: str | None = None) -> Column:
-    """Calendar day of a timestamp.
+    """Calendar day of a timestamp, independent of the session time zone.
 
     For timestamp_ntz values ``tz`` is left out: the wall-clock date is taken as
-    written. For instants, ``tz`` names the zone whose calendar counts; the
-    session zone must be UTC (see ``counterflow.session``).
+    written. For instants, ``tz`` names the zone whose calendar counts.
     """
     c = _col(ts)
     if tz is None:
         return F.to_date(c)
     if tz.upper() == "UTC":
-        return F.to_date(c)
-    return F.to_date(F.from_utc_timestamp(c, tz))
+        return utc_day(c)
+    utc_wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch_wall_clock())
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock))
 
 
 def instant_micros(value: datetime) -> int:
@@ -142,7 +162,7 @@ def empty_to_null(c: Column | str) -> Column:
 
 
 def age_days(later: Column | str, earlier: Column | str) -> Column:
-    """Whole calendar days from ``earlier`` to ``later`` (dates or timestamps)."""
+    """Whole calendar days from ``earlier`` to ``later`` (dates or wall-clock times)."""
     return F.datediff(F.to_date(_col(later)), F.to_date(_col(earlier)))
 
 

@@ -13,8 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _segment(order: str, unit: str):
-    return F.date_trunc(unit, F.col(order).cast("timestamp"))
+BUCKET_MICROS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def time_bucket(order: str, unit: str):
+    """A whole number per ``unit`` of time, the same in every session time zone."""
+    return F.floor(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                                    F.col(order)) / BUCKET_MICROS[unit])
 
 
 def running_total(rows: DataFrame, key: str, order: str, value: str, alias: str = "running",
@@ -23,7 +28,7 @@ def running_total(rows: DataFrame, key: str, order: str, value: str, alias: str
 
     Rows with equal ``order`` share one total (a range frame).
     """
-    seg = rows.withColumn("_segment", _segment(order, segment))
+    seg = rows.withColumn("_segment", time_bucket(order, segment))
     inside = Window.partitionBy(key, "_segment").orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
     within = seg.withColumn("_within", F.sum(value).over(inside))
     totals = seg.groupBy(key, "_segment").agg(F.sum(value).alias("_segment_total"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterflow.functions import parse_local_time
+from counterflow.functions import parse_local_time, wall_clock_micros
 from counterflow.functions.columns import MICROS_PER_HOUR
 from counterflow.operators import ingest
 from counterflow.plans.loading import plan_district_load, plan_progress_load
@@ -116,7 +116,8 @@ def archive_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     published = records.groupBy("path").agg(F.max(parse_local_time("observed_at_text")).alias("published_at"))
     landed = _archives(spark, tables_dir).select("path", "modified_at")
     listing = _listing(spark, tables_dir).select("path", "batch_id")
-    hours = (F.unix_micros("modified_at") - F.unix_micros(F.col("published_at").cast("timestamp"))) / MICROS_PER_HOUR
+    # The stated time is read as UTC; landing times are instants.
+    hours = (F.unix_micros("modified_at") - wall_clock_micros("published_at")) / MICROS_PER_HOUR
     return (published.join(landed, "path").join(listing, "path")
             .select("path", "batch_id", "modified_at", "published_at", hours.alias("lateness_hours")))
 

@@ -13,13 +13,13 @@ stored readings of ``d - 8 .. d + 8``, and overwritten in place.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from counterflow.functions import day_of, instant_micros
+from counterflow.functions import day_of, wall_clock
 from counterflow.operators import incidence as inc
 from counterflow.plans.loading import ensure_checkpoint_dir, load_district_archives, path_exists, read_or_empty
 from counterflow.schemas import SNAPSHOT_SCHEMA
@@ -57,18 +57,14 @@ def refresh_incidence(spark: SparkSession, table: str, incidence_table: str, rea
     lo, hi = span.lo - timedelta(days=INCIDENCE_REACH), span.hi + timedelta(days=INCIDENCE_REACH)
     # One row per calendar day at most, so the affected-day list is small by construction.
     affected = days.select(F.explode(F.sequence("day", F.date_add("day", INCIDENCE_REACH))).alias("day")).distinct()
-    start = F.timestamp_micros(F.lit(instant_micros(_midnight(lo)))).cast("timestamp_ntz")
-    end = F.timestamp_micros(F.lit(instant_micros(_midnight(hi + timedelta(days=1))))).cast("timestamp_ntz")
+    start = wall_clock(f"{lo.isoformat()} 00:00:00")
+    end = wall_clock(f"{(hi + timedelta(days=1)).isoformat()} 00:00:00")
     readings = spark.read.parquet(table).where((F.col("observed_at") >= start) & (F.col("observed_at") < end))
     refreshed = rolling_incidence_of(readings).join(F.broadcast(affected), "day", "left_semi")
     write_incidence(refreshed.select(*inc.INCIDENCE_COLUMNS), incidence_table)
     return affected.count()
 
 
-def _midnight(day: date) -> datetime:
-    return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-
-
 def stream_district_archives(spark: SparkSession, landing: str, table: str, quarantine: str, audit: str,
                              checkpoint: str, incidence_table: str | None = None,
                              max_files_per_trigger: int = 64, available_now: bool = True,
