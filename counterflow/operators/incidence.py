@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from counterflow.functions import day_of, round_even
 
 DAILY_COLUMNS = ["total", "rate", "population", "area_name", "area_id", "day"]
-DELTA_COLUMNS = ["total_diff", "rate_diff", "population", "day", "area_name", "area_id"]
 INCIDENCE_COLUMNS = ["area_name", "area_id", "population", "total_diff", "incidence", "day"]
 
 

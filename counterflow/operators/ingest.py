@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterflow.functions import decimal_comma, parse_decimal, parse_integer, parse_local_time, parse_zoned_time
-from counterflow.schemas import DOUBLE_MEASURES, PROGRESS_COLUMNS, PROGRESS_KEY, PROGRESS_MEASURES, SNAPSHOT_KEY
+from counterflow.schemas import DOUBLE_MEASURES, PROGRESS_COLUMNS, PROGRESS_KEY, PROGRESS_MEASURES
 from counterflow.sources.archives import MISSING_MEMBER, READ, UNREADABLE
 
 # ---------------------------------------------------------------- districts --
@@ -71,15 +71,23 @@ def first_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFra
     return rows.groupBy(*keys).agg(first).select(*keys, "_first.*").select(*rows.columns)
 
 
-def new_rows(incoming: DataFrame, stored: DataFrame, keys: list[str], range_column: str | None = None) -> DataFrame:
+def new_rows(incoming: DataFrame, stored: DataFrame, keys: list[str], range_column: str | None = None,
+             bounds: tuple | None = None) -> DataFrame:
     """Incoming rows whose key is not stored yet; a stored row is never revised.
 
     With ``range_column``, the stored side is first cut to the incoming range of
-    that column (two scalar subqueries), so only the overlapping slice of a
-    large history is shuffled for the anti join.
+    that column, so only the overlapping slice of a large history is shuffled
+    for the anti join. Given ``bounds`` (two literal values), the cut reaches
+    the Parquet scan and skips row groups; otherwise the range is a scalar
+    subquery, evaluated at run time as a filter before the shuffle.
     """
     stored_keys = stored.select(*keys)
-    if range_column:
+    if range_column and bounds is not None:
+        low, high = bounds
+        if low is None:
+            return incoming.limit(0)
+        stored_keys = stored_keys.where(F.col(range_column).between(low, high))
+    elif range_column:
         span = incoming.agg(F.struct(F.min(range_column).alias("low"), F.max(range_column).alias("high"))).scalar()
         stored_keys = stored_keys.where(F.col(range_column).between(span["low"], span["high"]))
     return incoming.join(stored_keys.distinct(), keys, "left_anti").select(*incoming.columns)

@@ -14,13 +14,13 @@ this load, and archives are unpacked once even though several outputs use them.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterflow.functions import wall_clock
 from counterflow.operators import ingest
 from counterflow.schemas import PROGRESS_COLUMNS, PROGRESS_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, SNAPSHOT_SCHEMA
 from counterflow.session import checkpoint_root
@@ -53,7 +53,7 @@ def _unchanged(df: DataFrame) -> DataFrame:
 
 def plan_district_load(files: DataFrame, stored: DataFrame, audit: DataFrame | None = None,
                        materialize: Callable[[DataFrame], DataFrame] = _unchanged,
-                       arrival_order: bool = False) -> DistrictLoadPlan:
+                       arrival_order: bool = False, literal_bounds: bool = False) -> DistrictLoadPlan:
     """What a load of ``files`` into ``stored`` appends, rejects and reports.
 
     Archives whose batch id is stored (or audited as read) are skipped; of
@@ -63,7 +63,9 @@ def plan_district_load(files: DataFrame, stored: DataFrame, audit: DataFrame | N
     records, the appended rows and the audit (a checkpoint when writing).
 
     With ``arrival_order`` files count in order of ``modified_at``, then path,
-    instead of path order: the order in which a stream sees them.
+    instead of path order: the order in which a stream sees them. With
+    ``literal_bounds`` the time range of the candidates is computed first (one
+    small aggregation) so that the stored side is cut at the Parquet scan.
     """
     listing = arc.archive_listing(files.select("path"))
     if arrival_order:
@@ -86,7 +88,11 @@ def plan_district_load(files: DataFrame, stored: DataFrame, audit: DataFrame | N
         first = ingest.first_per_key(ordered, SNAPSHOT_KEY, ["modified_at", "path", "record_no"]).select(*valid.columns)
     else:
         first = ingest.first_per_key(valid, SNAPSHOT_KEY, ["path", "record_no"])
-    appended = materialize(ingest.new_rows(first, stored, SNAPSHOT_KEY, range_column="observed_at"))
+    bounds = None
+    if literal_bounds:
+        span = first.agg(F.min("observed_at").cast("string"), F.max("observed_at").cast("string")).first()
+        bounds = (None, None) if span[0] is None else (wall_clock(span[0]), wall_clock(span[1]))
+    appended = materialize(ingest.new_rows(first, stored, SNAPSHOT_KEY, range_column="observed_at", bounds=bounds))
     audit_rows = materialize(ingest.district_audit(listing, first_paths, loaded, unpacked, conformed, appended))
     return DistrictLoadPlan(listing, first_paths, loaded, unpacked, conformed, first, appended, audit_rows)
 
@@ -118,7 +124,6 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 AUDIT_SCHEMA = ("path string, batch_id string, status string, records bigint, inserted bigint, "
                 "duplicates bigint, rejected bigint, empty boolean")
-QUARANTINE_SCHEMA = "path string, record_no bigint, batch_id string, reason string"
 
 
 @dataclass
@@ -136,7 +141,8 @@ def load_district_archives(spark: SparkSession, files: DataFrame, table: str, qu
     ensure_checkpoint_dir(spark)
     stored = read_or_empty(spark, table, SNAPSHOT_SCHEMA)
     previous_audit = read_or_empty(spark, audit, AUDIT_SCHEMA)
-    plan = plan_district_load(files, stored, previous_audit, materialize=_checkpoint, arrival_order=arrival_order)
+    plan = plan_district_load(files, stored, previous_audit, materialize=_checkpoint, arrival_order=arrival_order,
+                              literal_bounds=True)
     quarantined = _checkpoint(plan.quarantine)
     rows = plan.appended.select(*SNAPSHOT_COLUMNS)
     rows.write.mode("append").parquet(table)
@@ -167,10 +173,6 @@ def plan_progress_load(files: DataFrame, stored: DataFrame,
     return ProgressLoadPlan(tokens, materialize(ingest.classify_progress_records(conformed, stored)))
 
 
-PROGRESS_AUDIT_SCHEMA = ("path string, records bigint, new_rows bigint, known bigint, rejected bigint, "
-                         "header_only boolean, header_repaired boolean")
-
-
 class UnparsableDeliveryError(ValueError):
     """A delivery holds a record that does not parse under a key not stored yet."""
 
@@ -191,9 +193,3 @@ def load_progress_timeline(spark: SparkSession, files: DataFrame, table: str, au
     new.write.mode("append").parquet(table)
     plan.audit.write.mode("append").parquet(audit)
     return LoadResult(new.count(), 0, plan.audit.count(), new)
-
-
-def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A folder below the shared checkpoint root for intermediate tables of one run."""
-    root = ensure_checkpoint_dir(spark)
-    return os.path.join(root, name)

@@ -136,7 +136,3 @@ def header_map(files: DataFrame) -> DataFrame:
 
 def delivery_records(tokens: DataFrame) -> DataFrame:
     return tokens.where(F.col("record_no") > 0)
-
-
-def delivery_status(tokens: DataFrame) -> DataFrame:
-    return tokens.where(F.col("record_no") == 0).select("path", "header_repaired")
