@@ -131,7 +131,7 @@ class LoadResult:
     """Counts of one load and its appended rows (checkpointed, in stored layout)."""
     appended: int
     quarantined: int
-    audited: int
+    audited: int | None
     rows: DataFrame
 
 
@@ -166,9 +166,10 @@ class ProgressLoadPlan:
 
 
 def plan_progress_load(files: DataFrame, stored: DataFrame,
-                       materialize: Callable[[DataFrame], DataFrame] = _unchanged) -> ProgressLoadPlan:
+                       materialize: Callable[[DataFrame], DataFrame] = _unchanged,
+                       spread: bool = True) -> ProgressLoadPlan:
     """Classify every delivered record as known, new or rejected against ``stored``."""
-    tokens = materialize(tl.tokenize_deliveries(files))
+    tokens = materialize(tl.tokenize_deliveries(files, spread))
     conformed = ingest.conform_progress_records(tl.delivery_records(tokens))
     return ProgressLoadPlan(tokens, materialize(ingest.classify_progress_records(conformed, stored)))
 
@@ -177,19 +178,25 @@ class UnparsableDeliveryError(ValueError):
     """A delivery holds a record that does not parse under a key not stored yet."""
 
 
-def load_progress_timeline(spark: SparkSession, files: DataFrame, table: str, audit: str) -> LoadResult:
+def load_progress_timeline(spark: SparkSession, files: DataFrame, table: str, audit: str,
+                           spread: bool = True) -> LoadResult:
     """Append the unseen rows of ``files`` to the progress table at ``table``.
 
-    Nothing is written when any record under a new key fails to parse.
+    Nothing is written when any record under a new key fails to parse. One
+    aggregation over the checkpointed classification gives both the failure
+    check and the appended count.
     """
     ensure_checkpoint_dir(spark)
     stored = read_or_empty(spark, table, PROGRESS_SCHEMA)
-    plan = plan_progress_load(files, stored, materialize=_checkpoint)
-    failures = plan.classified.where(F.col("outcome") == "rejected").select("path", "record_no").limit(5).collect()
-    if failures:
+    plan = plan_progress_load(files, stored, materialize=_checkpoint, spread=spread)
+    outcome = F.col("outcome")
+    stats = plan.classified.agg(F.count_if(outcome == "new").alias("new"),
+                                F.count_if(outcome == "rejected").alias("rejected")).first()
+    if stats.rejected:
+        failures = plan.classified.where(outcome == "rejected").select("path", "record_no").limit(5).collect()
         listed = ", ".join(f"{r.path} record {r.record_no}" for r in failures)
         raise UnparsableDeliveryError(f"unparsable records under new keys: {listed}")
     new = plan.new_rows.select(*PROGRESS_COLUMNS)
     new.write.mode("append").parquet(table)
     plan.audit.write.mode("append").parquet(audit)
-    return LoadResult(new.count(), 0, plan.audit.count(), new)
+    return LoadResult(stats.new, 0, None, new)

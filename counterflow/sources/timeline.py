@@ -109,13 +109,15 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(_parse_rows(path, content), columns=columns)
 
 
-def tokenize_deliveries(files: DataFrame) -> DataFrame:
+def tokenize_deliveries(files: DataFrame, spread: bool = True) -> DataFrame:
     """Each delivery's status row (``record_no = 0``) and its records as text.
 
     Record fields are placed under ``<stored column>_text``; empty fields and
-    names the header lacks are NULL.
+    names the header lacks are NULL. ``spread`` distributes the files over the
+    cluster first (pointless for a micro-batch of one delivery).
     """
-    return spread_files(files.select("path", "content")).mapInPandas(_parse_batches, PARSED_SCHEMA)
+    source = files.select("path", "content")
+    return (spread_files(source) if spread else source).mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

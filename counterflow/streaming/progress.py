@@ -32,17 +32,19 @@ def write_report(report: DataFrame, path: str) -> None:
 
 
 def publish_fresh(spark: SparkSession, table: str, reports: str, as_of: datetime, tz: str = "UTC",
-                  days: int = 28, measure: str = "started") -> DataFrame:
-    """Append the reports of regions that became publishable at ``as_of``; returns them."""
+                  days: int = 28, measure: str = "started") -> None:
+    """Append the reports of regions that became publishable at ``as_of``.
+
+    The published pairs are read when the plan is made, so the append cannot
+    see its own rows; publishing is one job.
+    """
     stored = read_or_empty(spark, table, PROGRESS_SCHEMA)
     report = forecast_report(stored, as_of, tz, days, measure).withColumn("published_at", instant(as_of))
     fresh = report
     if path_exists(spark, reports):
         published = spark.read.parquet(reports).select("region_id", "report_day")
         fresh = report.join(published, ["region_id", "report_day"], "left_anti")
-    fresh = fresh.select(*REPORT_COLUMNS, "published_at").checkpoint()
-    fresh.write.mode("append").partitionBy("report_day").parquet(reports)
-    return fresh
+    fresh.select(*REPORT_COLUMNS, "published_at").write.mode("append").partitionBy("report_day").parquet(reports)
 
 
 def stream_progress_timeline(spark: SparkSession, landing: str, table: str, audit: str, checkpoint: str,
@@ -54,7 +56,7 @@ def stream_progress_timeline(spark: SparkSession, landing: str, table: str, audi
     ensure_checkpoint_dir(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_progress_timeline(spark, batch, table, audit)
+        load_progress_timeline(spark, batch, table, audit, spread=False)
         if reports:
             as_of = latest_landing(batch)
             if as_of is not None:

@@ -21,7 +21,7 @@ from tests.oracle import assert_same_rows
 
 INT_RE = re.compile(r"[ \t]*([+-]?[0-9]+)[ \t]*")
 DEC_RE = re.compile(r"[ \t]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t]*")
-TIME_RE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?")
+TIME_RE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?")
 FIELDS = ["bezirk", "anzahl", "anzahl_inzidenz", "gkz", "timestamp"]
 
 
@@ -51,8 +51,9 @@ def _dec(text):
 def _time(text):
     if text is None or not TIME_RE.fullmatch(text):
         return None
+    whole, _, fraction = text.partition(".")
     try:
-        return datetime.fromisoformat(text)
+        return datetime.fromisoformat(whole + ("." + fraction[:6].ljust(6, "0") if fraction else ""))
     except ValueError:
         return None
 

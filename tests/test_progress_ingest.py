@@ -21,7 +21,7 @@ from tests.oracle import assert_same_rows
 
 INT_RE = re.compile(r"[ \t]*([+-]?[0-9]+)[ \t]*")
 DEC_RE = re.compile(r"[ \t]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)[ \t]*")
-ZONED_RE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})")
+ZONED_RE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})")
 AGES = {"<24": "0_24", "_25-34": "25_34", "_35-44": "35_44", "_45-54": "45_54", "_55-64": "55_64",
         "_65-74": "65_74", "_75-84": "75_84", "_>84": "85_up"}
 FIXED = {"datum": "reported_at", "bundeslandid": "region_id", "bevölkerung": "population", "name": "region_name",
@@ -54,7 +54,10 @@ def _parse(column, text):
     if column == "reported_at":
         if not ZONED_RE.fullmatch(text):
             return False, None
-        return True, datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(timezone.utc)
+        m = re.fullmatch(r"(.{19})(?:\.([0-9]+))?(.*)", text)
+        fraction = "." + m.group(2)[:6].ljust(6, "0") if m.group(2) else ""
+        offset = m.group(3).replace("Z", "+00:00")
+        return True, datetime.fromisoformat(m.group(1) + fraction + offset).astimezone(timezone.utc)
     if column.endswith("_pct"):
         m = DEC_RE.fullmatch(text)
         ok = bool(m) and math.isfinite(float(m.group(1)))
