@@ -90,7 +90,8 @@ def new_rows(incoming: DataFrame, stored: DataFrame, keys: list[str], range_colu
     elif range_column:
         span = incoming.agg(F.struct(F.min(range_column).alias("low"), F.max(range_column).alias("high"))).scalar()
         stored_keys = stored_keys.where(F.col(range_column).between(span["low"], span["high"]))
-    return incoming.join(stored_keys.distinct(), keys, "left_anti").select(*incoming.columns)
+    # An anti join ignores repeated keys on its right side, so no distinct is needed.
+    return incoming.join(stored_keys, keys, "left_anti").select(*incoming.columns)
 
 
 def loaded_keys(stored: DataFrame, keys: list[str]) -> DataFrame:
