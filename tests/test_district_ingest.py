@@ -190,9 +190,37 @@ def test_load_and_audit(spark, case):
 
 def test_lateness(spark, case):
     tables, model = case
-    got = ingest.archive_lateness(spark, tables).toPandas()
-    assert set(got.path) == {r[0] for r in model.records}
-    assert got.lateness_hours.notna().any()
+    landed = {path: modified_at for path, modified_at, _ in model.files}
+    expected = {}
+    for path, _, _, _, _, _, _, ts, _ in model.records:
+        parsed = _time(ts)
+        current = expected.setdefault(path, None)
+        if parsed is not None and (current is None or parsed > current):
+            expected[path] = parsed
+    got = {r.path: r for r in ingest.archive_lateness(spark, tables).collect()}
+    assert set(got) == set(expected)
+    for path, published in expected.items():
+        row = got[path]
+        assert row.published_at == published
+        if published is None:
+            assert row.lateness_hours is None
+        else:
+            hours = (landed[path].replace(tzinfo=None) - published).total_seconds() / 3600
+            assert abs(row.lateness_hours - hours) < 1e-9
+
+
+def test_distinct_and_unloaded_archives(spark, case):
+    tables, model = case
+    groups = {}
+    for path, _, bid, backfill, in_all, _ in model.listing:
+        if in_all and bid:
+            groups.setdefault(bid, []).append((path, backfill))
+    expected = [(b, min((p for p, _ in v), key=str.encode), len(v), v[0][1]) for b, v in groups.items()]
+    got = ingest.distinct_archives(spark, tables).toPandas()
+    assert_same_rows(got, pd.DataFrame(expected, columns=["batch_id", "first_path", "copies", "is_backfill"]))
+    unloaded = [(b, p, f) for b, p, _, f in expected if b not in model.stored_batches]
+    assert_same_rows(ingest.unloaded_archives(spark, tables).toPandas(),
+                     pd.DataFrame(unloaded, columns=["batch_id", "first_path", "is_backfill"]))
 
 
 def test_writer_is_idempotent(spark, small_dir, scratch_dir):
