@@ -26,15 +26,23 @@ def running_total(rows: DataFrame, key: str, order: str, value: str, alias: str
                   segment: str = "day") -> DataFrame:
     """Add the cumulative sum of ``value`` per ``key`` up to and including each ``order`` value.
 
-    Rows with equal ``order`` share one total (a range frame).
+    Rows with equal ``order`` share one total (a range frame). One window pass
+    over ``(key, segment)`` yields the running sum inside each segment and the
+    segment's total; the totals (one row per segment) are accumulated per key
+    and joined back on the same partitioning.
     """
     seg = rows.withColumn("_segment", time_bucket(order, segment))
-    inside = Window.partitionBy(key, "_segment").orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
-    within = seg.withColumn("_within", F.sum(value).over(inside))
-    totals = seg.groupBy(key, "_segment").agg(F.sum(value).alias("_segment_total"))
+    ordered = Window.partitionBy(key, "_segment").orderBy(order)
+    whole = Window.partitionBy(key, "_segment")
+    within = seg.select(
+        "*",
+        F.sum(value).over(ordered.rangeBetween(Window.unboundedPreceding, 0)).alias("_within"),
+        F.sum(value).over(whole).alias("_segment_total"),
+        F.lead(order).over(ordered).isNull().alias("_is_last"),
+    )
     earlier = Window.partitionBy(key).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "_segment",
-                            F.coalesce(F.sum("_segment_total").over(earlier), F.lit(0)).alias("_offset"))
+    offsets = within.where(F.col("_is_last")).select(
+        key, "_segment", F.coalesce(F.sum("_segment_total").over(earlier), F.lit(0)).alias("_offset"))
     return (within.join(offsets, [key, "_segment"])
             .withColumn(alias, F.col("_within") + F.col("_offset"))
-            .drop("_segment", "_within", "_offset"))
+            .drop("_segment", "_within", "_segment_total", "_is_last", "_offset"))
