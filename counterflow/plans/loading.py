@@ -188,7 +188,10 @@ def load_progress_timeline(spark: SparkSession, files: DataFrame, table: str, au
     """
     ensure_checkpoint_dir(spark)
     stored = read_or_empty(spark, table, PROGRESS_SCHEMA)
-    plan = plan_progress_load(files, stored, materialize=_checkpoint, spread=spread)
+    # Only the classification is checkpointed; the audit tokenises the files again,
+    # which for a delivery or a few costs less than writing the tokens out.
+    plan = plan_progress_load(files, stored, spread=spread)
+    plan = ProgressLoadPlan(plan.tokens, _checkpoint(plan.classified))
     outcome = F.col("outcome")
     stats = plan.classified.agg(F.count_if(outcome == "new").alias("new"),
                                 F.count_if(outcome == "rejected").alias("rejected")).first()
