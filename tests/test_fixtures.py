@@ -233,3 +233,21 @@ def test_strict_mode_rejects_zero_gain(spark):
     with pytest.raises(Exception, match="no gain in started for region 1"):
         fc.days_to_target(diff, 7, ["started"], strict=True).collect()
     assert fc.days_to_target(diff.where("region_id <> 1"), 7, ["started"], strict=True).count() == 4
+
+
+def test_calendar_edges(spark):
+    from counterflow.functions import day_of, elapsed, parse_zoned_time
+
+    texts = spark.createDataFrame(
+        [("2021-04-30T00:30:00+02:00", "2021-03-23T23:59:59+01:00", "2021-03-30T23:59:59+02:00")], "a string, b string, c string")
+    row = texts.select(
+        day_of(parse_zoned_time("a"), "Europe/Vienna").alias("vienna"),
+        day_of(parse_zoned_time("a"), "UTC").alias("utc"),
+        elapsed(parse_zoned_time("c"), parse_zoned_time("b")).alias("gap"),
+    ).first()
+    assert row.vienna == date(2021, 4, 30) and row.utc == date(2021, 4, 29)
+    assert row.gap.days == 6 and row.gap.seconds == 23 * 3600
+    # Made-up region: a 28-day comparison across February counts plain days.
+    rows = [(5, 1000, date(2021, 2, 14), 10), (5, 1000, date(2021, 3, 14), 38)]
+    diff = fc.period_diff(_progress(spark, rows), 28, datetime(2021, 3, 15, 12, tzinfo=timezone.utc))
+    assert [(r.region_id, r.started_diff) for r in diff.collect()] == [(5, 28)]
