@@ -199,6 +199,7 @@ def test_writer_appends_once(spark, small_dir, scratch_dir):
 
 def test_writer_writes_nothing_on_failure(spark, scratch_dir):
     """A new key with an unparsable count stops the load before any write."""
+    # A made-up delivery: one good record, then one with a non-numeric count.
     header = "Datum;BundeslandID;Teilgeimpfte\n"
     good = "2022-06-01T23:59:59+02:00;1;5\n"
     bad = "2022-06-02T23:59:59+02:00;1;abc\n"
