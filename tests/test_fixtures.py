@@ -251,3 +251,15 @@ def test_calendar_edges(spark):
     rows = [(5, 1000, date(2021, 2, 14), 10), (5, 1000, date(2021, 3, 14), 38)]
     diff = fc.period_diff(_progress(spark, rows), 28, datetime(2021, 3, 15, 12, tzinfo=timezone.utc))
     assert [(r.region_id, r.started_diff) for r in diff.collect()] == [(5, 28)]
+
+
+def test_population_break_detection(spark):
+    from counterflow.operators.quality import implied_population_breaks
+
+    # Made-up district 205: population 50000 for two days, then 60000; rates rounded to one decimal.
+    rows = []
+    for day, population, totals in [(1, 50000, (1000, 1013)), (2, 50000, (1020, 1041)), (3, 60000, (1050, 1077))]:
+        for hour, total in zip((8, 20), totals):
+            rows.append((205, "Made-up", f"2021-03-0{day}T{hour:02d}:00:00", total, round(total * 100000 / population, 1)))
+    breaks = implied_population_breaks(_readings(spark, rows)).collect()
+    assert [(r.area_id, r.day, r.previous_day) for r in breaks] == [(205, date(2021, 3, 3), date(2021, 3, 2))]
