@@ -11,6 +11,7 @@ from counterflow.functions.columns import (
     format_minute,
     instant_micros,
     int_div,
+    merge_days,
     parse_decimal,
     parse_integer,
     parse_local_time,
@@ -22,6 +23,7 @@ from counterflow.functions.columns import (
     utc_day,
     wall_clock,
     wall_clock_micros,
+    within_days,
 )
 
 __all__ = [
@@ -29,5 +31,5 @@ __all__ = [
     "format_day", "format_minute", "render",
     "instant_micros", "int_div", "parse_decimal", "parse_integer", "parse_local_time",
     "parse_zoned_time", "round_even", "safe_divide", "utc_bounds_of_local_days",
-    "utc_day", "wall_clock", "wall_clock_micros",
+    "utc_day", "wall_clock", "wall_clock_micros", "merge_days", "within_days",
 ]

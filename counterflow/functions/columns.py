@@ -175,3 +175,28 @@ def elapsed(later: Column | str, earlier: Column | str) -> Column:
 def render(template: str, *columns: Column | str) -> Column:
     """Fill a ``printf``-style text template with column values."""
     return F.format_string(template, *[_col(c) for c in columns])
+
+
+def merge_days(days: list[date], pad_before: int = 0, pad_after: int = 0) -> list[tuple[date, date]]:
+    """Sorted, merged ``(first, last)`` day ranges covering each day widened by the pads."""
+    ranges: list[tuple[date, date]] = []
+    for d in sorted(set(days)):
+        first, last = d - timedelta(days=pad_before), d + timedelta(days=pad_after)
+        if ranges and first <= ranges[-1][1] + timedelta(days=1):
+            ranges[-1] = (ranges[-1][0], max(ranges[-1][1], last))
+        else:
+            ranges.append((first, last))
+    return ranges
+
+
+def within_days(ts: Column | str, ranges: list[tuple[date, date]]) -> Column:
+    """Wall-clock ``ts`` falls on one of the day ranges; plain range tests that reach Parquet."""
+    tests = [(_col(ts) >= wall_clock(f"{first.isoformat()} 00:00:00"))
+             & (_col(ts) < wall_clock(f"{(last + timedelta(days=1)).isoformat()} 00:00:00"))
+             for first, last in ranges]
+    if not tests:
+        return F.lit(False)
+    condition = tests[0]
+    for test in tests[1:]:
+        condition = condition | test
+    return condition

@@ -72,21 +72,18 @@ def first_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFra
 
 
 def new_rows(incoming: DataFrame, stored: DataFrame, keys: list[str], range_column: str | None = None,
-             bounds: tuple | None = None) -> DataFrame:
+             stored_filter: Column | None = None) -> DataFrame:
     """Incoming rows whose key is not stored yet; a stored row is never revised.
 
-    With ``range_column``, the stored side is first cut to the incoming range of
-    that column, so only the overlapping slice of a large history is shuffled
-    for the anti join. Given ``bounds`` (two literal values), the cut reaches
-    the Parquet scan and skips row groups; otherwise the range is a scalar
-    subquery, evaluated at run time as a filter before the shuffle.
+    ``stored_filter`` (literal day ranges, for instance) cuts the stored side at
+    the Parquet scan. Without it, ``range_column`` cuts the stored side to the
+    incoming range with a scalar subquery, evaluated at run time as a filter
+    before the shuffle. Either way only the overlapping slice of a large
+    history is shuffled for the anti join.
     """
     stored_keys = stored.select(*keys)
-    if range_column and bounds is not None:
-        low, high = bounds
-        if low is None:
-            return incoming.limit(0)
-        stored_keys = stored_keys.where(F.col(range_column).between(low, high))
+    if stored_filter is not None:
+        stored_keys = stored_keys.where(stored_filter)
     elif range_column:
         span = incoming.agg(F.struct(F.min(range_column).alias("low"), F.max(range_column).alias("high"))).scalar()
         stored_keys = stored_keys.where(F.col(range_column).between(span["low"], span["high"]))

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterflow.functions import wall_clock
+from counterflow.functions import merge_days, within_days
 from counterflow.operators import ingest
 from counterflow.schemas import PROGRESS_COLUMNS, PROGRESS_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, SNAPSHOT_SCHEMA
 from counterflow.session import checkpoint_root
@@ -64,8 +64,9 @@ def plan_district_load(files: DataFrame, stored: DataFrame, audit: DataFrame | N
 
     With ``arrival_order`` files count in order of ``modified_at``, then path,
     instead of path order: the order in which a stream sees them. With
-    ``literal_bounds`` the time range of the candidates is computed first (one
-    small aggregation) so that the stored side is cut at the Parquet scan.
+    ``literal_bounds`` the calendar days of the candidates are computed first
+    (one small aggregation) so that the stored side is cut to those days at the
+    Parquet scan, however far apart a late historical copy puts them.
     """
     listing = arc.archive_listing(files.select("path"))
     if arrival_order:
@@ -88,11 +89,13 @@ def plan_district_load(files: DataFrame, stored: DataFrame, audit: DataFrame | N
         first = ingest.first_per_key(ordered, SNAPSHOT_KEY, ["modified_at", "path", "record_no"]).select(*valid.columns)
     else:
         first = ingest.first_per_key(valid, SNAPSHOT_KEY, ["path", "record_no"])
-    bounds = None
+    stored_filter = None
     if literal_bounds:
-        span = first.agg(F.min("observed_at").cast("string"), F.max("observed_at").cast("string")).first()
-        bounds = (None, None) if span[0] is None else (wall_clock(span[0]), wall_clock(span[1]))
-    appended = materialize(ingest.new_rows(first, stored, SNAPSHOT_KEY, range_column="observed_at", bounds=bounds))
+        # One row per calendar day at most: the days the incoming readings fall on.
+        days = [r.day for r in first.select(F.to_date("observed_at").alias("day")).distinct().collect()]
+        stored_filter = within_days("observed_at", merge_days(days))
+    appended = materialize(ingest.new_rows(first, stored, SNAPSHOT_KEY, range_column="observed_at",
+                                           stored_filter=stored_filter))
     audit_rows = materialize(ingest.district_audit(listing, first_paths, loaded, unpacked, conformed, appended))
     return DistrictLoadPlan(listing, first_paths, loaded, unpacked, conformed, first, appended, audit_rows)
 

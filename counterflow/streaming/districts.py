@@ -8,19 +8,22 @@ commit) appends nothing twice; no state store is needed.
 The incidence table is partitioned by ``day``. New readings on day ``d`` change
 the daily values of ``d``, the deltas of ``d`` and ``d + 1`` and therefore the
 incidence of days ``d .. d + 8``; only those partitions are recomputed, from the
-stored readings of ``d - 8 .. d + 8``, and overwritten in place.
+stored readings of ``d - 8 .. d + 8``, and overwritten in place. The days come
+from the micro-batch's own archives, so a replay after a failure refreshes
+the same days without scanning the stored table for them.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from counterflow.functions import day_of, wall_clock
+from counterflow.functions import merge_days, within_days
 from counterflow.operators import incidence as inc
+from counterflow.operators import ingest
 from counterflow.plans.loading import ensure_checkpoint_dir, load_district_archives, path_exists, read_or_empty
 from counterflow.schemas import SNAPSHOT_SCHEMA
 from counterflow.sources import archives as arc
@@ -48,21 +51,35 @@ def initialise_incidence(spark: SparkSession, table: str, incidence_table: str)
     write_incidence(rolling_incidence_of(read_or_empty(spark, table, SNAPSHOT_SCHEMA)), incidence_table)
 
 
-def refresh_incidence(spark: SparkSession, table: str, incidence_table: str, readings: DataFrame) -> int:
-    """Recompute the incidence days that ``readings`` (new or replayed) affect; returns their number."""
-    days = readings.select(day_of("observed_at").alias("day")).distinct()
-    span = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if span is None or span.lo is None:
+def batch_reading_days(batch: DataFrame) -> list[date]:
+    """Calendar days of the valid readings in a micro-batch's archives, loaded now or before.
+
+    Skipped archives count too, so a replayed micro-batch names the same days
+    as its first attempt. At most one value per calendar day.
+    """
+    listing = arc.loadable(arc.archive_listing(batch.select("path"))).select("path", "batch_id")
+    unpacked = arc.unpack_archives(batch.select("path", "content").join(listing, "path"))
+    valid = ingest.valid_rows(ingest.conform_district_records(arc.member_records(unpacked)))
+    return [r.day for r in valid.select(F.to_date("observed_at").alias("day")).distinct().collect()]
+
+
+def refresh_incidence(spark: SparkSession, table: str, incidence_table: str, days: list[date]) -> int:
+    """Recompute the incidence of the days that readings on ``days`` affect; returns their number.
+
+    Only the stored readings of ``d - 8 .. d + 8`` are read (day ranges pushed
+    to the Parquet scan), and only the ``day`` partitions ``d .. d + 8`` are
+    rewritten.
+    """
+    if not days:
         return 0
-    lo, hi = span.lo - timedelta(days=INCIDENCE_REACH), span.hi + timedelta(days=INCIDENCE_REACH)
-    # One row per calendar day at most, so the affected-day list is small by construction.
-    affected = days.select(F.explode(F.sequence("day", F.date_add("day", INCIDENCE_REACH))).alias("day")).distinct()
-    start = wall_clock(f"{lo.isoformat()} 00:00:00")
-    end = wall_clock(f"{(hi + timedelta(days=1)).isoformat()} 00:00:00")
-    readings = spark.read.parquet(table).where((F.col("observed_at") >= start) & (F.col("observed_at") < end))
-    refreshed = rolling_incidence_of(readings).join(F.broadcast(affected), "day", "left_semi")
+    affected = sorted({d + timedelta(days=k) for d in days for k in range(INCIDENCE_REACH + 1)})
+    readings = spark.read.parquet(table).where(
+        within_days("observed_at", merge_days(days, INCIDENCE_REACH, INCIDENCE_REACH)))
+    # One row per calendar day, so the list is small by construction.
+    affected_days = spark.createDataFrame([(d,) for d in affected], "day date")
+    refreshed = rolling_incidence_of(readings).join(F.broadcast(affected_days), "day", "left_semi")
     write_incidence(refreshed.select(*inc.INCIDENCE_COLUMNS), incidence_table)
-    return affected.count()
+    return len(affected)
 
 
 def stream_district_archives(spark: SparkSession, landing: str, table: str, quarantine: str, audit: str,
@@ -83,13 +100,7 @@ def stream_district_archives(spark: SparkSession, landing: str, table: str, quar
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_district_archives(spark, batch, table, quarantine, audit, arrival_order=True)
         if incidence_table:
-            # Rows carrying this batch's ids, whether this attempt or an
-            # interrupted earlier one appended them; at most one id per file.
-            ids = [r.batch_id for r in arc.loadable(arc.archive_listing(batch.select("path")))
-                   .select("batch_id").distinct().collect()]
-            if ids:
-                stored_now = spark.read.parquet(table).where(F.col("batch_id").isin(ids))
-                refresh_incidence(spark, table, incidence_table, stored_now)
+            refresh_incidence(spark, table, incidence_table, batch_reading_days(batch))
 
     files = landed_file_stream(spark, landing, max_files_per_trigger, reader_options=reader_options)
     writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
