@@ -19,10 +19,10 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterflow.sources.tables import spread_files
+from counterflow.sources.tables import read_landed_files, spread_files
 
 DISTRICT_MEMBER = "Bezirke.csv"
 
@@ -95,14 +95,12 @@ def select_archives(listing: DataFrame, selector: str = "*") -> DataFrame:
     return listing.where(F.col("file_name").endswith(f".{selector}.zip"))
 
 
-def scan_archives(spark, folder: str, selector: str = "*", reader_options: dict[str, str] | None = None) -> DataFrame:
+def scan_archives(spark: SparkSession, folder: str, selector: str = "*", reader_options: dict[str, str] | None = None) -> DataFrame:
     """Landed archives of ``folder`` picked by ``selector``, with content and batch id.
 
     ``old`` picks numbered copies ``*(*).zip``, ``all`` every ``*.zip``, any
     other value ``x`` the files ``*.x.zip`` (``*`` every tagged file).
     """
-    from counterflow.sources.tables import read_landed_files
-
     files = read_landed_files(spark, folder, reader_options=reader_options)
     picked = select_archives(archive_listing(files.select("path")), selector).select("path", "batch_id")
     return files.join(picked, "path")
