@@ -56,8 +56,10 @@ def plan_district_load(files: DataFrame, stored: DataFrame, audit: DataFrame | N
                        arrival_order: bool = False, literal_bounds: bool = False) -> DistrictLoadPlan:
     """What a load of ``files`` into ``stored`` appends, rejects and reports.
 
-    Archives whose batch id is stored (or audited as read) are skipped; of
-    archives sharing an id only the first path is read. The first valid record
+    Archives already loaded are skipped: those whose batch id a stored row
+    carries, and those an ``audit`` table records as read (an archive whose
+    records were all duplicates leaves no stored row but is loaded all the
+    same). Of archives sharing an id only the first path is read. The first valid record
     per ``(area_id, observed_at)`` in path, then record order, is appended
     unless the key is stored. ``materialize`` is applied to the unpacked
     records, the appended rows and the audit (a checkpoint when writing).
@@ -143,7 +145,7 @@ def load_district_archives(spark: SparkSession, files: DataFrame, table: str, qu
     """Append new readings of ``files`` to the snapshot table at ``table``."""
     ensure_checkpoint_dir(spark)
     stored = read_or_empty(spark, table, SNAPSHOT_SCHEMA)
-    previous_audit = read_or_empty(spark, audit, AUDIT_SCHEMA)
+    previous_audit = spark.read.schema(AUDIT_SCHEMA).parquet(audit) if path_exists(spark, audit) else None
     plan = plan_district_load(files, stored, previous_audit, materialize=_checkpoint, arrival_order=arrival_order,
                               literal_bounds=True)
     quarantined = _checkpoint(plan.quarantine)

@@ -253,3 +253,19 @@ def test_content_drift(spark, case):
     expected = {b: sorted(p for p, _ in v) for b, v in digests.items() if len({c for _, c in v}) > 1}
     got = {r.batch_id: list(r.paths) for r in ingest.archive_content_drift(spark, tables).collect()}
     assert got == expected
+
+
+def test_rerun_with_a_lost_audit_appends_nothing(spark, small_dir, scratch_dir):
+    """Rows written but no audit (a stop in between): reruns append nothing and write the audit."""
+    table = Path(scratch_dir) / "table"
+    table.mkdir()
+    shutil.copy(Path(small_dir) / "district_counts.parquet", table / "part-00000.parquet")
+    files = spark.read.parquet(f"{small_dir}/district_archives.parquet")
+    first = load_district_archives(spark, files, str(table), f"{scratch_dir}/q1", f"{scratch_dir}/a1")
+    assert first.appended > 0
+    # Same table, but the audit of that load is lost: a fresh audit location.
+    again = load_district_archives(spark, files, str(table), f"{scratch_dir}/q2", f"{scratch_dir}/a2")
+    assert again.appended == 0
+    audit = spark.read.parquet(f"{scratch_dir}/a2")
+    assert audit.select("path").distinct().count() == files.count()
+    assert load_district_archives(spark, files, str(table), f"{scratch_dir}/q2", f"{scratch_dir}/a2").appended == 0
