@@ -14,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from counterflow.plans import ingest
 from counterflow.plans.loading import load_district_archives
@@ -269,3 +270,19 @@ def test_rerun_with_a_lost_audit_appends_nothing(spark, small_dir, scratch_dir):
     audit = spark.read.parquet(f"{scratch_dir}/a2")
     assert audit.select("path").distinct().count() == files.count()
     assert load_district_archives(spark, files, str(table), f"{scratch_dir}/q2", f"{scratch_dir}/a2").appended == 0
+
+
+def test_split_load_equals_single_load(spark, small_dir, scratch_dir):
+    """Loading the archives in two path-ordered halves stores the same rows as one load."""
+    files = spark.read.parquet(f"{small_dir}/district_archives.parquet")
+    paths = sorted((r.path for r in files.select("path").collect()), key=str.encode)
+    cut = paths[len(paths) // 2]
+    tables = {}
+    for name, parts in (("once", [files]), ("split", [files.where(F.col("path") < cut), files.where(F.col("path") >= cut)])):
+        table = Path(scratch_dir) / name
+        table.mkdir()
+        shutil.copy(Path(small_dir) / "district_counts.parquet", table / "part-00000.parquet")
+        for part in parts:
+            load_district_archives(spark, part, str(table), f"{scratch_dir}/{name}_q", f"{scratch_dir}/{name}_a")
+        tables[name] = spark.read.parquet(str(table)).toPandas()
+    assert_same_rows(tables["split"], tables["once"])
