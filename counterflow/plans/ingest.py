@@ -35,7 +35,7 @@ def _unpacked_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ``*.zip`` archive with a batch id, unpacked (regardless of what is stored)."""
     files = _archives(spark, tables_dir)
     targets = arc.loadable(arc.archive_listing(files.select("path"))).select("path", "batch_id")
-    return arc.unpack_archives(files.select("path", "content").join(targets, "path"))
+    return arc.unpack_archives(arc.with_content(files, targets))
 
 
 def _conformed(spark: SparkSession, tables_dir: str) -> DataFrame:

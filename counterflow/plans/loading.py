@@ -83,7 +83,7 @@ def plan_district_load(files: DataFrame, stored: DataFrame, audit: DataFrame | N
         read = audit.where(F.col("status") == arc.READ).select("batch_id")
         loaded = loaded.unionByName(read).distinct()
     to_read = ingest.skip_loaded_batches(first_paths, loaded).select(F.col("first_path").alias("path"), "batch_id")
-    unpacked = materialize(arc.unpack_archives(files.select("path", "content").join(to_read, "path")))
+    unpacked = materialize(arc.unpack_archives(arc.with_content(files, to_read)))
     conformed = ingest.conform_district_records(arc.member_records(unpacked))
     valid = ingest.valid_rows(conformed)
     if arrival_order:

@@ -194,15 +194,23 @@ def _unpack_batches(member: str):
 def unpack_archives(archives: DataFrame, member: str = DISTRICT_MEMBER) -> DataFrame:
     """Open each archive once and emit its status row and its member's records.
 
-    Input: ``path``, ``batch_id``, ``content``. Output per archive: one row with
+    Input: ``path``, ``batch_id``, ``content`` (see ``with_content``). Output per archive: one row with
     ``record_no = 0`` and ``status`` (``read``, ``unreadable`` or
     ``missing_member``), then one row per data record (``record_no`` from 1)
     with the five fields bound by header name (case ignored; NULL when the
     header lacks the name, ``''`` when the field is empty) and the other
     header names, lower case, in ``extra_columns``. Values are not trimmed.
     """
-    spread = spread_files(archives.select("path", "batch_id", "content"))
-    return spread.mapInPandas(_unpack_batches(member), UNPACKED_SCHEMA)
+    return archives.select("path", "batch_id", "content").mapInPandas(_unpack_batches(member), UNPACKED_SCHEMA)
+
+
+def with_content(files: DataFrame, targets: DataFrame) -> DataFrame:
+    """The content of the ``targets`` archives (``path``, ``batch_id``), spread over the cluster.
+
+    The file scan is spread before it meets the (small) target list, so the
+    spreading decision looks at a plain scan and never runs the join early.
+    """
+    return spread_files(files.select("path", "content")).join(targets.select("path", "batch_id"), "path")
 
 
 def member_records(unpacked: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterflow.schemas import LANDED_FILE_SCHEMA, PROGRESS_SCHEMA, SNAPSHOT_SCHEMA
+
 DISTRICT_COUNTS = "district_counts"
 DISTRICT_ARCHIVES = "district_archives"
 PROGRESS_ROWS = "progress_rows"
@@ -15,9 +17,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+KNOWN_SCHEMAS = {DISTRICT_COUNTS: SNAPSHOT_SCHEMA, PROGRESS_ROWS: PROGRESS_SCHEMA,
+                 DISTRICT_ARCHIVES: LANDED_FILE_SCHEMA, TIMELINE_FILES: LANDED_FILE_SCHEMA}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read one stored Parquet table ``<tables_dir>/<name>.parquet``.
+
+    The stored tables have fixed schemas, so they are read with them: no job
+    is spent inferring a schema from Parquet footers, and a table whose columns
+    drifted fails at the read instead of deep inside a plan.
+    """
+    schema = KNOWN_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def read_landed_files(spark: SparkSession, folder: str, glob: str | None = None,
@@ -49,12 +62,13 @@ def spread_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread landed files over the cluster before per-file Python work.
 
     A table of file blobs is often stored in a few large Parquet files, which
-    would put all unpacking into a few tasks. When the input has fewer
-    partitions than ``partitions`` (default: the cluster's parallelism), the
-    rows are hash-partitioned by path into that many partitions; an explicit
-    count keeps adaptive execution from merging them back.
+    would put all unpacking into a few tasks. When the input comes from fewer
+    files than ``partitions`` (default: the cluster's parallelism), the rows
+    are hash-partitioned by path into that many partitions; an explicit count
+    keeps adaptive execution from merging them back. The decision reads only
+    the scan's file list, so it runs no job.
     """
     target = partitions or files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= target:
+    if len(files.inputFiles()) >= target:
         return files
     return files.repartition(target, "path")

@@ -58,7 +58,7 @@ def batch_reading_days(batch: DataFrame) -> list[date]:
     as its first attempt. At most one value per calendar day.
     """
     listing = arc.loadable(arc.archive_listing(batch.select("path"))).select("path", "batch_id")
-    unpacked = arc.unpack_archives(batch.select("path", "content").join(listing, "path"))
+    unpacked = arc.unpack_archives(arc.with_content(batch, listing))
     valid = ingest.valid_rows(ingest.conform_district_records(arc.member_records(unpacked)))
     return [r.day for r in valid.select(F.to_date("observed_at").alias("day")).distinct().collect()]
 
