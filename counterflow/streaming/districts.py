@@ -45,8 +45,12 @@ def write_incidence(incidence: DataFrame, path: str) -> None:
 
 
 def initialise_incidence(spark: SparkSession, table: str, incidence_table: str) -> None:
-    """Compute the full incidence once, when the incidence table does not exist yet."""
-    if path_exists(spark, incidence_table):
+    """Compute the full incidence once, unless a complete incidence table exists.
+
+    A write that was stopped can leave the folder behind without its success
+    marker; the computation then runs again and overwrites it.
+    """
+    if path_exists(spark, f"{incidence_table}/_SUCCESS"):
         return
     write_incidence(rolling_incidence_of(read_or_empty(spark, table, SNAPSHOT_SCHEMA)), incidence_table)
 
