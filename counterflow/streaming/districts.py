@@ -29,6 +29,8 @@ from counterflow.schemas import SNAPSHOT_SCHEMA
 from counterflow.sources import archives as arc
 from counterflow.streaming.landing import landed_file_stream
 
+INCIDENCE_SCHEMA = ("area_name string, area_id bigint, population bigint, total_diff bigint, "
+                    "incidence double, day date")
 # Days whose incidence a reading on day d can change: d .. d + INCIDENCE_REACH.
 ROLLING_DAYS = 7
 INCIDENCE_REACH = ROLLING_DAYS + 1
@@ -45,12 +47,13 @@ def write_incidence(incidence: DataFrame, path: str) -> None:
 
 
 def initialise_incidence(spark: SparkSession, table: str, incidence_table: str) -> None:
-    """Compute the full incidence once, unless a complete incidence table exists.
+    """Compute the full incidence once, unless an incidence table with data exists.
 
-    A write that was stopped can leave the folder behind without its success
-    marker; the computation then runs again and overwrites it.
+    A stopped write commits no data file (it may leave an empty folder), so the
+    file list tells a finished initialisation from an interrupted one without
+    running a job.
     """
-    if path_exists(spark, f"{incidence_table}/_SUCCESS"):
+    if path_exists(spark, incidence_table) and spark.read.schema(INCIDENCE_SCHEMA).parquet(incidence_table).inputFiles():
         return
     write_incidence(rolling_incidence_of(read_or_empty(spark, table, SNAPSHOT_SCHEMA)), incidence_table)
 
