@@ -12,6 +12,7 @@ from counterflow.functions.columns import (
     instant_micros,
     int_div,
     merge_days,
+    on_days,
     parse_decimal,
     parse_integer,
     parse_local_time,
@@ -31,5 +32,5 @@ __all__ = [
     "format_day", "format_minute", "render",
     "instant_micros", "int_div", "parse_decimal", "parse_integer", "parse_local_time",
     "parse_zoned_time", "round_even", "safe_divide", "utc_bounds_of_local_days",
-    "utc_day", "wall_clock", "wall_clock_micros", "merge_days", "within_days",
+    "utc_day", "wall_clock", "wall_clock_micros", "merge_days", "on_days", "within_days",
 ]

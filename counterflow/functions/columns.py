@@ -200,3 +200,14 @@ def within_days(ts: Column | str, ranges: list[tuple[date, date]]) -> Column:
     for test in tests[1:]:
         condition = condition | test
     return condition
+
+
+def on_days(day: Column | str, ranges: list[tuple[date, date]]) -> Column:
+    """A date column falls on one of the day ranges (partition pruning on a ``day`` column)."""
+    tests = [_col(day).between(F.lit(first), F.lit(last)) for first, last in ranges]
+    if not tests:
+        return F.lit(False)
+    condition = tests[0]
+    for test in tests[1:]:
+        condition = condition | test
+    return condition

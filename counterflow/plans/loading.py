@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterflow.functions import merge_days, within_days
+from counterflow.functions import merge_days, on_days, within_days
 from counterflow.operators import ingest
 from counterflow.schemas import PROGRESS_COLUMNS, PROGRESS_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, SNAPSHOT_SCHEMA
 from counterflow.session import checkpoint_root
@@ -95,7 +95,11 @@ def plan_district_load(files: DataFrame, stored: DataFrame, audit: DataFrame | N
     if literal_bounds:
         # One row per calendar day at most: the days the incoming readings fall on.
         days = [r.day for r in first.select(F.to_date("observed_at").alias("day")).distinct().collect()]
-        stored_filter = within_days("observed_at", merge_days(days))
+        ranges = merge_days(days)
+        stored_filter = within_days("observed_at", ranges)
+        if DAY_PARTITION in stored.columns:
+            # A day-partitioned table is pruned to those days before any file is opened.
+            stored_filter = stored_filter & on_days(DAY_PARTITION, ranges)
     appended = materialize(ingest.new_rows(first, stored, SNAPSHOT_KEY, range_column="observed_at",
                                            stored_filter=stored_filter))
     audit_rows = materialize(ingest.district_audit(listing, first_paths, loaded, unpacked, conformed, appended))
@@ -120,6 +124,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+DAY_PARTITION = "day"
+
+
+def is_day_partitioned(spark: SparkSession, table: str) -> bool:
+    """Whether the table at ``table`` keeps its rows in ``day=...`` folders."""
+    if not path_exists(spark, table):
+        return False
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    children = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(jvm_path)
+    return any(child.getPath().getName().startswith(f"{DAY_PARTITION}=") for child in children)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The Parquet table at ``path``, or an empty one of ``schema`` before its first write."""
     if not path_exists(spark, path):
@@ -141,16 +157,33 @@ class LoadResult:
 
 
 def load_district_archives(spark: SparkSession, files: DataFrame, table: str, quarantine: str,
-                           audit: str, arrival_order: bool = False) -> LoadResult:
-    """Append new readings of ``files`` to the snapshot table at ``table``."""
+                           audit: str, arrival_order: bool = False,
+                           partition_by_day: bool | None = None) -> LoadResult:
+    """Append new readings of ``files`` to the snapshot table at ``table``.
+
+    ``partition_by_day`` keeps the table in ``day=...`` folders (the calendar
+    day of ``observed_at``), so that loads and incidence refreshes read only
+    the days they touch; by default an existing table keeps its layout and a
+    new one is written flat. Asking for the other layout of an existing table
+    is an error, as one table cannot mix both.
+    """
     ensure_checkpoint_dir(spark)
+    partitioned = is_day_partitioned(spark, table)
+    if partition_by_day is not None and path_exists(spark, table) and partition_by_day != partitioned:
+        raise ValueError(f"{table} is {'' if partitioned else 'not '}partitioned by day")
+    if partition_by_day and not path_exists(spark, table):
+        partitioned = True
     stored = read_or_empty(spark, table, SNAPSHOT_SCHEMA)
     previous_audit = spark.read.schema(AUDIT_SCHEMA).parquet(audit) if path_exists(spark, audit) else None
     plan = plan_district_load(files, stored, previous_audit, materialize=_checkpoint, arrival_order=arrival_order,
                               literal_bounds=True)
     quarantined = _checkpoint(plan.quarantine)
     rows = plan.appended.select(*SNAPSHOT_COLUMNS)
-    rows.write.mode("append").parquet(table)
+    if partitioned:
+        (rows.withColumn(DAY_PARTITION, F.to_date("observed_at"))
+         .write.mode("append").partitionBy(DAY_PARTITION).parquet(table))
+    else:
+        rows.write.mode("append").parquet(table)
     quarantined.write.mode("append").parquet(quarantine)
     plan.audit.write.mode("append").parquet(audit)
     return LoadResult(rows.count(), quarantined.count(), plan.audit.count(), rows)

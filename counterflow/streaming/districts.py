@@ -21,11 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from counterflow.functions import merge_days, within_days
+from counterflow.functions import merge_days, on_days, within_days
 from counterflow.operators import incidence as inc
 from counterflow.operators import ingest
-from counterflow.plans.loading import ensure_checkpoint_dir, load_district_archives, path_exists, read_or_empty
-from counterflow.schemas import SNAPSHOT_SCHEMA
+from counterflow.plans.loading import (
+    DAY_PARTITION,
+    ensure_checkpoint_dir,
+    load_district_archives,
+    path_exists,
+    read_or_empty,
+)
+from counterflow.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from counterflow.sources import archives as arc
 from counterflow.streaming.landing import landed_file_stream
 
@@ -55,7 +61,8 @@ def initialise_incidence(spark: SparkSession, table: str, incidence_table: str)
     """
     if path_exists(spark, incidence_table) and spark.read.schema(INCIDENCE_SCHEMA).parquet(incidence_table).inputFiles():
         return
-    write_incidence(rolling_incidence_of(read_or_empty(spark, table, SNAPSHOT_SCHEMA)), incidence_table)
+    stored = read_or_empty(spark, table, SNAPSHOT_SCHEMA).select(*SNAPSHOT_COLUMNS)
+    write_incidence(rolling_incidence_of(stored), incidence_table)
 
 
 def batch_reading_days(batch: DataFrame) -> list[date]:
@@ -80,8 +87,12 @@ def refresh_incidence(spark: SparkSession, table: str, incidence_table: str, day
     if not days:
         return 0
     affected = sorted({d + timedelta(days=k) for d in days for k in range(INCIDENCE_REACH + 1)})
-    readings = spark.read.parquet(table).where(
-        within_days("observed_at", merge_days(days, INCIDENCE_REACH, INCIDENCE_REACH)))
+    ranges = merge_days(days, INCIDENCE_REACH, INCIDENCE_REACH)
+    readings = spark.read.schema(SNAPSHOT_SCHEMA).parquet(table)
+    cut = within_days("observed_at", ranges)
+    if DAY_PARTITION in readings.columns:
+        cut = cut & on_days(DAY_PARTITION, ranges)
+    readings = readings.where(cut).select(*SNAPSHOT_COLUMNS)
     # One row per calendar day, so the list is small by construction.
     affected_days = spark.createDataFrame([(d,) for d in affected], "day date")
     refreshed = rolling_incidence_of(readings).join(F.broadcast(affected_days), "day", "left_semi")
@@ -93,7 +104,8 @@ def stream_district_archives(spark: SparkSession, landing: str, table: str, quar
                              checkpoint: str, incidence_table: str | None = None,
                              max_files_per_trigger: int = 64, available_now: bool = True,
                              processing_time: str | None = None,
-                             reader_options: dict[str, str] | None = None) -> StreamingQuery:
+                             reader_options: dict[str, str] | None = None,
+                             partition_by_day: bool | None = None) -> StreamingQuery:
     """Start the stream; each micro-batch loads its archives in arrival order.
 
     With ``incidence_table`` the seven-day incidence is kept current as well.
@@ -105,7 +117,8 @@ def stream_district_archives(spark: SparkSession, landing: str, table: str, quar
         initialise_incidence(spark, table, incidence_table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_district_archives(spark, batch, table, quarantine, audit, arrival_order=True)
+        load_district_archives(spark, batch, table, quarantine, audit, arrival_order=True,
+                               partition_by_day=partition_by_day)
         if incidence_table:
             refresh_incidence(spark, table, incidence_table, batch_reading_days(batch))
 

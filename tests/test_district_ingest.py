@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import math
+import os
 import re
 import shutil
 import zipfile
@@ -286,3 +287,26 @@ def test_split_load_equals_single_load(spark, small_dir, scratch_dir):
             load_district_archives(spark, part, str(table), f"{scratch_dir}/{name}_q", f"{scratch_dir}/{name}_a")
         tables[name] = spark.read.parquet(str(table)).toPandas()
     assert_same_rows(tables["split"], tables["once"])
+
+
+def test_day_partitioned_table(spark, small_dir, scratch_dir):
+    """A day-partitioned table stores the same rows, reruns append nothing, and layouts are not mixed."""
+    from counterflow.functions import on_days
+    from counterflow.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+
+    files = spark.read.parquet(f"{small_dir}/district_archives.parquet")
+    flat, by_day = f"{scratch_dir}/flat", f"{scratch_dir}/by_day"
+    load_district_archives(spark, files, flat, f"{scratch_dir}/q1", f"{scratch_dir}/a1")
+    first = load_district_archives(spark, files, by_day, f"{scratch_dir}/q2", f"{scratch_dir}/a2", partition_by_day=True)
+    assert first.appended > 0
+    assert any(name.startswith("day=") for name in os.listdir(by_day))
+    again = load_district_archives(spark, files, by_day, f"{scratch_dir}/q2", f"{scratch_dir}/a2")
+    assert again.appended == 0
+    read = spark.read.schema(SNAPSHOT_SCHEMA).parquet(by_day)
+    assert_same_rows(read.select(*SNAPSHOT_COLUMNS).toPandas(), spark.read.parquet(flat).toPandas())
+    with pytest.raises(ValueError, match="partitioned by day"):
+        load_district_archives(spark, files, by_day, f"{scratch_dir}/q2", f"{scratch_dir}/a2", partition_by_day=False)
+    from datetime import date
+    pruned = read.where(on_days("day", [(date(2022, 5, 1), date(2022, 5, 3))]))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan

@@ -7,6 +7,7 @@ import os
 import zipfile
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from counterflow.plans.loading import plan_district_load
@@ -56,18 +57,20 @@ def _expected(spark, landing):
     return plan_district_load(files, empty, arrival_order=True).appended.select(*SNAPSHOT_COLUMNS)
 
 
-def test_stream_equals_batch_and_survives_a_restart(spark, scratch_dir):
+@pytest.mark.parametrize("by_day", [None, True], ids=["flat", "day-partitioned"])
+def test_stream_equals_batch_and_survives_a_restart(spark, scratch_dir, by_day):
     landing = os.path.join(scratch_dir, "landing")
     args = (landing, f"{scratch_dir}/table", f"{scratch_dir}/q", f"{scratch_dir}/a", f"{scratch_dir}/ckpt")
     for name, rows, landed in FEED[:3]:
         _land(landing, name, _archive(rows), landed)
     stream_district_archives(spark, *args, incidence_table=f"{scratch_dir}/incidence", max_files_per_trigger=2,
-                             reader_options=LOCAL_FILES).awaitTermination()
+                             reader_options=LOCAL_FILES, partition_by_day=by_day).awaitTermination()
     for name, rows, landed in FEED[3:]:
         _land(landing, name, _archive(rows), landed)
     stream_district_archives(spark, *args, incidence_table=f"{scratch_dir}/incidence", max_files_per_trigger=2,
-                             reader_options=LOCAL_FILES).awaitTermination()
-    stored = spark.read.parquet(f"{scratch_dir}/table")
+                             reader_options=LOCAL_FILES, partition_by_day=by_day).awaitTermination()
+    assert os.path.exists(f"{scratch_dir}/table/day=2021-03-04") == bool(by_day)
+    stored = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{scratch_dir}/table").select(*SNAPSHOT_COLUMNS)
     assert_same_rows(stored.toPandas(), _expected(spark, landing).toPandas())
     # The late copy filled 03-04 for district 1 and did not revise 03-03.
     nord = {r.observed_at.day: r.total for r in stored.where(F.col("area_id") == 1).collect()}
