@@ -180,13 +180,24 @@ def _unpack_rows(path: str, bid: str, content: bytes | None, member: str) -> lis
     return rows
 
 
+# Rows gathered from several small archives before one output batch is built;
+# a large archive still goes out as soon as it is read.
+OUTPUT_ROWS = 50_000
+
+
 def _unpack_batches(member: str):
     columns = ["path", "batch_id", "record_no", "status", *TEXT_FIELDS, "extra_columns"]
 
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending: list[tuple] = []
         for batch in batches:
             for path, bid, content in zip(batch["path"], batch["batch_id"], batch["content"]):
-                yield pd.DataFrame(_unpack_rows(path, bid, content, member), columns=columns)
+                pending.extend(_unpack_rows(path, bid, content, member))
+                if len(pending) >= OUTPUT_ROWS:
+                    yield pd.DataFrame(pending, columns=columns)
+                    pending = []
+        if pending:
+            yield pd.DataFrame(pending, columns=columns)
 
     return unpack
 

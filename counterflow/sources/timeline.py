@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterflow.schemas import PROGRESS_COLUMNS
-from counterflow.sources.archives import csv_records
+from counterflow.sources.archives import OUTPUT_ROWS, csv_records
 from counterflow.sources.tables import spread_files
 
 # Fixed header names of the feed (lower case) and the stored columns they load into.
@@ -104,9 +104,15 @@ def _parse_rows(path: str, content: bytes | None) -> list[tuple]:
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["path", "record_no", "header_repaired", *RAW_FIELDS]
+    pending: list[tuple] = []
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            yield pd.DataFrame(_parse_rows(path, content), columns=columns)
+            pending.extend(_parse_rows(path, content))
+            if len(pending) >= OUTPUT_ROWS:
+                yield pd.DataFrame(pending, columns=columns)
+                pending = []
+    if pending:
+        yield pd.DataFrame(pending, columns=columns)
 
 
 def tokenize_deliveries(files: DataFrame, spread: bool = True) -> DataFrame:
