@@ -60,3 +60,31 @@ def test_without_gaps_deltas_sum_to_last_minus_first(spark, totals):
     history = [(i, t, 12) for i, t in enumerate(totals)]
     daily = inc.daily_peak(inc.implied_population(_frame(spark, history)))
     assert sum(r.total_diff for r in inc.daily_delta(daily).collect()) == totals[-1] - totals[0]
+
+
+readings = st.lists(
+    st.tuples(st.integers(1, 3), st.integers(0, 72 * 60), st.integers(0, 50)),  # key, minute offset, value
+    min_size=1, max_size=40,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=readings, segment=st.sampled_from(["minute", "hour", "day"]))
+def test_segmented_forms_equal_plain_windows(spark, rows, segment):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from counterflow.operators.quality import segmented_previous
+    from counterflow.operators.sequences import running_total
+
+    start = datetime(2022, 1, 1)
+    data = spark.createDataFrame(
+        [(k, start + timedelta(minutes=m), v) for k, m, v in rows], "k long, t timestamp_ntz, v long"
+    ).dropDuplicates(["k", "t"])
+    w = Window.partitionBy("k").orderBy("t")
+    plain = data.select("k", "t", "v", F.lag("t").over(w).alias("previous_t"), F.lag("v").over(w).alias("previous_v"))
+    segmented = segmented_previous(data, "k", "t", ["v"], segment).select("k", "t", "v", "previous_t", "previous_v")
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, segmented.collect()))
+    totals = data.select("k", "t", F.sum("v").over(w.rangeBetween(Window.unboundedPreceding, 0)).alias("running"))
+    got = running_total(data, "k", "t", "v", segment=segment).select("k", "t", "running")
+    assert sorted(map(tuple, totals.collect())) == sorted(map(tuple, got.collect()))
