@@ -28,13 +28,13 @@ ESTIMATE_DAYS = [f"{m}_est_days" for m in fc.ESTIMATE_MEASURES]
 ESTIMATE_DATES = [f"{m}_est_date" for m in fc.ESTIMATE_MEASURES]
 
 
-def progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PROGRESS_ROWS)
 
 
 def progress_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of yesterday, 8 and 29 days ago in long form: the comparison inputs."""
-    rows = progress(spark, tables_dir)
+    rows = _progress(spark, tables_dir)
     parts = []
     for days_back in (0, 7, 28):
         cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
@@ -49,7 +49,7 @@ def progress_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _period_diff_long(spark: SparkSession, tables_dir: str, days: int) -> DataFrame:
-    return fc.period_diff_long(fc.period_diff(progress(spark, tables_dir), days, AS_OF, TZ))
+    return fc.period_diff_long(fc.period_diff(_progress(spark, tables_dir), days, AS_OF, TZ))
 
 
 def period_diff_7(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def period_diff_28(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _estimates(spark: SparkSession, tables_dir: str, days: int) -> DataFrame:
-    return fc.estimates(progress(spark, tables_dir), days, AS_OF, TZ)
+    return fc.estimates(_progress(spark, tables_dir), days, AS_OF, TZ)
 
 
 def days_to_target_7(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,17 +97,17 @@ def select_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def progress_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reached, remaining, gain per day, days left and completion date per region and measure."""
-    return fc.progress_summary(progress(spark, tables_dir), 28, AS_OF, TZ)
+    return fc.progress_summary(_progress(spark, tables_dir), 28, AS_OF, TZ)
 
 
 def freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each region's 7- and 28-day forecasts can be published today."""
-    return fc.freshness(progress(spark, tables_dir), AS_OF, TZ)
+    return fc.freshness(_progress(spark, tables_dir), AS_OF, TZ)
 
 
 def publish_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 28-day first-dose completion forecast of every region for the report day."""
-    return fc.forecast_report(progress(spark, tables_dir), AS_OF, TZ, 28, "started")
+    return fc.forecast_report(_progress(spark, tables_dir), AS_OF, TZ, 28, "started")
 
 
 def report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,34 +117,34 @@ def report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_progress_increments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily doses, first and second doses per region from the cumulative counters."""
-    return pg.daily_increments(progress(spark, tables_dir), tz=TZ)
+    return pg.daily_increments(_progress(spark, tables_dir), tz=TZ)
 
 
 def product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each region's current split of doses by product and dose number."""
-    return pg.product_mix(progress(spark, tables_dir))
+    return pg.product_mix(_progress(spark, tables_dir))
 
 
 def cohort_totals_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each region's current people per age group and dose."""
-    return pg.cohort_totals_by_age(progress(spark, tables_dir))
+    return pg.cohort_totals_by_age(_progress(spark, tables_dir))
 
 
 def cohort_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals minus their cohort and product breakdowns, per stored row."""
-    return pg.cohort_gaps(progress(spark, tables_dir))
+    return pg.cohort_gaps(_progress(spark, tables_dir))
 
 
 def national_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The national region's first doses against the sum of all other regions, per day."""
-    return pg.national_total_check(progress(spark, tables_dir), tz=TZ)
+    return pg.national_total_check(_progress(spark, tables_dir), tz=TZ)
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-week-ahead predictions of the 28-day extrapolation against what happened."""
-    return pg.forecast_backtest(progress(spark, tables_dir), BACKTEST_FIRST_DAY, BACKTEST_LAST_DAY, tz=TZ)
+    return pg.forecast_backtest(_progress(spark, tables_dir), BACKTEST_FIRST_DAY, BACKTEST_LAST_DAY, tz=TZ)
 
 
 def trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completion forecast from a least-squares line over the last 28 days."""
-    return pg.trend_forecast(progress(spark, tables_dir), TREND_FIRST_DAY, TREND_LAST_DAY, AS_OF, tz=TZ)
+    return pg.trend_forecast(_progress(spark, tables_dir), TREND_FIRST_DAY, TREND_LAST_DAY, AS_OF, tz=TZ)

@@ -24,12 +24,12 @@ TOP_K = 20
 UNUSUAL_THRESHOLD = 5.0
 
 
-def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, DISTRICT_COUNTS)
 
 
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inc.daily_peak(inc.implied_population(readings(spark, tables_dir)))
+    return inc.daily_peak(inc.implied_population(_readings(spark, tables_dir)))
 
 
 def _deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def _incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def implied_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings with a positive rate, with their implied population and day."""
-    return inc.implied_population(readings(spark, tables_dir))
+    return inc.implied_population(_readings(spark, tables_dir))
 
 
 def daily_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def trailing_totals_14(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _daily_code(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inc.daily_by_code(inc.implied_population(readings(spark, tables_dir)))
+    return inc.daily_by_code(inc.implied_population(_readings(spark, tables_dir)))
 
 
 def daily_delta_window(spark: SparkSession, tables_dir: str) -> DataFrame:
