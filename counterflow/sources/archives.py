@@ -95,7 +95,8 @@ def select_archives(listing: DataFrame, selector: str = "*") -> DataFrame:
     return listing.where(F.col("file_name").endswith(f".{selector}.zip"))
 
 
-def scan_archives(spark: SparkSession, folder: str, selector: str = "*", reader_options: dict[str, str] | None = None) -> DataFrame:
+def scan_archives(spark: SparkSession, folder: str, selector: str = "*",
+                  reader_options: dict[str, str] | None = None) -> DataFrame:
     """Landed archives of ``folder`` picked by ``selector``, with content and batch id.
 
     ``old`` picks numbered copies ``*(*).zip``, ``all`` every ``*.zip``, any

@@ -59,7 +59,8 @@ def initialise_incidence(spark: SparkSession, table: str, incidence_table: str)
     file list tells a finished initialisation from an interrupted one without
     running a job.
     """
-    if path_exists(spark, incidence_table) and spark.read.schema(INCIDENCE_SCHEMA).parquet(incidence_table).inputFiles():
+    if path_exists(spark, incidence_table) and \
+            spark.read.schema(INCIDENCE_SCHEMA).parquet(incidence_table).inputFiles():
         return
     stored = read_or_empty(spark, table, SNAPSHOT_SCHEMA).select(*SNAPSHOT_COLUMNS)
     write_incidence(rolling_incidence_of(stored), incidence_table)
