@@ -116,14 +116,13 @@ def district_audit(listing: DataFrame, first_paths: DataFrame, loaded: DataFrame
     ``status`` is ``ignored`` (not a ``*.zip`` or no batch id), ``skipped``
     (batch already stored, or not the first path of its batch), ``unreadable``,
     ``missing_member`` or ``read``. Read archives count their records,
-    appended (``inserted``), rejected and duplicate records. The read status
-    and the record counts come from one aggregation over the unpacked rows.
+    appended (``inserted``), rejected and duplicate records: the read status
+    comes from each archive's status row, the counts from one aggregation over
+    its conformed records.
     """
-    checked = conform_district_records(unpacked.where(F.col("record_no") > 0).select(
-        "path", "batch_id", "record_no", *[c for c in unpacked.columns if c.endswith("_text")], "extra_columns"))
     per_path = (
         unpacked.where(F.col("record_no") == 0).select("path", F.col("status").alias("_read_status"))
-        .join(checked.groupBy("path").agg(
+        .join(conformed.groupBy("path").agg(
             F.count(F.lit(1)).alias("_records"),
             F.count_if(F.col("reason").isNotNull()).alias("_rejected")), "path", "left")
     )
