@@ -187,8 +187,11 @@ def latest_pair(diff: DataFrame) -> DataFrame:
     return diff.groupBy("region_id").agg(picked.alias("_p")).select("region_id", "_p.*")
 
 
-def summary_figures(pair: DataFrame, measure: str, days: int, as_of: datetime, tz: str = "UTC") -> list[Column]:
-    """Reached, remaining, start value, gain, gain per day, days left and done date."""
+def summary_figures(measure: str, days: int, as_of: datetime) -> list[Column]:
+    """Reached, remaining, start value, gain, gain per day, days left and done date.
+
+    The done date is the UTC date of ``as_of`` plus the whole days left.
+    """
     reached = F.col(measure)
     remaining = F.col("population") - reached
     start_value = F.col(f"past_{measure}")
@@ -212,7 +215,7 @@ def progress_summary(progress: DataFrame, days: int, as_of: datetime, tz: str =
     measures = list(measures or TOTAL_MEASURES)
     pair = latest_pair(period_diff(progress, days, as_of, tz, ["population", *measures]))
     parts = [
-        pair.select("region_id", F.lit(m).alias("measure"), *summary_figures(pair, m, days, as_of, tz))
+        pair.select("region_id", F.lit(m).alias("measure"), *summary_figures(m, days, as_of))
         for m in measures
     ]
     result = parts[0]
@@ -225,7 +228,7 @@ def forecast_report(progress: DataFrame, as_of: datetime, tz: str = "UTC", days:
                     measure: str = "started") -> DataFrame:
     """The published completion forecast: one row per region for the report day."""
     pair = latest_pair(period_diff(progress, days, as_of, tz, ["population", measure]))
-    figures = summary_figures(pair, measure, days, as_of, tz)
+    figures = summary_figures(measure, days, as_of)
     return pair.select(
         F.lit(report_day(as_of, tz)).alias("report_day"), "region_id", "region_name", *figures,
     ).withColumn("done_text", format_day("done_date"))

@@ -49,9 +49,9 @@ def derived_relations(readings: DataFrame, progress: DataFrame, as_of: datetime,
     return relations
 
 
-def register_derived_views(spark: SparkSession, readings: DataFrame, progress: DataFrame, as_of: datetime,
+def register_derived_views(readings: DataFrame, progress: DataFrame, as_of: datetime,
                            tz: str = "UTC", report_day: date | None = None) -> list[str]:
-    """Register every derived relation as a temp view; returns the view names."""
+    """Register every derived relation as a temp view of the inputs' session; returns the view names."""
     relations = derived_relations(readings, progress, as_of, tz, report_day)
     for name, relation in relations.items():
         relation.createOrReplaceTempView(name)
@@ -61,7 +61,7 @@ def register_derived_views(spark: SparkSession, readings: DataFrame, progress: D
 def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the views for the daily run and report each one's row count."""
     names = register_derived_views(
-        spark, read_table(spark, tables_dir, DISTRICT_COUNTS), read_table(spark, tables_dir, PROGRESS_ROWS),
+        read_table(spark, tables_dir, DISTRICT_COUNTS), read_table(spark, tables_dir, PROGRESS_ROWS),
         forecast_jobs.AS_OF, forecast_jobs.TZ, incidence_jobs.REPORT_DAY)
     counts = [spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view"), "rows")
               for name in names]
