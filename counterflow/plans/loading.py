@@ -127,6 +127,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 DAY_PARTITION = "day"
 
 
+def append_rows(rows: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
+    """Insert-only sink: append ``rows`` to the Parquet table at ``table``; nothing is replaced."""
+    writer = rows.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(table)
+
+
 def is_day_partitioned(spark: SparkSession, table: str) -> bool:
     """Whether the table at ``table`` keeps its rows in ``day=...`` folders."""
     if not path_exists(spark, table):
@@ -180,12 +188,11 @@ def load_district_archives(spark: SparkSession, files: DataFrame, table: str, qu
     quarantined = _checkpoint(plan.quarantine)
     rows = plan.appended.select(*SNAPSHOT_COLUMNS)
     if partitioned:
-        (rows.withColumn(DAY_PARTITION, F.to_date("observed_at"))
-         .write.mode("append").partitionBy(DAY_PARTITION).parquet(table))
+        append_rows(rows.withColumn(DAY_PARTITION, F.to_date("observed_at")), table, [DAY_PARTITION])
     else:
-        rows.write.mode("append").parquet(table)
-    quarantined.write.mode("append").parquet(quarantine)
-    plan.audit.write.mode("append").parquet(audit)
+        append_rows(rows, table)
+    append_rows(quarantined, quarantine)
+    append_rows(plan.audit, audit)
     return LoadResult(rows.count(), quarantined.count(), plan.audit.count(), rows)
 
 
@@ -238,6 +245,6 @@ def load_progress_timeline(spark: SparkSession, files: DataFrame, table: str, au
         listed = ", ".join(f"{r.path} record {r.record_no}" for r in failures)
         raise UnparsableDeliveryError(f"unparsable records under new keys: {listed}")
     new = plan.new_rows.select(*PROGRESS_COLUMNS)
-    new.write.mode("append").parquet(table)
-    plan.audit.write.mode("append").parquet(audit)
+    append_rows(new, table)
+    append_rows(plan.audit, audit)
     return LoadResult(stats.new, 0, None, new)

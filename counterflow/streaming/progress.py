@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from counterflow.operators.forecast import forecast_report, instant
-from counterflow.plans.loading import ensure_checkpoint_dir, load_progress_timeline, path_exists, read_or_empty
+from counterflow.plans.loading import (
+    append_rows,
+    ensure_checkpoint_dir,
+    load_progress_timeline,
+    path_exists,
+    read_or_empty,
+)
 from counterflow.schemas import PROGRESS_SCHEMA
 from counterflow.streaming.landing import landed_file_stream, latest_landing
 
@@ -44,7 +50,7 @@ def publish_fresh(spark: SparkSession, table: str, reports: str, as_of: datetime
     if path_exists(spark, reports):
         published = spark.read.parquet(reports).select("region_id", "report_day")
         fresh = report.join(published, ["region_id", "report_day"], "left_anti")
-    fresh.select(*REPORT_COLUMNS, "published_at").write.mode("append").partitionBy("report_day").parquet(reports)
+    append_rows(fresh.select(*REPORT_COLUMNS, "published_at"), reports, ["report_day"])
 
 
 def stream_progress_timeline(spark: SparkSession, landing: str, table: str, audit: str, checkpoint: str,
