@@ -20,14 +20,20 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 def landed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
-                       glob: str | None = None, reader_options: dict[str, str] | None = None) -> DataFrame:
+                       glob: str | None = None, reader_options: dict[str, str] | None = None,
+                       max_file_age: str = "3650d") -> DataFrame:
     """A stream of ``(path, modified_at, size_bytes, content)`` for files landing in ``folder``.
 
     ``reader_options`` are passed to the source (and through it to the file
-    system client), e.g. credentials or a file system implementation.
+    system client), e.g. credentials or a file system implementation. The file
+    source skips files whose modification time lies more than ``max_file_age``
+    before the newest file it has seen (seven days by default in Spark); a
+    historical copy landing with its old time kept must still be loaded, so the
+    limit is set far out.
     """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true")
+              .option("maxFileAge", max_file_age)
               .option("maxFilesPerTrigger", str(max_files_per_trigger)))
     if glob:
         reader = reader.option("pathGlobFilter", glob)

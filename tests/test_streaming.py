@@ -112,3 +112,16 @@ def test_delivery_stream_publishes_each_report_day_once(spark, scratch_dir):
     audit = {r.path.rsplit("/", 1)[1]: r for r in spark.read.parquet(f"{scratch_dir}/audit").collect()}
     assert audit["timeline_0402_empty.csv"].header_only
     assert (audit["timeline_0401b.csv"].known, audit["timeline_0401b.csv"].new_rows) == (1, 0)
+
+
+def test_old_copy_landing_after_a_restart_is_loaded(spark, scratch_dir):
+    """A file whose time lies months before the newest one is still picked up on a later run."""
+    landing = os.path.join(scratch_dir, "landing")
+    args = (landing, f"{scratch_dir}/table", f"{scratch_dir}/q", f"{scratch_dir}/a", f"{scratch_dir}/ckpt")
+    # Made-up archives: a recent one, then a historical copy that keeps its old modification time.
+    _land(landing, "data_2021-06-01T09:00:00.new.zip", _archive([_day(1, "Nord", 1, 10)]), datetime(2021, 6, 1, 9))
+    stream_district_archives(spark, *args, reader_options=LOCAL_FILES).awaitTermination()
+    _land(landing, "data (9).zip", _archive([_day(2, "Süd", 2, 20)]), datetime(2021, 3, 2, 9))
+    stream_district_archives(spark, *args, reader_options=LOCAL_FILES).awaitTermination()
+    stored = spark.read.parquet(f"{scratch_dir}/table")
+    assert sorted(r.area_id for r in stored.collect()) == [1, 2]
