@@ -117,6 +117,34 @@ def _no_gain_check(estimate: Column, gain: Column, measure: str, strict: bool) -
     return F.when(gain == 0, F.raise_error(message)).otherwise(estimate)
 
 
+def _slice_long(progress: DataFrame, days_back: int, as_of: datetime, tz: str, measures: list[str]) -> DataFrame:
+    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                      for m in measures])
+    rows = snapshot_at(progress, days_back, as_of, tz)
+    return (rows.select("region_id", "region_name", "reported_at", F.explode(cells).alias("_c"))
+            .select("region_id", "region_name", "reported_at", "_c.measure", "_c.value"))
+
+
+def period_diff_measures(progress: DataFrame, days: int, as_of: datetime, tz: str = "UTC",
+                         measures: list[str] | None = None) -> DataFrame:
+    """The long form of ``period_diff`` built narrow: each slice is unpivoted first.
+
+    Joining the two unpivoted slices on ``(region_id, measure)`` keeps every row
+    a handful of columns wide, where the wide pairing carries three columns per
+    measure (beyond what whole-stage code generation handles). Values and
+    differences are doubles; pairs multiply exactly as in ``period_diff``.
+    """
+    measures = list(measures or PROGRESS_MEASURES)
+    now = _slice_long(progress, 0, as_of, tz, measures)
+    past = _slice_long(progress, days, as_of, tz, measures).select(
+        "region_id", "measure", F.col("reported_at").alias("_past_at"), F.col("value").alias("_past_value"))
+    return now.join(past, ["region_id", "measure"]).select(
+        "region_id", "region_name", "reported_at",
+        (F.col("reported_at") - F.col("_past_at")).alias("reported_at_diff"),
+        "measure", "value", (F.col("value") - F.col("_past_value")).alias("value_diff"),
+    )
+
+
 def days_to_target(diff: DataFrame, days: int, measures: list[str] | None = None,
                    target: str = "population", strict: bool = False) -> DataFrame:
     """Add ``m_est_days = (target - m) * days / m_diff`` in integer arithmetic.

@@ -49,7 +49,7 @@ def progress_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _period_diff_long(spark: SparkSession, tables_dir: str, days: int) -> DataFrame:
-    return fc.period_diff_long(fc.period_diff(_progress(spark, tables_dir), days, AS_OF, TZ))
+    return fc.period_diff_measures(_progress(spark, tables_dir), days, AS_OF, TZ)
 
 
 def period_diff_7(spark: SparkSession, tables_dir: str) -> DataFrame:
