@@ -117,7 +117,10 @@ def _no_gain_check(estimate: Column, gain: Column, measure: str, strict: bool) -
     return F.when(gain == 0, F.raise_error(message)).otherwise(estimate)
 
 
-def _slice_long(progress: DataFrame, days_back: int, as_of: datetime, tz: str, measures: list[str]) -> DataFrame:
+def snapshot_long(progress: DataFrame, days_back: int, as_of: datetime, tz: str = "UTC",
+                  measures: list[str] | None = None) -> DataFrame:
+    """``snapshot_at`` in long form: one row per selected row and measure, values as doubles."""
+    measures = list(measures or PROGRESS_MEASURES)
     cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
                       for m in measures])
     rows = snapshot_at(progress, days_back, as_of, tz)
@@ -135,8 +138,8 @@ def period_diff_measures(progress: DataFrame, days: int, as_of: datetime, tz: st
     differences are doubles; pairs multiply exactly as in ``period_diff``.
     """
     measures = list(measures or PROGRESS_MEASURES)
-    now = _slice_long(progress, 0, as_of, tz, measures)
-    past = _slice_long(progress, days, as_of, tz, measures).select(
+    now = snapshot_long(progress, 0, as_of, tz, measures)
+    past = snapshot_long(progress, days, as_of, tz, measures).select(
         "region_id", "measure", F.col("reported_at").alias("_past_at"), F.col("value").alias("_past_value"))
     return now.join(past, ["region_id", "measure"]).select(
         "region_id", "region_name", "reported_at",

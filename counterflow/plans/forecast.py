@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from counterflow.operators import forecast as fc
 from counterflow.operators import progress as pg
-from counterflow.schemas import NATIONAL_REGION_ID, PROGRESS_MEASURES
+from counterflow.schemas import NATIONAL_REGION_ID
 from counterflow.sources.tables import PROGRESS_ROWS, read_table
 
 AS_OF = datetime(2022, 6, 1, 12, 0, 0, tzinfo=timezone.utc)
@@ -35,16 +35,9 @@ def _progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 def progress_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of yesterday, 8 and 29 days ago in long form: the comparison inputs."""
     rows = _progress(spark, tables_dir)
-    parts = []
-    for days_back in (0, 7, 28):
-        cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
-                          for m in PROGRESS_MEASURES])
-        parts.append(
-            fc.snapshot_at(rows, days_back, AS_OF, TZ)
-            .select(F.lit(days_back).alias("days_back"), "reported_at", "region_id", "region_name",
-                    F.explode(cells).alias("_c"))
-            .select("days_back", "reported_at", "region_id", "region_name", "_c.measure", "_c.value")
-        )
+    parts = [fc.snapshot_long(rows, days_back, AS_OF, TZ).select(
+        F.lit(days_back).alias("days_back"), "reported_at", "region_id", "region_name", "measure", "value")
+        for days_back in (0, 7, 28)]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
