@@ -263,3 +263,12 @@ def test_population_break_detection(spark):
             rows.append((205, "Made-up", f"2021-03-0{day}T{hour:02d}:00:00", total, round(total * 100000 / population, 1)))
     breaks = implied_population_breaks(_readings(spark, rows)).collect()
     assert [(r.area_id, r.day, r.previous_day) for r in breaks] == [(205, date(2021, 3, 3), date(2021, 3, 2))]
+
+
+def test_long_forms_of_the_period_comparison_agree(spark, medium_dir):
+    progress = spark.read.parquet(f"{medium_dir}/progress_rows.parquet")
+    as_of = datetime(2022, 6, 1, 12, tzinfo=timezone.utc)
+    for days in (7, 28):
+        wide = fc.period_diff_long(fc.period_diff(progress, days, as_of))
+        narrow = fc.period_diff_measures(progress, days, as_of)
+        assert sorted(map(tuple, wide.collect())) == sorted(map(tuple, narrow.collect()))
