@@ -6,8 +6,8 @@ move each byte of the corpus a hundred times, so the work is narrowed first, wit
 1. Every string of that length has an anchor (see ``anchors``). Anchors meet by hash; those whose surroundings were
    seen before are settled at once, and only those with partly equal surroundings stay open.
 2. The strings around open anchors are ranged by the leading bytes of the suffix at the anchor, with sampled splitters.
-   Each bucket sorts its strings by multikey quicksort and compares neighbours. Suffixes that a border could have
-   parted are compared once more across buckets.
+   Each bucket sorts its strings by multikey quicksort and compares neighbours. Suffixes that too many others begin
+   like are parted over several buckets, and their strings compared once more across the borders.
 3. Each text is cut once, with all that was found in it.
 """
 
@@ -73,53 +73,63 @@ def _list_anchors(length: int):
     return each
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meet(part_rows: int):
     """Settle anchors, sorted by gram, surroundings and place, against the first with the same surroundings.
 
-    The first of several surroundings of one gram stay open. The last such row of a batch waits for the next one.
+    The first of several surroundings of one gram stay open, numbered in parts of ``part_rows``. The last such row
+    of a batch waits for the next one.
     """
     names = ["route", "context", "id", "at", "low", "high", "settled"]
-    waiting, known = None, False
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        if waiting is not None:
-            table = pa.concat_tables([waiting, table])
-        route, context, ids, at, low, high, settled = (table.column(n).combine_chunks().to_numpy(zero_copy_only=False) for n in names)
-        first = _changes(route, context, settled) | settled
-        leader = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
-        gone = settled | (ids != ids[leader]) | (low != low[leader])
-        heads = np.flatnonzero(first & ~settled)
-        same = np.zeros(len(heads) + 1, bool)  # whether a head's gram is that of the head before
-        same[0] = known
-        same[1:-1] = route[heads[1:]] == route[heads[:-1]]
-        is_open = np.zeros(len(first), bool)
-        is_open[heads] = same[:-1] | same[1:]
-        keep = gone | is_open
-        waiting = None
-        if len(heads):
-            waiting, known = table.slice(heads[-1], 1), bool(same[len(heads) - 1])
-            keep[heads[-1]] = False
-        out = table.select(["id", "at", "low", "high"]).append_column("open", pa.array(is_open)).filter(pa.array(keep))
-        yield from out.combine_chunks().to_batches()
-    if waiting is not None and known:
-        yield from waiting.select(["id", "at", "low", "high"]).append_column("open", pa.array([True])).to_batches()
+
+    def result(rows: pa.Table, is_open: np.ndarray, part: np.ndarray) -> pa.Table:
+        return rows.select(names[2:6]).append_column("open", pa.array(is_open)).append_column("part", pa.array(part, pa.int32()))
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, known, count = None, False, 0  # known: the waiting row's gram came before, ``count`` times
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if waiting is not None:
+                table = pa.concat_tables([waiting, table])
+            route, context, ids, _, low, _, settled = (_ids(table.column(n).combine_chunks()) for n in names)
+            first = _changes(route, context, settled) | settled
+            leader = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+            keep = settled | (ids != ids[leader]) | (low != low[leader])
+            is_open, part = np.zeros(len(first), bool), np.zeros(len(first), np.int64)
+            heads = np.flatnonzero(first & ~settled)
+            waiting = None
+            if len(heads):
+                same = route[heads[1:]] == route[heads[:-1]]  # whether a head's gram is that of the head before
+                before, after = np.append(known, same), np.append(same, False)
+                turn = np.arange(len(heads))
+                begun = np.maximum.accumulate(np.where(before, 0, turn))
+                nth = turn - begun + np.where(begun == 0, count, 0)
+                is_open[heads], part[heads] = before | after, nth // part_rows
+                keep[heads] = is_open[heads]
+                keep[heads[-1]] = False
+                waiting, known, count = table.slice(heads[-1], 1), bool(before[-1]), int(nth[-1])
+            yield from result(table, is_open, part).filter(pa.array(keep)).combine_chunks().to_batches()
+        if waiting is not None and known:
+            yield from result(waiting, np.array([True]), np.array([count // part_rows])).to_batches()
+
+    return each
 
 
 def _surroundings(length: int):
     """The bytes that the strings around each open anchor cover, with the suffix's leading bytes."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lead, body, low, doc = [], [], [], []
+            lead, part, body, low, doc = [], [], [], [], []
             for i, (text, places) in enumerate(zip(batch.column(1), batch.column(2))):
                 data = text.as_buffer().to_pybytes()
                 for place in places.as_py():
                     lead.append(data[place["at"]:place["at"] + GRAM])
+                    part.append(place["part"])
                     body.append(data[place["low"]:place["high"] + length])
                     low.append(place["low"])
                     doc.append(i)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(lead, pa.binary()), batch.column(0).take(pa.array(doc, pa.int64())), pa.array(low, pa.int32()),
-                 pa.array(body, pa.binary())], names=["lead", "id", "low", "body"])
+                [pa.array(lead, pa.binary()), pa.array(part, pa.int32()), batch.column(0).take(pa.array(doc, pa.int64())), pa.array(low, pa.int32()),
+                 pa.array(body, pa.binary())], names=["lead", "part", "id", "low", "body"])
     return each
 
 
@@ -191,25 +201,33 @@ def _compare_bucket(bucket: pa.Table, length: int, parted: np.ndarray) -> Iterat
         names=["id", "low", "high", "done", "first", "second"])
 
 
-def _compare_buckets(length: int):
-    """Sort and compare the surroundings of open anchors, which come ordered by their leading bytes."""
+def _compare_buckets(length: int, part_rows: int):
+    """Sort and compare the surroundings of open anchors, which come ordered by leading bytes and part.
+
+    A bucket ends where a part does, so only full parts can have a sequel elsewhere.
+    """
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, strings, border = [], 0, True
+        held, strings = [], 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                part = pa.Table.from_batches([batch.slice(start, 2000)])
-                held.append(part)
-                strings += part.column("body").nbytes - (length - 1) * part.num_rows
-                if strings >= BUCKET_STRINGS:
-                    yield from close(pa.concat_tables(held))
-                    held, strings = [], 0
+            held.append(pa.Table.from_batches([batch]))
+            strings += sum(len(body) for body in batch.column(4).to_pylist()) - (length - 1) * batch.num_rows
+            if strings >= BUCKET_STRINGS:
+                bucket = pa.concat_tables(held)
+                last = int(starts(bucket)[-1])
+                if last:
+                    yield from close(bucket.slice(0, last))
+                held = [bucket.slice(last)]
+                strings = sum(len(body) - length + 1 for body in held[0].column("body").to_pylist())
         if held:
             yield from close(pa.concat_tables(held))
 
+    def starts(bucket: pa.Table) -> np.ndarray:
+        return np.flatnonzero(_changes(_ids(bucket.column("lead").combine_chunks()), _ids(bucket.column("part").combine_chunks())))
+
     def close(bucket: pa.Table) -> Iterator[pa.RecordBatch]:
-        # The first and the last suffix of a bucket may go on in the next one.
-        lead = _ids(bucket.column("lead").combine_chunks())
-        return _compare_bucket(bucket, length, (lead == lead[0]) | (lead == lead[-1]))
+        sizes = np.diff(starts(bucket), append=bucket.num_rows)
+        parted = (np.repeat(sizes, sizes) >= part_rows) | (_ids(bucket.column("part").combine_chunks()) > 0)
+        return _compare_bucket(bucket, length, parted)
 
     return each
 
@@ -237,7 +255,7 @@ def _cut(length: int):
     return each
 
 
-def remove_repeats(documents: DataFrame, length: int = 100, id_column: str = "doc_id",
+def remove_repeats(documents: DataFrame, length: int = 100, part_rows: int = 50_000, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """``(id, kept binary, n_removed, n_spans)`` for every row of ``documents``.
 
@@ -245,7 +263,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, id_column: str = "do
     with a smaller id, or further ahead in the same one. Strings are judged on the whole input and never cross
     documents. ``kept`` holds the remaining bytes joined, which can part a character at a cut. ``n_spans`` counts the
     runs removed. A null text is empty. A row without an id is kept whole and compared with nothing; rows that
-    repeat an id are taken for copies of one document. Other columns are ignored.
+    repeat an id are taken for copies of one document. Other columns are ignored. ``part_rows`` bounds how many
+    suffixes with the same beginning are sorted together; it doesn't change the result.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
@@ -254,12 +273,12 @@ def remove_repeats(documents: DataFrame, length: int = 100, id_column: str = "do
     texts = rows.where(F.col("id").isNotNull())
     anchors = texts.mapInArrow(_list_anchors(length), f"route long, context long, id {kind}, at int, low int, high int, settled boolean")
     met = stored(anchors.repartition("route").sortWithinPartitions("settled", "route", "context", "id", "low")
-                 .mapInArrow(_meet, f"id {kind}, at int, low int, high int, open boolean"))
-    places = met.where("open").groupBy("id").agg(F.collect_list(F.struct("at", "low", "high")).alias("places"))
+                 .mapInArrow(_meet(part_rows), f"id {kind}, at int, low int, high int, open boolean, part int"))
+    places = met.where("open").groupBy("id").agg(F.collect_list(F.struct("at", "low", "high", "part")).alias("places"))
     around = texts.join(places, "id").select("id", "text", "places").mapInArrow(
-        _surroundings(length), f"lead binary, id {kind}, low int, body binary")
-    compared = (around.repartitionByRange("lead", "id", "low").sortWithinPartitions("lead", "id", "low")
-                .mapInArrow(_compare_buckets(length), f"id {kind}, low int, high int, done boolean, first long, second long"))
+        _surroundings(length), f"lead binary, part int, id {kind}, low int, body binary")
+    compared = (around.repartitionByRange("lead", "part").sortWithinPartitions("lead", "part")
+                .mapInArrow(_compare_buckets(length, part_rows), f"id {kind}, low int, high int, done boolean, first long, second long"))
     # Strings that several buckets list are copies, and all but the first of them go.
     earliest = F.min(F.struct("id", "low")).over(Window.partitionBy("done", "first", "second"))
     across = compared.withColumn("earliest", earliest).where(
