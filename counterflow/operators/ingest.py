@@ -227,16 +227,16 @@ def classify_progress_records(conformed: DataFrame, stored: DataFrame) -> DataFr
 def guarded_new_rows(classified: DataFrame) -> DataFrame:
     """The new rows in stored layout; evaluating it fails if any unknown record is unparsable.
 
-    The check is part of the plan: a rejected record under a new key makes the
-    key column raise an error, so no consumer can see a partial result.
+    The check is a filter of the plan: a rejected record under a new key makes
+    it raise an error, whichever columns are read, so no consumer can see a
+    partial result.
     """
     pending = classified.where(F.col("outcome") != "known")
     message = F.concat(F.lit("unparsable progress record under a new key: "), F.col("path"),
                        F.lit(" record "), F.col("record_no").cast("string"))
-    guarded_id = F.when(F.col("outcome") == "new", F.col("region_id")).otherwise(
-        F.raise_error(message).cast("bigint"))
-    return pending.select(
-        "path", "record_no", "reported_at", guarded_id.alias("region_id"),
+    passed = F.when(F.col("outcome") == "new", F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+    return pending.where(passed).select(
+        "path", "record_no", "reported_at", "region_id",
         *[c for c in PROGRESS_COLUMNS if c not in PROGRESS_KEY],
     )
 

@@ -7,10 +7,11 @@ reproduce (``REPORT_DAY``); every operator takes it as a parameter.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from counterflow.functions import within_days
 from counterflow.operators import incidence as inc
 from counterflow.operators import quality
 from counterflow.sources.tables import DISTRICT_COUNTS, read_table
@@ -24,20 +25,28 @@ TOP_K = 20
 UNUSUAL_THRESHOLD = 5.0
 
 
-def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, DISTRICT_COUNTS)
+LAST_DAY = date(9000, 1, 1)
 
 
-def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inc.daily_peak(inc.implied_population(_readings(spark, tables_dir)))
+def _readings(spark: SparkSession, tables_dir: str, first: date | None = None, last: date = LAST_DAY) -> DataFrame:
+    """The stored readings; with ``first``, only those days are read from the table."""
+    readings = read_table(spark, tables_dir, DISTRICT_COUNTS)
+    return readings if first is None else readings.where(within_days("observed_at", [(first, last)]))
 
 
-def _deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inc.daily_delta(_daily(spark, tables_dir))
+def _daily(spark: SparkSession, tables_dir: str, first: date | None = None, last: date = LAST_DAY) -> DataFrame:
+    return inc.daily_peak(inc.implied_population(_readings(spark, tables_dir, first, last)))
 
 
-def _incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inc.rolling_incidence(_daily(spark, tables_dir), ROLLING_DAYS)
+def _deltas(spark: SparkSession, tables_dir: str, first: date | None = None, last: date = LAST_DAY) -> DataFrame:
+    """Daily deltas; with ``first``, from that day on, which takes the readings of the day before."""
+    return inc.daily_delta(_daily(spark, tables_dir, first and first - timedelta(days=1), last))
+
+
+def _incidence(spark: SparkSession, tables_dir: str, first: date | None = None, last: date = LAST_DAY) -> DataFrame:
+    """Rolling incidence; with ``first``, right from that day on, which takes the deltas of the days before."""
+    reach = timedelta(days=ROLLING_DAYS + 1)
+    return inc.rolling_incidence(_daily(spark, tables_dir, first and first - reach, last), ROLLING_DAYS)
 
 
 def implied_population(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +75,7 @@ def rolling_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _trailing(spark: SparkSession, tables_dir: str, days: int) -> DataFrame:
-    return inc.trailing_totals(_deltas(spark, tables_dir), days, REPORT_DAY)
+    return inc.trailing_totals(_deltas(spark, tables_dir, REPORT_DAY - timedelta(days=days)), days, REPORT_DAY)
 
 
 def trailing_totals_1(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,12 +119,13 @@ def latest_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_incidence_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty districts with the highest incidence on the report day."""
-    return inc.top_areas(_incidence(spark, tables_dir), REPORT_DAY, TOP_K)
+    return inc.top_areas(_incidence(spark, tables_dir, REPORT_DAY, REPORT_DAY), REPORT_DAY, TOP_K)
 
 
 def incidence_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing seven-day totals as the daily run showed them on each past day."""
-    return inc.incidence_replay(_deltas(spark, tables_dir), REPLAY_FIRST_DAY, REPORT_DAY, ROLLING_DAYS)
+    deltas = _deltas(spark, tables_dir, REPLAY_FIRST_DAY - timedelta(days=ROLLING_DAYS), REPORT_DAY)
+    return inc.incidence_replay(deltas, REPLAY_FIRST_DAY, REPORT_DAY, ROLLING_DAYS)
 
 
 def unusual_daily_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,15 +51,15 @@ def _unchanged(df: DataFrame) -> DataFrame:
     return df
 
 
-def plan_district_load(files: DataFrame, stored: DataFrame, audit: DataFrame | None = None,
+def plan_district_load(files: DataFrame, stored: DataFrame, completed: DataFrame | None = None,
                        materialize: Callable[[DataFrame], DataFrame] = _unchanged,
                        arrival_order: bool = False, literal_bounds: bool = False) -> DistrictLoadPlan:
     """What a load of ``files`` into ``stored`` appends, rejects and reports.
 
     Archives already loaded are skipped: those whose batch id a stored row
-    carries, and those an ``audit`` table records as read (an archive whose
-    records were all duplicates leaves no stored row but is loaded all the
-    same). Of archives sharing an id only the first path is read. The first valid record
+    carries and, if ``completed`` batch ids are given, is among them; an archive
+    whose load was stopped half-way is read again, as is one that left no row. Of
+    archives sharing an id only the first path is read. The first valid record
     per ``(area_id, observed_at)`` in path, then record order, is appended
     unless the key is stored. ``materialize`` is applied to the unpacked
     records, the appended rows and the audit (a checkpoint when writing).
@@ -79,9 +79,8 @@ def plan_district_load(files: DataFrame, stored: DataFrame, audit: DataFrame | N
     else:
         first_paths = arc.distinct_archives(listing)
     loaded = ingest.stored_batches(stored)
-    if audit is not None:
-        read = audit.where(F.col("status") == arc.READ).select("batch_id")
-        loaded = loaded.unionByName(read).distinct()
+    if completed is not None:
+        loaded = loaded.join(completed.select("batch_id"), "batch_id", "left_semi")
     to_read = ingest.skip_loaded_batches(first_paths, loaded).select(F.col("first_path").alias("path"), "batch_id")
     unpacked = materialize(arc.unpack_archives(arc.with_content(files, to_read)))
     conformed = ingest.conform_district_records(arc.member_records(unpacked))
@@ -155,6 +154,20 @@ AUDIT_SCHEMA = ("path string, batch_id string, status string, records bigint, in
                 "duplicates bigint, rejected bigint, empty boolean")
 
 
+def completed_batches(spark: SparkSession, table: DataFrame, audit: str) -> DataFrame:
+    """Batch ids whose archives were loaded to the end.
+
+    Those are the ids audited as read, and the ids that the table held before its first audited load; these are
+    written beside the audit, once, before that load appends anything.
+    """
+    earlier = f"{audit.rstrip('/')}_earlier_batches"
+    if not read_or_empty(spark, earlier, "batch_id string").inputFiles():
+        # One file even for an empty table, so that the file shows that this was done.
+        ingest.stored_batches(table).coalesce(1).write.mode("overwrite").parquet(earlier)
+    read = read_or_empty(spark, audit, AUDIT_SCHEMA).where(F.col("status") == arc.READ).select("batch_id")
+    return read_or_empty(spark, earlier, "batch_id string").unionByName(read)
+
+
 @dataclass
 class LoadResult:
     """Counts of one load and its appended rows (checkpointed, in stored layout)."""
@@ -182,10 +195,12 @@ def load_district_archives(spark: SparkSession, files: DataFrame, table: str, qu
     if partition_by_day and not path_exists(spark, table):
         partitioned = True
     stored = read_or_empty(spark, table, SNAPSHOT_SCHEMA)
-    previous_audit = spark.read.schema(AUDIT_SCHEMA).parquet(audit) if path_exists(spark, audit) else None
-    plan = plan_district_load(files, stored, previous_audit, materialize=_checkpoint, arrival_order=arrival_order,
+    completed = completed_batches(spark, stored, audit)
+    plan = plan_district_load(files, stored, completed, materialize=_checkpoint, arrival_order=arrival_order,
                               literal_bounds=True)
-    quarantined = _checkpoint(plan.quarantine)
+    known = read_or_empty(spark, quarantine, plan.quarantine.schema).select("path", "record_no")
+    quarantined = _checkpoint(plan.quarantine.join(known, ["path", "record_no"], "left_anti")
+                              .select(*plan.quarantine.columns))
     rows = plan.appended.select(*SNAPSHOT_COLUMNS)
     if partitioned:
         append_rows(rows.withColumn(DAY_PARTITION, F.to_date("observed_at")), table, [DAY_PARTITION])

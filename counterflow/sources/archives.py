@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -138,6 +139,9 @@ def content_drift(files: DataFrame) -> DataFrame:
     )
 
 
+_LONE_CR = re.compile("\r(?!\n)")
+
+
 def _read_member(content: bytes | None, member: str) -> tuple[str, bytes | None]:
     if content is None:
         return UNREADABLE, None
@@ -146,43 +150,49 @@ def _read_member(content: bytes | None, member: str) -> tuple[str, bytes | None]
             if member not in archive.namelist():
                 return MISSING_MEMBER, None
             return READ, archive.read(member)
-    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError):
+    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError):
+        # RuntimeError: an encrypted member, or a compression method that isn't supported.
         return UNREADABLE, None
 
 
 def csv_records(data: bytes, sep: str = ";") -> tuple[list[str], Iterator[list[str]]]:
     """Header and data records of ``;``-separated UTF-8 text.
 
-    A leading byte-order mark is dropped; LF and CRLF both end lines; ``"``
-    quotes a field (doubled inside) that may hold separators or line breaks.
-    Empty lines are not records.
+    A leading byte-order mark is dropped; LF and CRLF both end lines, a CR
+    alone belongs to its field; ``"`` quotes a field (doubled inside) that may
+    hold separators or line breaks. Fields may be of any length. Empty lines
+    are not records.
     """
+    csv.field_size_limit(2**31 - 1)
     text = data.decode("utf-8", errors="replace")
     if text.startswith("\ufeff"):
         text = text[1:]
+    # The reader would end a record at a lone CR, so a character the text lacks stands in for it.
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text) if _LONE_CR.search(text) else None
+    if stand_in:
+        text = _LONE_CR.sub(stand_in, text)
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True)
-    header = next(reader, None) or []
-    return header, (record for record in reader if record)
+    records = ([f.replace(stand_in, "\r") for f in record] for record in reader) if stand_in else reader
+    header = next(records, None) or []
+    return header, (record for record in records if record)
 
 
-def _unpack_rows(path: str, bid: str, content: bytes | None, member: str) -> list[tuple]:
+def _unpack_rows(path: str, bid: str, content: bytes | None, member: str) -> Iterator[tuple]:
     status, data = _read_member(content, member)
     empty_fields = (None,) * len(TEXT_FIELDS)
-    rows = [(path, bid, 0, status, *empty_fields, [])]
+    yield (path, bid, 0, status, *empty_fields, [])
     if data is None:
-        return rows
+        return
     header, records = csv_records(data)
     names = [h.lower() for h in header]
     positions = [names.index(src) if src in names else None for src in DISTRICT_FIELDS]
     extra = [n for n in names if n not in DISTRICT_FIELDS]
     for number, record in enumerate(records, start=1):
         fields = tuple(record[p] if p is not None and p < len(record) else None for p in positions)
-        rows.append((path, bid, number, READ, *fields, extra))
-    return rows
+        yield (path, bid, number, READ, *fields, extra)
 
 
-# Rows gathered from several small archives before one output batch is built;
-# a large archive still goes out as soon as it is read.
+# Rows gathered, from one archive or several, before an output batch is built.
 OUTPUT_ROWS = 50_000
 
 
@@ -193,10 +203,11 @@ def _unpack_batches(member: str):
         pending: list[tuple] = []
         for batch in batches:
             for path, bid, content in zip(batch["path"], batch["batch_id"], batch["content"]):
-                pending.extend(_unpack_rows(path, bid, content, member))
-                if len(pending) >= OUTPUT_ROWS:
-                    yield pd.DataFrame(pending, columns=columns)
-                    pending = []
+                for row in _unpack_rows(path, bid, content, member):
+                    pending.append(row)
+                    if len(pending) >= OUTPUT_ROWS:
+                        yield pd.DataFrame(pending, columns=columns)
+                        pending = []
         if pending:
             yield pd.DataFrame(pending, columns=columns)
 

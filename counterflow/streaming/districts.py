@@ -101,6 +101,24 @@ def refresh_incidence(spark: SparkSession, table: str, incidence_table: str, day
     return len(affected)
 
 
+def in_turns(batch: DataFrame) -> list[list[str]]:
+    """The micro-batch's paths in arrival order, cut wherever a batch id would come twice.
+
+    A later copy of an archive counts only after the earlier ones were loaded. The list is as long as the
+    files of one trigger.
+    """
+    listing = arc.archive_listing(batch.select("path")).join(batch.select("path", "modified_at"), "path")
+    turns, seen = [[]], set()
+    for row in sorted(listing.select("path", "batch_id", "modified_at").collect(),
+                      key=lambda r: (r.modified_at, r.path.encode())):
+        if row.batch_id is not None and row.batch_id in seen:
+            turns.append([])
+            seen = set()
+        turns[-1].append(row.path)
+        seen.add(row.batch_id)
+    return turns
+
+
 def stream_district_archives(spark: SparkSession, landing: str, table: str, quarantine: str, audit: str,
                              checkpoint: str, incidence_table: str | None = None,
                              max_files_per_trigger: int = 64, available_now: bool = True,
@@ -118,8 +136,11 @@ def stream_district_archives(spark: SparkSession, landing: str, table: str, quar
         initialise_incidence(spark, table, incidence_table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_district_archives(spark, batch, table, quarantine, audit, arrival_order=True,
-                               partition_by_day=partition_by_day)
+        turns = in_turns(batch)
+        for paths in turns:
+            files = batch if len(turns) == 1 else batch.where(F.col("path").isin(paths))
+            load_district_archives(spark, files, table, quarantine, audit, arrival_order=True,
+                                   partition_by_day=partition_by_day)
         if incidence_table:
             refresh_incidence(spark, table, incidence_table, batch_reading_days(batch))
 

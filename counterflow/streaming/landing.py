@@ -21,7 +21,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 def landed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1,
                        glob: str | None = None, reader_options: dict[str, str] | None = None,
-                       max_file_age: str = "3650d") -> DataFrame:
+                       max_file_age: str = "36500d") -> DataFrame:
     """A stream of ``(path, modified_at, size_bytes, content)`` for files landing in ``folder``.
 
     ``reader_options`` are passed to the source (and through it to the file

@@ -21,7 +21,6 @@ from counterflow.plans.loading import (
     append_rows,
     ensure_checkpoint_dir,
     load_progress_timeline,
-    path_exists,
     read_or_empty,
 )
 from counterflow.schemas import PROGRESS_SCHEMA
@@ -46,10 +45,9 @@ def publish_fresh(spark: SparkSession, table: str, reports: str, as_of: datetime
     """
     stored = read_or_empty(spark, table, PROGRESS_SCHEMA)
     report = forecast_report(stored, as_of, tz, days, measure).withColumn("published_at", instant(as_of))
-    fresh = report
-    if path_exists(spark, reports):
-        published = spark.read.parquet(reports).select("region_id", "report_day")
-        fresh = report.join(published, ["region_id", "report_day"], "left_anti")
+    # With its schema given, a table to which nothing was published yet can be read too.
+    published = read_or_empty(spark, reports, report.schema).select("region_id", "report_day")
+    fresh = report.join(published, ["region_id", "report_day"], "left_anti")
     append_rows(fresh.select(*REPORT_COLUMNS, "published_at"), reports, ["report_day"])
 
 

@@ -37,12 +37,12 @@ def test_fields_bind_by_header_name_case_ignored():
 
 
 def test_unreadable_and_missing_member():
-    assert _unpack_rows("p", "b", b"not a zip", "Bezirke.csv")[0][3] == "unreadable"
-    assert _unpack_rows("p", "b", None, "Bezirke.csv")[0][3] == "unreadable"
+    assert next(_unpack_rows("p", "b", b"not a zip", "Bezirke.csv"))[3] == "unreadable"
+    assert next(_unpack_rows("p", "b", None, "Bezirke.csv"))[3] == "unreadable"
     other = io.BytesIO()
     with zipfile.ZipFile(other, "w") as archive:
         archive.writestr("Gemeinden.csv", b"x")
-    assert _unpack_rows("p", "b", other.getvalue(), "Bezirke.csv")[0][3] == "missing_member"
+    assert next(_unpack_rows("p", "b", other.getvalue(), "Bezirke.csv"))[3] == "missing_member"
 
 
 def test_header_repair_and_mapping():
