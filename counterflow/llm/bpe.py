@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -44,7 +43,7 @@ class PrefixEncoder:
         for token, i in model["vocab"].items():
             self.suffixes.add_word(token, (i, len(token)))
         self.suffixes.make_automaton()
-        self.fits = pieces.Memo(self._fits, limit=1_000_000)
+        self.fits = pieces.Memo(self._fits, limit=200_000)
         self.cut, self.split = pieces.splitter(definition), pieces.pre_tokens(definition)
         self.of_piece = pieces.Memo(self.encode_piece)
 
@@ -90,11 +89,6 @@ class PrefixEncoder:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", errors="replace")
 
 
-@lru_cache(maxsize=2)
-def encoder(definition: str) -> PrefixEncoder:
-    return PrefixEncoder(definition)
-
-
 def _map_texts(documents: DataFrame, tokenizer_path: str, id_column: str, text_column: str, columns: str,
                derive: Callable[[PrefixEncoder, str], tuple]) -> DataFrame:
     """One result row per document, made from its text by ``derive`` on the executors."""
@@ -104,7 +98,7 @@ def _map_texts(documents: DataFrame, tokenizer_path: str, id_column: str, text_c
                         *((f.name, to_arrow_type(f.dataType)) for f in StructType.fromDDL(columns))])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(shared.value)
+        bpe = pieces.worker_state(PrefixEncoder, shared.value)
         for batch in batches:
             # A few hundred texts at a time, so that a batch of long ones doesn't hold all their ids at once.
             for start in range(0, batch.num_rows, 256):

@@ -27,7 +27,7 @@ class Memo(dict):
     what is asked for again moves back. So frequent keys stay and memory is bounded.
     """
 
-    def __init__(self, compute: Callable, limit: int = 200_000):
+    def __init__(self, compute: Callable, limit: int = 100_000):
         super().__init__()
         self.compute, self.limit, self.older = compute, limit, {}
 
@@ -44,6 +44,15 @@ class Memo(dict):
         return value
 
 
+@lru_cache(maxsize=1)
+def worker_state(make: Callable, *arguments):
+    """``make(*arguments)``, kept by a Python worker from task to task until it needs another state.
+
+    Workers outlive stages, so what one stage remembered must not add to what the next one needs.
+    """
+    return make(*arguments)
+
+
 def read_definition(path: str) -> str:
     """The tokenizer's JSON definition as text."""
     return Path(path).read_text(encoding="utf-8")

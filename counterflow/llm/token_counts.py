@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,9 +28,8 @@ def frequent_lengths(definition: str) -> dict[str, int]:
     return found
 
 
-@lru_cache(maxsize=2)
 def _counter(definition: str, frequent: tuple[tuple[str, int], ...]):
-    """A text's token count, with caches that live as long as the worker."""
+    """A function that counts a text's tokens and remembers the pre-tokens it met."""
     table, model = dict(frequent), pieces.tokenizer(definition).model
     split, cut = pieces.pre_tokens(definition), pieces.splitter(definition)
     lengths = pieces.Memo(lambda piece: table.get(piece) or len(model.tokenize(pieces.in_byte_alphabet(piece))))
@@ -50,7 +48,7 @@ def token_counts(documents: DataFrame, tokenizer_path: str, limit: int = 1024, i
     shared = spark.sparkContext.broadcast((definition, tuple(frequent_lengths(definition).items())))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _counter(*shared.value)
+        tokens = pieces.worker_state(_counter, *shared.value)
         for batch in batches:
             counts = [tokens(text.as_py()) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.int64())],

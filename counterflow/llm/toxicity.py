@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from counterflow.llm.labelled import held_out, sample_rows
-from counterflow.llm.pieces import Memo
+from counterflow.llm.pieces import Memo, worker_state
 
 BUCKETS = 1 << 18
 _EDGES = b".,;:!?\"'()[]{}<>*_-"
 
-_bucket = Memo(lambda word: xxhash.xxh32_intdigest(word.strip(_EDGES)) % BUCKETS)
+def _buckets() -> Memo:
+    """Hash bucket of each word, without punctuation around it."""
+    return Memo(lambda word: xxhash.xxh32_intdigest(word.strip(_EDGES)) % BUCKETS)
 
 
 def terms(text: str | None) -> set[int]:
     """Hash buckets of the text's distinct words, in lower case and without punctuation around them."""
-    return set(map(_bucket.__getitem__, set((text or "").lower().encode().split())))
+    return set(map(worker_state(_buckets).__getitem__, set((text or "").lower().encode().split())))
 
 
 @F.pandas_udf(ArrayType(IntegerType()))
