@@ -9,10 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from counterflow.llm import bpe, mixing, simhash, suffix_dedup, toxicity
 from counterflow.llm.queries import SOURCE_WEIGHTS, vocabulary
@@ -35,11 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without passages of 100 bytes or more that came earlier. A character parted by a cut goes."""
-    def readable(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda data: data.decode("utf-8", errors="ignore"))
-
-    cut = suffix_dedup.remove_repeats(docs, length=100).select(
-        F.col("doc_id").alias("cut_id"), F.pandas_udf(readable, StringType())("kept").alias("kept_text"))
+    cut = suffix_dedup.remove_repeats(docs, length=100, readable=True).select(
+        F.col("doc_id").alias("cut_id"), F.col("kept").alias("kept_text"))
     rest = docs.drop("text", "n_chars").join(cut, F.col("doc_id") == F.col("cut_id")).drop("cut_id")
     rest = rest.withColumnRenamed("kept_text", "text").withColumn("n_chars", F.length("text").cast("long"))
     return rest.select(*docs.columns)

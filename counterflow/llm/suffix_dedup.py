@@ -48,7 +48,7 @@ def _list_anchors(length: int):
             if not found:
                 continue
             doc = np.repeat(np.arange(len(ids)), [len(f["at"]) for f in found])
-            at, low, high, key, context = (np.concatenate([f[c] for f in found]) for c in ("at", "low", "high", "key", "context"))
+            at, low, high, key, context = (np.concatenate([f.pop(c) for f in found]) for c in ("at", "low", "high", "key", "context"))
             rank = np.unique(ids, return_inverse=True)[1][doc]
             order = np.lexsort((low, rank, context, key))
             first = _changes(key[order], context[order])
@@ -232,8 +232,8 @@ def _compare_buckets(length: int, part_rows: int):
     return each
 
 
-def _cut(length: int):
-    """Take the covered bytes out of each text."""
+def _cut(length: int, readable: bool):
+    """Take the covered bytes out of each text; ``readable`` leaves text, without parts of characters."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, spans = [], [], []
@@ -246,22 +246,23 @@ def _cut(length: int):
                         count += 1
                     at = max(at, high + length)
                 parts.append(data[at:])
-                kept.append(b"".join(parts))
-                removed.append(len(data) - len(kept[-1]))
+                rest = b"".join(parts)
+                kept.append(rest.decode("utf-8", errors="ignore") if readable else rest)
+                removed.append(len(data) - len(rest))
                 spans.append(count)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
+                [batch.column(0), pa.array(kept, pa.string() if readable else pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
                 names=["id", "kept", "n_removed", "n_spans"])
     return each
 
 
-def remove_repeats(documents: DataFrame, length: int = 100, part_rows: int = 50_000, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 100, part_rows: int = 50_000, readable: bool = False,
+                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, kept binary, n_removed, n_spans)`` for every row of ``documents``.
 
     Removes each UTF-8 byte covered by a string of ``length`` bytes (64 or more) that also starts earlier: in a document
     with a smaller id, or further ahead in the same one. Strings are judged on the whole input and never cross
-    documents. ``kept`` holds the remaining bytes joined, which can part a character at a cut. ``n_spans`` counts the
+    documents. ``kept`` holds the remaining bytes joined, which can part a character at a cut; with ``readable`` it is a string without such parts. ``n_spans`` counts the
     runs removed. A null text is empty. A row without an id is kept whole and compared with nothing; rows that
     repeat an id are taken for copies of one document. Other columns are ignored. ``part_rows`` bounds how many
     suffixes with the same beginning are sorted together; it doesn't change the result.
@@ -285,8 +286,8 @@ def remove_repeats(documents: DataFrame, length: int = 100, part_rows: int = 50_
         F.col("done") | (F.struct("id", "low") != F.col("earliest")))
     found = (met.where("not open").select("id", "low", "high").union(across.select("id", "low", "high"))
              .groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("found")))
-    schema = f"id {kind}, kept binary, n_removed long, n_spans long"
-    cut = texts.join(found, "id", "left").select("id", "text", "found").mapInArrow(_cut(length), schema)
+    schema = f"id {kind}, kept {'string' if readable else 'binary'}, n_removed long, n_spans long"
+    cut = texts.join(found, "id", "left").select("id", "text", "found").mapInArrow(_cut(length, readable), schema)
     nameless = rows.where(F.col("id").isNull()).select(
-        "id", F.encode("text", "utf-8").alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
+        "id", (F.col("text") if readable else F.encode("text", "utf-8")).alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
     return cut.union(nameless).withColumnRenamed("id", id_column)
