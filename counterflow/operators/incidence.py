@@ -180,8 +180,15 @@ def incidence_replay(deltas: DataFrame, first_day: date, last_day: date, days: i
 
 
 def daily_by_code(with_population: DataFrame) -> DataFrame:
-    """One row per ``(area_id, day)`` over all names; the name of the day's latest reading."""
-    return with_population.groupBy("area_id", "day").agg(
+    """One row per ``(area_id, day)`` over all names; the name of the day's latest reading.
+
+    The readings are first combined per name with plain maxima, so that only a row per name and day is left to
+    pick the name from.
+    """
+    per_name = with_population.groupBy("area_id", "day", "area_name").agg(
+        F.max("total").alias("total"), F.max("rate").alias("rate"), F.max("population").alias("population"),
+        F.max("observed_at").alias("observed_at"))
+    return per_name.groupBy("area_id", "day").agg(
         F.max("total").alias("total"),
         F.max("rate").alias("rate"),
         F.max("population").alias("population"),
@@ -284,3 +291,76 @@ def week_over_week(incidence: DataFrame, days: int = 7) -> DataFrame:
         (F.col("incidence") - F.col("incidence_before")).alias("change"),
         (F.col("incidence") / F.when(F.col("incidence_before") != 0, F.col("incidence_before"))).alias("ratio"),
     )
+
+
+def countrywide_incidence(with_population: DataFrame, days: int = 7, per: int = 100_000) -> DataFrame:
+    """Incidence of all districts together for each observed day, over the ``days`` days before it.
+
+    Each district counts with its latest values before the day, less those from before the week, so growth over
+    missing days is kept. A district without values from before the week doesn't count yet.
+
+    A daily row is in force from the next day until the district's next row. So each row adds its values on one day
+    and takes them back on another, and running sums over the days give the result: the work grows with the daily
+    rows, and the last window sees one row per calendar day.
+    """
+    daily = with_population.groupBy("area_id", "day").agg(
+        F.max("total").alias("total"), F.max("population").alias("population"))
+    w = _code_window()
+    rows = daily.select("day", "total", "population", F.lead("day").over(w).alias("until"),
+                        F.date_add(F.min("day").over(w), days + 1).alias("counted_from"))
+    sums, total, people = ["areas", "new_cases", "population"], F.col("total"), F.col("population")
+
+    def change(day, areas: int, cases, population, seen: bool = False):
+        return F.struct(day.alias("day"), F.lit(areas).cast("bigint").alias("areas"), cases.cast("bigint").alias("new_cases"),
+                        population.cast("bigint").alias("population"), F.lit(seen).alias("seen"))
+
+    nothing, begin = F.lit(0), F.greatest(F.date_add("day", 1), "counted_from")
+    end = F.when(F.col("until").isNotNull(), F.greatest(begin, F.date_add("until", 1)))
+    changes = rows.select(F.explode(F.array(
+        change(F.col("day"), 0, nothing, nothing, seen=True),
+        change(begin, 1, total, people), change(end, -1, -total, -people),
+        change(F.date_add("day", days + 1), 0, -total, nothing), change(F.date_add("until", days + 1), 0, total, nothing),
+    )).alias("c")).select("c.*")
+    per_day = changes.where(F.col("day").isNotNull()).groupBy("day").agg(
+        *[F.sum(c).alias(c) for c in sums], F.bool_or("seen").alias("seen"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    running = per_day.select("day", "seen", *[F.sum(c).over(so_far).alias(c) for c in sums])
+    incidence = F.col("new_cases") * F.lit(float(per)) / F.when(people != 0, people)
+    return running.where(F.col("seen") & (F.col("areas") > 0)).select("day", *sums, incidence.alias("incidence"))
+
+
+def high_incidence_spells(by_code: DataFrame, threshold: float = 100.0) -> DataFrame:
+    """Runs of successive incidence rows of a district at ``threshold`` or more, after rounding to one decimal.
+
+    Only a lower row ends a spell, a missing day doesn't. ``peak_day`` is the earliest day with the highest incidence;
+    ``ongoing`` tells that the spell reaches the district's latest row.
+    """
+    w = _code_window()
+    rows = by_code.select("area_id", "area_name", "day", F.round("incidence", 1).alias("incidence"))
+    low = F.when(F.col("incidence") < threshold, 1).otherwise(0)
+    marked = rows.select("*", F.sum(low).over(w).alias("spell"), F.lead("day").over(w).isNull().alias("latest"))
+    spells = marked.where(F.col("incidence") >= threshold).groupBy("area_id", "spell").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.max_by("area_name", "day").alias("area_name"),
+        F.max(F.struct("incidence", (-F.unix_date("day")).alias("back"))).alias("top"), F.bool_or("latest").alias("ongoing"))
+    return spells.select(
+        "area_id", "first_day", "last_day", (F.datediff("last_day", "first_day") + 1).alias("length_days"), "area_name",
+        F.col("top.incidence").alias("peak"), F.date_from_unix_date(-F.col("top.back")).alias("peak_day"), "ongoing")
+
+
+def incidence_revisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Incidence rows per district code that late readings changed or made computable.
+
+    Compares two runs, rounded to one decimal, up to the latest day that the earlier run had for the district.
+    """
+    def figures(rows: DataFrame, suffix: str, *more: str) -> DataFrame:
+        return rows.select("area_id", "day", *more, F.col("total_diff").alias(f"total_diff_{suffix}"),
+                           F.round("incidence", 1).alias(f"incidence_{suffix}"))
+
+    earlier = figures(before, "before")
+    latest = before.groupBy("area_id").agg(F.max("day").alias("latest"))
+    both = figures(after, "after", "area_name").join(latest, "area_id").where(F.col("day") <= F.col("latest")).join(
+        earlier, ["area_id", "day"], "left")
+    same = (F.col("total_diff_before").eqNullSafe(F.col("total_diff_after"))
+            & F.col("incidence_before").eqNullSafe(F.col("incidence_after")))
+    return both.where(~same).select("area_id", "day", "area_name", "total_diff_before", "total_diff_after",
+                                    "incidence_before", "incidence_after")

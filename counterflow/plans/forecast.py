@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from counterflow.operators import forecast as fc
 from counterflow.operators import progress as pg
 from counterflow.schemas import NATIONAL_REGION_ID
-from counterflow.sources.tables import PROGRESS_ROWS, read_table
+from counterflow.sources.tables import PROGRESS_HISTORY, PROGRESS_ROWS, read_table
 
 AS_OF = datetime(2022, 6, 1, 12, 0, 0, tzinfo=timezone.utc)
 TZ = "UTC"
@@ -141,3 +141,8 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completion forecast from a least-squares line over the last 28 days."""
     return pg.trend_forecast(_progress(spark, tables_dir), TREND_FIRST_DAY, TREND_LAST_DAY, AS_OF, tz=TZ)
+
+
+def forecast_report_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the completion dates of a finished campaign's daily reports were off."""
+    return pg.report_accuracy(read_table(spark, tables_dir, PROGRESS_HISTORY), tz=TZ)

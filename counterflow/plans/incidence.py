@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from counterflow.functions import within_days
 from counterflow.operators import incidence as inc
 from counterflow.operators import quality
-from counterflow.sources.tables import DISTRICT_COUNTS, read_table
+from counterflow.plans.loading import plan_district_load
+from counterflow.schemas import SNAPSHOT_COLUMNS
+from counterflow.sources.tables import DISTRICT_ARCHIVES, DISTRICT_COUNTS, read_table
 
 # The daily run these jobs reproduce reports on 2022-05-31; replays cover every
 # day from the first with a full week of deltas up to it.
@@ -23,6 +25,7 @@ REPLAY_FIRST_DAY = date(2022, 1, 8)
 ROLLING_DAYS = 7
 TOP_K = 20
 UNUSUAL_THRESHOLD = 5.0
+HIGH_INCIDENCE = 100.0
 
 
 LAST_DAY = date(9000, 1, 1)
@@ -141,3 +144,22 @@ def incidence_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFram
 def incidence_week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each district's seven-day incidence against the same district a week earlier."""
     return inc.week_over_week(_incidence(spark, tables_dir))
+
+
+def countrywide_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day incidence of all districts together, keeping growth across missing days."""
+    return inc.countrywide_incidence(inc.implied_population(_readings(spark, tables_dir)), ROLLING_DAYS)
+
+
+def high_incidence_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each district's incidence rose to 100 or more, for how long and how high."""
+    return inc.high_incidence_spells(rolling_incidence_window(spark, tables_dir), HIGH_INCIDENCE)
+
+
+def incidence_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidence known before that the landed archives change or make computable."""
+    stored = _readings(spark, tables_dir)
+    landed = plan_district_load(read_table(spark, tables_dir, DISTRICT_ARCHIVES), stored).appended
+    grown = stored.select(*SNAPSHOT_COLUMNS).unionByName(landed.select(*SNAPSHOT_COLUMNS))
+    after = inc.rolling_incidence_by_code(inc.daily_by_code(inc.implied_population(grown)), ROLLING_DAYS)
+    return inc.incidence_revisions(rolling_incidence_window(spark, tables_dir), after)

@@ -30,7 +30,9 @@ def build_session(app_name: str = "counterflow", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, **(extra_conf or {})}.items():
+    # Spark removes a checkpoint once nothing refers to it, so that loads and streams don't fill the shared folder.
+    cleaned = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    for key, value in {**REQUIRED_CONF, **cleaned, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     # A reused session keeps its old values; these SQL settings are all runtime ones.
@@ -40,14 +42,10 @@ def build_session(app_name: str = "counterflow", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named in ``spark.checkpoint.dir``.
+    """The shared folder named in ``spark.checkpoint.dir``; where that is unset, one in the session's warehouse.
 
     Jobs that must cut lineage or keep stream state write below this folder; it
-    has to be on storage every executor can reach, so it is never guessed.
+    has to be on storage every executor can reach, as the warehouse is.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints").rstrip("/")

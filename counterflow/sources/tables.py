@@ -10,6 +10,7 @@ from counterflow.schemas import LANDED_FILE_SCHEMA, PROGRESS_SCHEMA, SNAPSHOT_SC
 DISTRICT_COUNTS = "district_counts"
 DISTRICT_ARCHIVES = "district_archives"
 PROGRESS_ROWS = "progress_rows"
+PROGRESS_HISTORY = "progress_history"
 TIMELINE_FILES = "timeline_files"
 
 
@@ -62,13 +63,8 @@ def spread_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread landed files over the cluster before per-file Python work.
 
     A table of file blobs is often stored in a few large Parquet files, which
-    would put all unpacking into a few tasks. When the input comes from fewer
-    files than ``partitions`` (default: the cluster's parallelism), the rows
-    are hash-partitioned by path into that many partitions; an explicit count
-    keeps adaptive execution from merging them back. The decision reads only
-    the scan's file list, so it runs no job.
+    would put all unpacking into a few tasks. The rows are hash-partitioned by
+    path into ``partitions`` (default: the cluster's parallelism); an explicit
+    count keeps adaptive execution from merging them back.
     """
-    target = partitions or files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) >= target:
-        return files
-    return files.repartition(target, "path")
+    return files.repartition(partitions or files.sparkSession.sparkContext.defaultParallelism, "path")

@@ -119,7 +119,7 @@ def in_turns(batch: DataFrame) -> list[list[str]]:
     return turns
 
 
-def stream_district_archives(spark: SparkSession, landing: str, table: str, quarantine: str, audit: str,
+def stream_district_archives(spark: SparkSession, landing: str | DataFrame, table: str, quarantine: str, audit: str,
                              checkpoint: str, incidence_table: str | None = None,
                              max_files_per_trigger: int = 64, available_now: bool = True,
                              processing_time: str | None = None,
@@ -127,6 +127,7 @@ def stream_district_archives(spark: SparkSession, landing: str, table: str, quar
                              partition_by_day: bool | None = None) -> StreamingQuery:
     """Start the stream; each micro-batch loads its archives in arrival order.
 
+    ``landing`` is the folder where they land, or a stream of landed files.
     With ``incidence_table`` the seven-day incidence is kept current as well.
     ``available_now`` processes what has landed and stops; otherwise the stream
     runs with ``processing_time`` (for example ``"1 hour"``).
@@ -144,7 +145,8 @@ def stream_district_archives(spark: SparkSession, landing: str, table: str, quar
         if incidence_table:
             refresh_incidence(spark, table, incidence_table, batch_reading_days(batch))
 
-    files = landed_file_stream(spark, landing, max_files_per_trigger, reader_options=reader_options)
+    files = (landed_file_stream(spark, landing, max_files_per_trigger, reader_options=reader_options)
+             if isinstance(landing, str) else landing)
     writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterflow.schemas import LANDED_FILE_SCHEMA
 from counterflow.sources.tables import landed_file_columns
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -42,9 +43,18 @@ def landed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return landed_file_columns(reader.load(folder))
 
 
-def latest_landing(batch: DataFrame) -> datetime | None:
-    """The latest ``modified_at`` of a micro-batch, as an aware UTC datetime."""
-    micros = batch.agg(F.max(F.unix_micros("modified_at"))).first()[0]
-    if micros is None:
-        return None
-    return datetime.fromtimestamp(micros / 1_000_000, tz=timezone.utc)
+def landed_table_stream(spark: SparkSession, folder: str, files: str = "*.parquet",
+                        max_file_age: str = "36500d") -> DataFrame:
+    """The same stream from Parquet files that hold landed files as rows: those in ``folder`` named like ``files``.
+
+    All rows of a Parquet file come in one micro-batch; the sinks take them in order of arrival.
+    """
+    return (spark.readStream.schema(LANDED_FILE_SCHEMA).option("pathGlobFilter", files)
+            .option("maxFileAge", max_file_age).parquet(folder))
+
+
+def arrivals(batch: DataFrame) -> dict[str, datetime]:
+    """When each file of a micro-batch landed, in UTC; ordered by that time, then by path."""
+    rows = batch.select("path", F.unix_micros("modified_at").alias("micros")).collect()
+    return {row.path: datetime.fromtimestamp(row.micros / 1_000_000, tz=timezone.utc)
+            for row in sorted(rows, key=lambda row: (row.micros, row.path.encode()))}

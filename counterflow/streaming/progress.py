@@ -1,6 +1,6 @@
 """Load progress deliveries as they land and publish each day's forecast once.
 
-Every delivery is its own micro-batch, taken in arrival order: its rows are
+Deliveries are taken one at a time, in arrival order: a delivery's rows are
 appended by the batch load (which stops the stream, writing nothing, if a
 record under a new key does not parse), and the landing time of the delivery
 is the ``as_of`` of the reports it may publish. A region's report for a day
@@ -14,6 +14,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from counterflow.operators.forecast import forecast_report, instant
@@ -24,7 +25,7 @@ from counterflow.plans.loading import (
     read_or_empty,
 )
 from counterflow.schemas import PROGRESS_SCHEMA
-from counterflow.streaming.landing import landed_file_stream, latest_landing
+from counterflow.streaming.landing import arrivals, landed_file_stream
 
 REPORT_COLUMNS = ["report_day", "region_id", "region_name", "population", "reached", "remaining", "start_value",
                   "gain", "gain_per_day", "days_left", "done_date", "done_text"]
@@ -51,22 +52,25 @@ def publish_fresh(spark: SparkSession, table: str, reports: str, as_of: datetime
     append_rows(fresh.select(*REPORT_COLUMNS, "published_at"), reports, ["report_day"])
 
 
-def stream_progress_timeline(spark: SparkSession, landing: str, table: str, audit: str, checkpoint: str,
+def stream_progress_timeline(spark: SparkSession, landing: str | DataFrame, table: str, audit: str, checkpoint: str,
                              reports: str | None = None, tz: str = "UTC", days: int = 28,
                              measure: str = "started", available_now: bool = True,
                              processing_time: str | None = None,
                              reader_options: dict[str, str] | None = None) -> StreamingQuery:
-    """Start the stream of deliveries; with ``reports``, publish fresh forecasts too."""
+    """Start the stream of deliveries; with ``reports``, publish fresh forecasts too.
+
+    ``landing`` is the folder where they land, or a stream of landed files.
+    """
     ensure_checkpoint_dir(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_progress_timeline(spark, batch, table, audit, spread=False)
-        if reports:
-            as_of = latest_landing(batch)
-            if as_of is not None:
-                publish_fresh(spark, table, reports, as_of, tz, days, measure)
+        for path, landed in arrivals(batch).items():
+            load_progress_timeline(spark, batch.where(F.col("path") == path), table, audit, spread=False)
+            if reports:
+                publish_fresh(spark, table, reports, landed, tz, days, measure)
 
-    files = landed_file_stream(spark, landing, 1, reader_options=reader_options)
+    files = (landed_file_stream(spark, landing, 1, reader_options=reader_options) if isinstance(landing, str)
+             else landing)
     writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 from counterflow.session import REQUIRED_CONF, build_session, checkpoint_root
 
 
@@ -19,19 +17,18 @@ def test_checkpoint_root_comes_from_the_session(spark):
     assert checkpoint_root(spark) == (configured or spark.sparkContext.getCheckpointDir()).rstrip("/")
 
 
-def test_checkpoint_root_is_never_guessed(spark):
+def test_checkpoint_root_defaults_to_the_shared_warehouse():
     class Unset:
         """A stand-in session with no checkpoint folder configured."""
 
         class conf:
             @staticmethod
             def get(key, default=None):
-                return default
+                return "hdfs://store/warehouse/" if key == "spark.sql.warehouse.dir" else default
 
         class sparkContext:
             @staticmethod
             def getCheckpointDir():
                 return None
 
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        checkpoint_root(Unset())
+    assert checkpoint_root(Unset()) == "hdfs://store/warehouse/_checkpoints"
