@@ -11,6 +11,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -162,13 +163,12 @@ class LanguageScorer:
 
     def score_words(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language: the forward algorithm on all words side by side."""
-        found, counts = [], []
-        for word in words:
-            before = len(found)
-            found.extend(self.automaton.iter(word))
-            counts.append(len(found) - before)
-        arcs = np.array(found, np.int64).reshape(-1, 2)
-        row, end, piece = np.repeat(np.arange(len(words)), counts), arcs[:, 0] + 1, arcs[:, 1]
+        last = np.array([len(word) for word in words])
+        # One search through all words; no piece reaches over the line feeds between them.
+        found = chain.from_iterable(self.automaton.iter("\n".join(words)))
+        place, piece = np.fromiter(found, np.int64).reshape(-1, 2).T
+        row = np.repeat(np.arange(len(words)), last + 1)[place]
+        end = place + 1 - (np.cumsum(last + 1) - last - 1)[row]
         length = self.lengths[piece]
         step = end * (self.LONG + 1) + length
         order = np.argsort(step, kind="stable")
@@ -176,7 +176,6 @@ class LanguageScorer:
         borders = np.flatnonzero(np.diff(step, prepend=-1)).tolist() + [len(step)]
         steps = iter(zip(borders, borders[1:]))
         ahead = next(steps, None)
-        last = np.array([len(word) for word in words])
         sums = np.zeros((int(last.max()) + 1, len(words), len(self.labels)))
         sums[0] = 1
         for at in range(1, len(sums)):
@@ -191,7 +190,7 @@ class LanguageScorer:
         """Score the words not seen yet."""
         if len(self.row_of) > self.most_words:
             self.forget()
-        new = sorted(words - self.row_of.keys())
+        new = [word for word in words if word not in self.row_of]
         spelled = [letters(word) for word in new]
         short = [i for i, word in enumerate(spelled) if 0 < len(word) <= self.LONG]
         self.row_of |= dict.fromkeys((w for w, letter in zip(new, spelled) if not letter), 0)
