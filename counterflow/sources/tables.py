@@ -18,6 +18,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(jvm_path) and files.getFileStatus(jvm_path).isDirectory()
+
+
 KNOWN_SCHEMAS = {DISTRICT_COUNTS: SNAPSHOT_SCHEMA, PROGRESS_ROWS: PROGRESS_SCHEMA,
                  DISTRICT_ARCHIVES: LANDED_FILE_SCHEMA, TIMELINE_FILES: LANDED_FILE_SCHEMA}
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.schemas import LANDED_FILE_SCHEMA
-from counterflow.sources.tables import landed_file_columns
+from counterflow.sources.tables import is_folder, landed_file_columns
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -47,8 +47,11 @@ def landed_table_stream(spark: SparkSession, folder: str, files: str = "*.parque
                         max_file_age: str = "36500d") -> DataFrame:
     """The same stream from Parquet files that hold landed files as rows: those in ``folder`` named like ``files``.
 
+    ``files`` can also name a table in ``folder`` that is itself a folder of part files; all of them are streamed then.
     All rows of a Parquet file come in one micro-batch; the sinks take them in order of arrival.
     """
+    if is_folder(spark, table := f"{folder.rstrip('/')}/{files}"):
+        folder, files = table, "*"
     return (spark.readStream.schema(LANDED_FILE_SCHEMA).option("pathGlobFilter", files)
             .option("maxFileAge", max_file_age).parquet(folder))
 

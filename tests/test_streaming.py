@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from counterflow.plans.loading import plan_district_load
-from counterflow.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+from counterflow.schemas import LANDED_FILE_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from counterflow.sources.tables import read_landed_files
 from counterflow.streaming.districts import rolling_incidence_of, stream_district_archives
+from counterflow.streaming.landing import landed_table_stream
 from tests.oracle import assert_same_rows
 
 # The plain local file system reads names with colons; Spark's default wrapper does not.
@@ -125,3 +126,15 @@ def test_old_copy_landing_after_a_restart_is_loaded(spark, scratch_dir):
     stream_district_archives(spark, *args, reader_options=LOCAL_FILES).awaitTermination()
     stored = spark.read.parquet(f"{scratch_dir}/table")
     assert sorted(r.area_id for r in stored.collect()) == [1, 2]
+
+
+def test_table_of_part_files_is_streamed_whole(spark, scratch_dir):
+    """A table is one file or a folder of part files; neighbours with other names stay out."""
+    rows = [(f"data_{i}.zip", datetime(2021, 3, 1 + i), 1, b"x") for i in range(10)]  # made up
+    files = spark.createDataFrame(rows, LANDED_FILE_SCHEMA)
+    files.repartition(4).write.parquet(f"{scratch_dir}/tables/parts.parquet")
+    files.limit(3).toPandas().to_parquet(f"{scratch_dir}/tables/single.parquet", coerce_timestamps="us")
+    for name, count in (("parts", 10), ("single", 3)):
+        stream = landed_table_stream(spark, f"{scratch_dir}/tables", f"{name}.parquet").writeStream.trigger(availableNow=True)
+        stream.option("checkpointLocation", f"{scratch_dir}/{name}_ckpt").start(f"{scratch_dir}/{name}").awaitTermination()
+        assert spark.read.parquet(f"{scratch_dir}/{name}").select("path").distinct().count() == count
