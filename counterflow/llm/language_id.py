@@ -39,6 +39,12 @@ def letters(word: str) -> str:
     return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
+def stretches(word: str, longest: int) -> list[str]:
+    """The word's letters, cut after every ``longest``. Without spaces in a script, a whole paragraph is one word."""
+    spelled = letters(word)
+    return [spelled[start:start + longest] for start in range(0, len(spelled), longest)]
+
+
 class Segmenter:
     """Finds the vocabulary pieces in a word; every single character is a piece as well."""
 
@@ -64,15 +70,13 @@ def segmenter(pieces: tuple[str, ...]) -> Segmenter:
 def forward(arcs: list[tuple[int, int, str]], length: int, probabilities: dict[str, float]) -> float:
     """Log of the word's probability, summed over its segmentations. Values are rescaled as they get small."""
     sums, shift = [1.0, *[0.0] * length], 0.0
-    scaled_from = 0
     for start, end, piece in arcs:
         if sums[start]:
             sums[end] += sums[start] * max(probabilities.get(piece, 0.0), _FLOOR if end == start + 1 else 0.0)
-        if end - scaled_from > 24 and 0 < sums[end - 1] < 1e-100:
+        if 0 < sums[end - 1] < 1e-100:
             for i in range(max(0, end - 32), end + 1):
                 sums[i] *= 1e100
             shift -= 100 * math.log(10)
-            scaled_from = end
     return math.log(sums[length]) + shift if sums[length] else -1e9
 
 
@@ -96,8 +100,8 @@ def learn_languages(documents: DataFrame, pieces: list[str], most_examples: int
                     label_column: str = "lang") -> dict[str, dict[str, float]]:
     """Piece probabilities of each language, from about ``most_examples`` labelled documents that aren't held out.
 
-    Expectation-maximisation over the examples' distinct words of up to ``longest_word`` letters. Counting runs on the
-    executors; only piece totals, bounded by the vocabulary, come to the driver.
+    Expectation-maximisation over the examples' distinct words; those of more than ``longest_word`` letters count as
+    several. Counting runs on the executors; only piece totals, bounded by the vocabulary, come to the driver.
     """
     spark = documents.sparkSession
     labelled = documents.where(F.col(label_column).isNotNull() & F.col(text_column).isNotNull() & ~held_out(id_column))
@@ -107,7 +111,7 @@ def learn_languages(documents: DataFrame, pieces: list[str], most_examples: int
         for frame in frames:
             counts: dict[str, Counter] = defaultdict(Counter)
             for label, text in zip(frame["label"], frame["text"]):
-                counts[label].update(w for w in map(letters, text.lower().split()) if 0 < len(w) <= longest_word)
+                counts[label].update(part for word in text.lower().split() for part in stretches(word, longest_word))
             yield pd.DataFrame([(label, w, n) for label, c in counts.items() for w, n in c.items()],
                                columns=["label", "word", "n"])
 

@@ -78,6 +78,19 @@ def test_languages_are_told_apart(spark, pieces_path):
     assert {r.lang_pred for r in language_id.identify_languages(frame, nothing).collect()} == {"und"}
 
 
+def test_language_without_spaces_is_learned(spark, pieces_path):
+    """Each made-up Chinese text is one long word; a long quotation doesn't change an English text's language."""
+    pick = random.Random(13)
+    english, chinese = "the of and that with thing other".split(), "的一是不了人我在有他这中大来上国"
+    rows = [(i, " ".join(pick.choices(english, k=40)), "en", "s", 1, "x") for i in range(60)]
+    rows += [(i, "，".join("".join(pick.choices(chinese, k=12)) for _ in range(20)), "zh", "s", 1, "x") for i in range(60, 120)]
+    quoting = (900, " ".join(pick.choices(english, k=2000)) + " " + "".join(pick.choices(chinese, k=100)), None, "s", 1, "x")
+    frame = spark.createDataFrame([*rows, quoting], DOCUMENTS)
+    model = language_id.learn_languages(frame, language_id.vocabulary_pieces(pieces_path))
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(frame, model).collect()}
+    assert found == {r[0]: r[2] for r in rows} | {900: "en"}
+
+
 def test_forward_sums_all_segmentations():
     chances = {"a": 0.2, "b": 0.1, "ab": 0.3, "ba": 0.05, "aba": 0.01}
     scorer = language_id.LanguageScorer({"x": chances})
@@ -89,6 +102,8 @@ def test_forward_sums_all_segmentations():
         arcs = scorer.find.arcs(word)
         assert language_id.forward(arcs, len(word), chances) == pytest.approx(np.log(total(word)))
         assert scorer.score_words([word])[0, 0] == pytest.approx(np.log(total(word)))
+    unknown = "z" * 500
+    assert language_id.forward(scorer.find.arcs(unknown), 500, chances) == pytest.approx(500 * np.log(1e-7))
 
 
 def test_toxicity_needs_pairs_of_terms():
