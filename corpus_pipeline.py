@@ -32,12 +32,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without passages of 100 bytes or more that came earlier. A character parted by a cut goes."""
+    """All documents, without passages of 100 bytes or more that came earlier. A character parted by a cut goes.
+
+    Documents without an id stay as they are.
+    """
     cut = suffix_dedup.remove_repeats(docs, length=100, readable=True).select(
         F.col("doc_id").alias("cut_id"), F.col("kept").alias("kept_text"))
     rest = docs.drop("text", "n_chars").join(cut, F.col("doc_id") == F.col("cut_id")).drop("cut_id")
     rest = rest.withColumnRenamed("kept_text", "text").withColumn("n_chars", F.length("text").cast("long"))
-    return rest.select(*docs.columns)
+    return rest.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

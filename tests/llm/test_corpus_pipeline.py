@@ -23,5 +23,12 @@ def test_stages_keep_the_documents_columns(spark, odd_dir, tokenizer_path):
     assert docs.columns == ["doc_id", "n_tokens", "ids", "text_sha256"]
 
 
+def test_documents_without_an_id_stay_until_the_mix(spark):
+    rows = [(1, "a " * 80, 160, "s"), (None, "b " * 80, 160, "s"), (None, "short", 5, "s")]  # made up
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, source string")
+    found = corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()
+    assert len(found) == 3 and {tuple(r) for r in found if r.doc_id is None} == set(rows[1:])
+
+
 def test_run(spark, small_dir, tokenizer_path):
     assert corpus_pipeline.run(spark, small_dir).where("n_tokens = size(ids)").count() > 0
