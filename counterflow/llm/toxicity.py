@@ -74,11 +74,52 @@ def choose_terms(examples: list[np.ndarray], labels: np.ndarray, most: int, leas
     return best[chi[best] > 0]
 
 
+def choose_partners(examples: list[np.ndarray], labels: np.ndarray, chosen: np.ndarray, most: int,
+                    least_documents: int = 4) -> np.ndarray:
+    """Further buckets on which the label depends among the examples that hold one of the ``chosen``.
+
+    A word that is common in harmless texts can be what makes an ambiguous one toxic. The dependence is measured by the
+    log-likelihood ratio, and has to be so strong that chance would hardly bring it about in any of the pairs compared.
+    """
+    sizes = np.array([len(buckets) for buckets in examples])
+    known, column, total = np.unique(np.concatenate(examples), return_inverse=True, return_counts=True)
+    columns = np.split(column, np.cumsum(sizes)[:-1])
+    candidate = (total >= least_documents) & ~np.isin(known, chosen)
+    enough = 2 * np.log(max(len(chosen) * candidate.sum(), 1)) + 6
+    strongest = np.zeros(len(known))
+    holders = np.split(np.argsort(column, kind="stable"), np.cumsum(total)[:-1])
+    example = np.repeat(np.arange(len(examples)), sizes)
+
+    def surprise(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        return seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+
+    for term in np.searchsorted(known, chosen):
+        held = example[holders[term]]
+        toxic = held[labels[held] > 0]
+        n, p = len(held), len(toxic)
+        if not 0 < p < n:
+            continue
+        both = np.bincount(np.concatenate([columns[i] for i in held]), minlength=len(known))
+        tried = np.flatnonzero(candidate & (both >= least_documents))
+        k = both[tried]
+        x = np.bincount(np.concatenate([columns[i] for i in toxic]), minlength=len(known))[tried]
+        ratio = 2 * (surprise(x, k * p / n) + surprise(k - x, k * (n - p) / n)
+                     + surprise(p - x, (n - k) * p / n) + surprise(n - k - p + x, (n - k) * (n - p) / n))
+        strongest[tried] = np.maximum(strongest[tried], ratio)
+    best = np.argsort(-strongest, kind="stable")[:most]
+    return known[best[strongest[best] >= enough]]
+
+
 def fit(examples: list[np.ndarray], labels: np.ndarray, factors: int = 4, most_terms: int = 512, steps: int = 400,
         rate: float = 0.05, decay: float = 1e-3, seed: int = 5) -> FactorizationMachine:
-    """Fit by Adam on all examples at once. Without examples of both labels, every score is the labels' smoothed mean."""
+    """Fit by Adam on all examples at once. Without examples of both labels, every score is the labels' smoothed mean.
+
+    Up to ``most_terms`` terms are chosen by themselves, and as many for what they add to one of those.
+    """
     labels = np.asarray(labels, float)
     chosen = choose_terms(examples, labels, most_terms) if 0 < labels.sum() < len(labels) else np.zeros(0, int)
+    if len(chosen):
+        chosen = np.concatenate([chosen, choose_partners(examples, labels, chosen, most_terms)])
     base = (labels.sum() + 0.5) / (len(labels) + 5)
     model = FactorizationMachine(chosen, float(np.log(base / (1 - base))), np.zeros(len(chosen)),
                                  np.random.default_rng(seed).normal(0, 0.05, (len(chosen), factors)))

@@ -117,6 +117,21 @@ def test_toxicity_needs_pairs_of_terms():
     assert ((model.logits(present) > 0) == (labels == 1)).all()
 
 
+def test_toxicity_of_a_pair_with_a_word_common_in_clean_texts():
+    """Term 1 is in a fifth of all texts and as often in clean ones; only together with term 2 is it toxic."""
+    draw = np.random.default_rng(14)
+    ambiguous, vile = draw.random(8000) < 0.025, draw.random(8000) < 0.05
+    common = draw.random(8000) < np.where(vile, 0.1, 0.2)
+    labels = (common & ambiguous | vile).astype(float)
+    examples = [np.append(np.flatnonzero([False, *held]), np.unique(draw.integers(10, 3000, 30)))
+                for held in zip(common, ambiguous, vile)]
+    assert 1 not in toxicity.choose_terms(examples, labels, 512)
+    model = toxicity.fit(examples, labels)
+    assert len(model.chosen) < 20
+    present = np.array([np.isin(model.chosen, e) for e in examples], float)
+    assert ((model.logits(present) > 0) == (labels == 1)).all()
+
+
 def test_toxicity_scores(spark):
     pick = random.Random(11)
     plain = [f"w{i}" for i in range(200)]
