@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterflow.llm import (bpe, embedding_dedup, language_id, mixing, nearest, simhash, suffix_dedup, token_counts,
-                             toxicity, url_rules)
+from counterflow.llm import (bpe, embedding_dedup, filter_audit, language_id, licenses, mixing, nearest, simhash,
+                             source_audit, suffix_dedup, token_counts, toxicity, url_rules)
 from counterflow.sources.tables import read_table
 
 URL_RULES = [url_rules.UrlRule("block", "net", "/"), url_rules.UrlRule("allow", "example.net", "/en/"),
@@ -78,3 +78,20 @@ def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints over three-word shingles differ by up to three bits."""
     return simhash.simhash_groups(read_table(spark, tables_dir, "documents"), shingle_words=3, max_distance=3)
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names or states, and where it names them."""
+    return licenses.summarise_licences(licenses.scan_licences(read_table(spark, tables_dir, "documents")))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return source_audit.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, in each of their 120 orders."""
+    counts = filter_audit.failure_counts(read_table(spark, tables_dir, "documents"), filter_audit.text_failures(F.col("text")),
+                                         copies="E", labels=read_table(spark, tables_dir, "labels"))
+    return filter_audit.filter_orders(counts, "ABCDE")
