@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from counterflow.llm.components import stored
 
 SCALE = 1_000_000_000  # rates are whole billionths
 SMOOTHING = 5  # added to every count
+SHARD_BYTES = 6_000_000  # text sorted at a time; a longer text is sorted alone
 
 # Bytes of words, A-Z in lower case; what separates words is 0.
 _LETTERS = np.arange(256, dtype=np.uint8)
@@ -59,12 +61,18 @@ def sort_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tup
     return order, first
 
 
-def _count_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(lang, source, term, docs, count)`` of each batch of ``(lang, source, text)``."""
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that the texts of each add up to ``SHARD_BYTES`` or little more than one text."""
     for batch in batches:
+        begun = np.cumsum(pc.binary_length(batch.column(2)).to_numpy(zero_copy_only=False)) // SHARD_BYTES
+        cuts = [*np.flatnonzero(_changes(begun)).tolist(), batch.num_rows]
+        yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(lang, source, term, docs, count)`` of each shard of ``(lang, source, text)``."""
+    for batch in _shards(batches):
         texts = batch.column(2).cast(pa.large_string())
-        if not len(texts):
-            continue
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         body = texts.buffers()[2]
         data = _LETTERS[np.frombuffer(body, np.uint8)[offsets[0]:offsets[-1]]] if body else np.zeros(0, np.uint8)
@@ -107,7 +115,7 @@ def term_counts(documents: DataFrame, least_documents: int = 30, text_column: st
     """
     rows = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for name, c in
                               (("lang", lang_column), ("source", source_column), ("text", text_column))])
-    shards = rows.mapInArrow(_count_shard, "lang string, source string, term string, docs long, count long")
+    shards = rows.mapInArrow(_count_words, "lang string, source string, term string, docs long, count long")
     by_source = shards.groupBy("lang", "term", "source").agg(F.sum("docs").alias("docs"), F.sum("count").alias("count"))
     return (by_source.groupBy("lang", "term")
             .agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "count")).alias("counts"))
