@@ -3,6 +3,7 @@
 from counterflow.functions.columns import (
     add_fractional_days,
     age_days,
+    at_utc,
     day_of,
     decimal_comma,
     elapsed,
@@ -25,12 +26,13 @@ from counterflow.functions.columns import (
     wall_clock,
     wall_clock_micros,
     within_days,
+    within_local_days,
 )
 
 __all__ = [
-    "add_fractional_days", "age_days", "day_of", "decimal_comma", "elapsed", "empty_to_null",
+    "add_fractional_days", "age_days", "at_utc", "day_of", "decimal_comma", "elapsed", "empty_to_null",
     "format_day", "format_minute", "render",
     "instant_micros", "int_div", "parse_decimal", "parse_integer", "parse_local_time",
     "parse_zoned_time", "round_even", "safe_divide", "utc_bounds_of_local_days",
-    "utc_day", "wall_clock", "wall_clock_micros", "merge_days", "on_days", "within_days",
+    "utc_day", "wall_clock", "wall_clock_micros", "merge_days", "on_days", "within_days", "within_local_days",
 ]

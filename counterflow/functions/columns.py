@@ -87,6 +87,11 @@ def wall_clock_micros(ntz: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch_wall_clock(), _col(ntz))
 
 
+def at_utc(ts: Column | str) -> Column:
+    """The wall-clock time in UTC at an instant, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), epoch_wall_clock())
+
+
 def wall_clock(text: str) -> Column:
     """A timestamp_ntz literal from ``YYYY-MM-DD HH:MM:SS`` text."""
     return F.lit(text).cast("timestamp_ntz")
@@ -108,8 +113,7 @@ def day_of(ts: Column | str, tz: str | None = None) -> Column:
         return F.to_date(c)
     if tz.upper() == "UTC":
         return utc_day(c)
-    utc_wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch_wall_clock())
-    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock))
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), at_utc(c)))
 
 
 def instant_micros(value: datetime) -> int:
@@ -202,6 +206,15 @@ def within_days(ts: Column | str, ranges: list[tuple[date, date]]) -> Column:
     return condition
 
 
+def within_local_days(ts: Column | str, ranges: list[tuple[date, date]], tz: str = "UTC") -> Column:
+    """An instant falls on one of the day ranges of ``tz``; plain range tests that reach Parquet."""
+    condition = F.lit(False)
+    for first, last in ranges:
+        start, end = (F.timestamp_micros(F.lit(instant_micros(bound))) for bound in utc_bounds_of_local_days(first, last, tz))
+        condition = condition | ((_col(ts) >= start) & (_col(ts) < end))
+    return condition
+
+
 def on_days(day: Column | str, ranges: list[tuple[date, date]]) -> Column:
     """A date column falls on one of the day ranges (partition pruning on a ``day`` column)."""
     tests = [_col(day).between(F.lit(first), F.lit(last)) for first, last in ranges]

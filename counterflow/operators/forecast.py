@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from counterflow.functions import (
     add_fractional_days,
+    at_utc,
     day_of,
     format_day,
+    format_minute,
     instant_micros,
     int_div,
     safe_divide,
@@ -205,9 +207,9 @@ def select_regions(done: DataFrame, ids: list[int] | None = None, columns: list[
     return rows.select(*(columns or REGION_FIGURES))
 
 
-def date_after(start: date, days: Column) -> Column:
+def date_after(start: date | Column, days: Column) -> Column:
     """``start + days`` as a date; NULL outside the years 1 to 9999."""
-    target = F.lit((start - date(1970, 1, 1)).days) + days
+    target = F.unix_date(start if isinstance(start, Column) else F.lit(start)) + days
     return F.when(target.between(MIN_UNIX_DAY, MAX_UNIX_DAY), F.date_from_unix_date(target.cast("int")))
 
 
@@ -218,11 +220,12 @@ def latest_pair(diff: DataFrame) -> DataFrame:
     return diff.groupBy("region_id").agg(picked.alias("_p")).select("region_id", "_p.*")
 
 
-def summary_figures(measure: str, days: int, as_of: datetime) -> list[Column]:
+def summary_figures(measure: str, days: int, as_of: datetime | Column) -> list[Column]:
     """Reached, remaining, start value, gain, gain per day, days left and done date.
 
     The done date is the UTC date of ``as_of`` plus the whole days left.
     """
+    start = day_of(as_of, "UTC") if isinstance(as_of, Column) else local_date(as_of, "UTC")
     reached = F.col(measure)
     remaining = F.col("population") - reached
     start_value = F.col(f"past_{measure}")
@@ -236,7 +239,7 @@ def summary_figures(measure: str, days: int, as_of: datetime) -> list[Column]:
         gain.alias("gain"),
         (gain.cast("double") / days).alias("gain_per_day"),
         days_left.alias("days_left"),
-        date_after(local_date(as_of, "UTC"), days_left).alias("done_date"),
+        date_after(start, days_left).alias("done_date"),
     ]
 
 
@@ -265,6 +268,35 @@ def forecast_report(progress: DataFrame, as_of: datetime, tz: str = "UTC", days:
     ).withColumn("done_text", format_day("done_date"))
 
 
+def first_reports(progress: DataFrame, runs: DataFrame, tz: str = "UTC", days: int = 28,
+                  measure: str = "started") -> DataFrame:
+    """Each region's forecast report for a day, as made by the first run that could make it.
+
+    ``runs`` has a row ``(as_of, path)`` for each run, in that order; ``progress`` the rows known, with ``arrived``, the
+    run that brought each, or NULL for rows that were there before. A run reports on the day before it, from the
+    rows that had arrived by then, as ``forecast_report`` does; ``published_at`` is its ``as_of``. All runs are worked
+    out in one pass, however many there are.
+    """
+    run = F.struct("as_of", "path")
+    asked = runs.select(run.alias("run"), F.date_sub(day_of("as_of", tz), 1).alias("report_day"))
+    rows = progress.select("region_id", "region_name", "reported_at", "population", measure, "arrived",
+                           day_of("reported_at", tz).alias("day"))
+
+    def latest(days_back: int, name: str, *columns: str) -> DataFrame:
+        met = asked.withColumn("day", F.date_sub("report_day", days_back)).join(rows, "day")
+        return (met.where(F.col("arrived").isNull() | (F.col("arrived") <= F.col("run")))
+                .groupBy("run", "report_day", "region_id").agg(F.max_by(F.struct(*columns), "reported_at").alias(name)))
+
+    pairs = latest(0, "now", "region_name", "population", measure).join(
+        latest(days, "past", measure), ["run", "report_day", "region_id"])
+    first = pairs.groupBy("report_day", "region_id").agg(F.min_by(F.struct("run", "now", "past"), "run").alias("p"))
+    figures = first.select("report_day", "region_id", "p.now.*", F.col(f"p.past.{measure}").alias(f"past_{measure}"),
+                           F.col("p.run.as_of").alias("published_at"))
+    return (figures.select("report_day", "region_id", "region_name", *summary_figures(measure, days, F.col("published_at")),
+                           "published_at")
+            .withColumn("done_text", format_day("done_date")))
+
+
 def freshness(progress: DataFrame, as_of: datetime, tz: str = "UTC",
               periods: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Whether each region has both compared days stored, per period."""
@@ -279,6 +311,27 @@ def freshness(progress: DataFrame, as_of: datetime, tz: str = "UTC",
     )
 
 
+def forecast_page(report: DataFrame, days: int = 28) -> DataFrame:
+    """The page of each published report: ``(region_id, report_day, published_at, done_text, updated_text, page)``.
+
+    Figures are plain digits; what isn't known reads ``unknown``.
+    """
+    def shown(column: Column | str) -> Column:
+        return F.coalesce((F.col(column) if isinstance(column, str) else column).cast("string"), F.lit("unknown"))
+
+    updated = format_minute(at_utc("published_at"))
+    page = F.format_string(
+        "%s\n\nExpected to be done: %s\n"
+        f"This date extrapolates the last {days} days linearly.\n\n"
+        "Inhabitants: %s\nReached: %s\nRemaining: %s\n"
+        f"Reached {days} days earlier: %s\nGain since then: %s\nGain per day: %s\nDays left at that pace: %s\n\n"
+        "Updated: %s UTC\n",
+        shown("region_name"), shown("done_text"), shown("population"), shown("reached"), shown("remaining"),
+        shown("start_value"), shown("gain"), shown(F.round("gain_per_day", 1)), shown("days_left"), shown(updated))
+    return report.select("region_id", "report_day", "published_at", "done_text", updated.alias("updated_text"),
+                         page.alias("page"))
+
+
 def report_text(report: DataFrame, days: int = 28) -> DataFrame:
     """Render each region's forecast as one readable paragraph."""
     text = F.format_string(

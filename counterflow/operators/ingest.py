@@ -199,24 +199,25 @@ def conform_progress_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _key_window() -> Window:
+def _key_window(order: list[str]) -> Window:
     """Records of one key in landing order; records without a parsable key stand alone."""
     has_key = F.col("reported_at").isNotNull() & F.col("region_id").isNotNull()
     alone = F.when(~has_key, F.struct("path", "record_no"))
-    return Window.partitionBy("reported_at", "region_id", alone).orderBy("path", "record_no")
+    return Window.partitionBy("reported_at", "region_id", alone).orderBy(*order)
 
 
-def classify_progress_records(conformed: DataFrame, stored: DataFrame) -> DataFrame:
+def classify_progress_records(conformed: DataFrame, stored: DataFrame,
+                              order: list[str] = ["path", "record_no"]) -> DataFrame:
     """Mark each record ``known`` (skipped unchecked), ``new`` or ``rejected``.
 
     A record is known when its key parses and is stored already or was taken
-    by an earlier record (path, then record order). The earlier-record test is
+    by an earlier record (by ``order``). The earlier-record test is
     a rank over a window per key: a key's records are the few deliveries that
     repeat it, and the window keeps later filters from being pushed into the
     typing step, which is evaluated once.
     """
     has_key = F.col("reported_at").isNotNull() & F.col("region_id").isNotNull()
-    ranked = conformed.withColumn("_rank", F.row_number().over(_key_window()))
+    ranked = conformed.withColumn("_rank", F.row_number().over(_key_window(order)))
     stored_keys = stored.select(*PROGRESS_KEY).distinct().withColumn("_stored", F.lit(True))
     joined = ranked.join(stored_keys, PROGRESS_KEY, "left")
     known = has_key & (F.coalesce(F.col("_stored"), F.lit(False)) | (F.col("_rank") > 1))

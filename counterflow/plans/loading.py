@@ -7,23 +7,25 @@ file counts as loaded only after its rows are stored. Every write is an append
 of rows selected by an anti join against what is stored, so a rerun or a
 restart after a failure appends nothing twice (one writer per table).
 
-Before anything is written the outputs are checkpointed to the shared
-``spark.checkpoint.dir``: the audit then reflects the table as it was before
-this load, and archives are unpacked once even though several outputs use them.
+Before anything is written the outputs are kept on shared storage: the audit
+then reflects the table as it was before this load, and archives are unpacked
+once even though several outputs use them. With a ``Journal`` a run that was
+stopped is continued with these very outputs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterflow.functions import merge_days, on_days, within_days
+from counterflow.functions import merge_days, on_days, utc_day, within_days, within_local_days
+from counterflow.journal import Checkpoints, Journal, ensure_checkpoint_dir, path_exists, read_or_empty
 from counterflow.operators import ingest
 from counterflow.schemas import PROGRESS_COLUMNS, PROGRESS_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, SNAPSHOT_SCHEMA
-from counterflow.session import checkpoint_root
 from counterflow.sources import archives as arc
 from counterflow.sources import timeline as tl
 
@@ -53,7 +55,8 @@ def _unchanged(df: DataFrame) -> DataFrame:
 
 def plan_district_load(files: DataFrame, stored: DataFrame, completed: DataFrame | None = None,
                        materialize: Callable[[DataFrame], DataFrame] = _unchanged,
-                       arrival_order: bool = False, literal_bounds: bool = False) -> DistrictLoadPlan:
+                       arrival_order: bool = False, literal_bounds: bool = False,
+                       unpacked: DataFrame | None = None) -> DistrictLoadPlan:
     """What a load of ``files`` into ``stored`` appends, rejects and reports.
 
     Archives already loaded are skipped: those whose batch id a stored row
@@ -68,7 +71,9 @@ def plan_district_load(files: DataFrame, stored: DataFrame, completed: DataFrame
     instead of path order: the order in which a stream sees them. With
     ``literal_bounds`` the calendar days of the candidates are computed first
     (one small aggregation) so that the stored side is cut to those days at the
-    Parquet scan, however far apart a late historical copy puts them.
+    Parquet scan, however far apart a late historical copy puts them; and the
+    archives to read are named to the scan, unless there are very many.
+    ``unpacked`` holds the records of archives that were opened already.
     """
     listing = arc.archive_listing(files.select("path"))
     if arrival_order:
@@ -82,7 +87,11 @@ def plan_district_load(files: DataFrame, stored: DataFrame, completed: DataFrame
     if completed is not None:
         loaded = loaded.join(completed.select("batch_id"), "batch_id", "left_semi")
     to_read = ingest.skip_loaded_batches(first_paths, loaded).select(F.col("first_path").alias("path"), "batch_id")
-    unpacked = materialize(arc.unpack_archives(arc.with_content(files, to_read)))
+    if unpacked is None:
+        chosen = arc.chosen_files(files, materialize(to_read)) if literal_bounds else arc.with_content(files, to_read)
+        unpacked = materialize(arc.unpack_archives(chosen))
+    else:
+        unpacked = unpacked.join(to_read.select("path"), "path", "left_semi").select(*unpacked.columns)
     conformed = ingest.conform_district_records(arc.member_records(unpacked))
     valid = ingest.valid_rows(conformed)
     if arrival_order:
@@ -105,24 +114,10 @@ def plan_district_load(files: DataFrame, stored: DataFrame, completed: DataFrame
     return DistrictLoadPlan(listing, first_paths, loaded, unpacked, conformed, first, appended, audit_rows)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, registered with the context."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the file system that holds it."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 DAY_PARTITION = "day"
 
 
@@ -143,13 +138,6 @@ def is_day_partitioned(spark: SparkSession, table: str) -> bool:
     return any(child.getPath().getName().startswith(f"{DAY_PARTITION}=") for child in children)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one of ``schema`` before its first write."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 AUDIT_SCHEMA = ("path string, batch_id string, status string, records bigint, inserted bigint, "
                 "duplicates bigint, rejected bigint, empty boolean")
 
@@ -168,9 +156,27 @@ def completed_batches(spark: SparkSession, table: DataFrame, audit: str) -> Data
     return read_or_empty(spark, earlier, "batch_id string").unionByName(read)
 
 
+def append_absent(spark: SparkSession, rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose key the table at ``table`` lacks; returns them, as they were kept for the write."""
+    known = read_or_empty(spark, table, rows.schema).select(*keys)
+    absent = _checkpoint(rows.join(known, keys, "left_anti").select(*rows.columns))
+    append_rows(absent, table)
+    return absent
+
+
+def changed_outcomes(spark: SparkSession, outcomes: DataFrame, audit: str) -> DataFrame:
+    """The audit rows that tell something new: files not audited before, or with another status.
+
+    That a file is skipped because it was read before is nothing new.
+    """
+    known = read_or_empty(spark, audit, AUDIT_SCHEMA).select(F.col("path").alias("_path"), F.col("status").alias("_status"))
+    repeated = (F.col("status") == F.col("_status")) | ((F.col("status") == "skipped") & (F.col("_status") == arc.READ))
+    return outcomes.join(known, (F.col("path") == F.col("_path")) & repeated, "left_anti")
+
+
 @dataclass
 class LoadResult:
-    """Counts of one load and its appended rows (checkpointed, in stored layout)."""
+    """Counts of one load and its new rows (in stored layout, kept until the journal is cleared)."""
     appended: int
     quarantined: int
     audited: int | None
@@ -178,37 +184,48 @@ class LoadResult:
 
 
 def load_district_archives(spark: SparkSession, files: DataFrame, table: str, quarantine: str,
-                           audit: str, arrival_order: bool = False,
-                           partition_by_day: bool | None = None) -> LoadResult:
+                           audit: str, arrival_order: bool = False, partition_by_day: bool | None = None,
+                           journal: Journal | Checkpoints | None = None, unpacked: DataFrame | None = None) -> LoadResult:
     """Append new readings of ``files`` to the snapshot table at ``table``.
 
     ``partition_by_day`` keeps the table in ``day=...`` folders (the calendar
     day of ``observed_at``), so that loads and incidence refreshes read only
     the days they touch; by default an existing table keeps its layout and a
     new one is written flat. Asking for the other layout of an existing table
-    is an error, as one table cannot mix both.
+    is an error, as one table cannot mix both. A file gets an audit row when its
+    outcome changes. With a ``journal``, a load that was stopped is continued:
+    the same rows count as new, whatever part of them is stored already.
     """
     ensure_checkpoint_dir(spark)
+    journal = journal or Checkpoints()
     partitioned = is_day_partitioned(spark, table)
     if partition_by_day is not None and path_exists(spark, table) and partition_by_day != partitioned:
         raise ValueError(f"{table} is {'' if partitioned else 'not '}partitioned by day")
     if partition_by_day and not path_exists(spark, table):
         partitioned = True
     stored = read_or_empty(spark, table, SNAPSHOT_SCHEMA)
-    completed = completed_batches(spark, stored, audit)
-    plan = plan_district_load(files, stored, completed, materialize=_checkpoint, arrival_order=arrival_order,
-                              literal_bounds=True)
-    known = read_or_empty(spark, quarantine, plan.quarantine.schema).select("path", "record_no")
-    quarantined = _checkpoint(plan.quarantine.join(known, ["path", "record_no"], "left_anti")
-                              .select(*plan.quarantine.columns))
-    rows = plan.appended.select(*SNAPSHOT_COLUMNS)
+
+    @cache
+    def plan() -> DistrictLoadPlan:
+        return plan_district_load(files, stored, completed_batches(spark, stored, audit), materialize=_checkpoint,
+                                  arrival_order=arrival_order, literal_bounds=True, unpacked=unpacked)
+
+    rows = journal.once("readings", lambda: plan().appended.select(*SNAPSHOT_COLUMNS))
+    rejected = journal.once("rejected", lambda: plan().quarantine)
+    outcomes = journal.once("outcomes", lambda: plan().audit)
+    missing = rows
+    if journal.resumed:
+        days = [r.day for r in rows.select(F.to_date("observed_at").alias("day")).distinct().collect()]
+        missing = _checkpoint(ingest.new_rows(rows, stored, SNAPSHOT_KEY,
+                                              stored_filter=within_days("observed_at", merge_days(days))))
     if partitioned:
-        append_rows(rows.withColumn(DAY_PARTITION, F.to_date("observed_at")), table, [DAY_PARTITION])
+        append_rows(missing.withColumn(DAY_PARTITION, F.to_date("observed_at")), table, [DAY_PARTITION])
     else:
-        append_rows(rows, table)
-    append_rows(quarantined, quarantine)
-    append_rows(plan.audit, audit)
-    return LoadResult(rows.count(), quarantined.count(), plan.audit.count(), rows)
+        append_rows(missing, table)
+    quarantined = append_absent(spark, rejected, quarantine, ["path", "record_no"])
+    changed = _checkpoint(changed_outcomes(spark, outcomes, audit))
+    append_rows(changed, audit)
+    return LoadResult(rows.count(), quarantined.count(), changed.count(), rows)
 
 
 @dataclass
@@ -225,41 +242,75 @@ class ProgressLoadPlan:
         return ingest.progress_audit(self.tokens, self.classified)
 
 
-def plan_progress_load(files: DataFrame, stored: DataFrame,
-                       materialize: Callable[[DataFrame], DataFrame] = _unchanged,
-                       spread: bool = True) -> ProgressLoadPlan:
-    """Classify every delivered record as known, new or rejected against ``stored``."""
-    tokens = materialize(tl.tokenize_deliveries(files, spread))
+def plan_progress_load(files: DataFrame, stored: DataFrame, materialize: Callable[[DataFrame], DataFrame] = _unchanged,
+                       arrival_order: bool = False, literal_bounds: bool = False) -> ProgressLoadPlan:
+    """Classify every delivered record as known, new or rejected against ``stored``.
+
+    Records count in path order, or with ``arrival_order`` in order of ``modified_at``, then path; that time is then a
+    column of the records. With ``literal_bounds`` the delivered days are computed first (one small aggregation), so
+    that only the stored keys of those days are read.
+    """
+    tokens = materialize(tl.tokenize_deliveries(files))
     conformed = ingest.conform_progress_records(tl.delivery_records(tokens))
-    return ProgressLoadPlan(tokens, materialize(ingest.classify_progress_records(conformed, stored)))
+    order = ["path", "record_no"]
+    if arrival_order:
+        conformed = conformed.join(files.select("path", "modified_at"), "path")
+        order = ["modified_at", *order]
+    if literal_bounds:
+        conformed = materialize(conformed)
+        days = [r.day for r in conformed.select(utc_day(F.col("reported_at")).alias("day")).distinct().collect() if r.day]
+        stored = stored.where(within_local_days("reported_at", merge_days(days)))
+    return ProgressLoadPlan(tokens, materialize(ingest.classify_progress_records(conformed, stored, order)))
 
 
 class UnparsableDeliveryError(ValueError):
     """A delivery holds a record that does not parse under a key not stored yet."""
 
 
+def refuse_rejected(classified: DataFrame) -> None:
+    """Raise an error that names the first records rejected, if there are any."""
+    failures = classified.where("outcome = 'rejected'").select("path", "record_no").limit(5).collect()
+    if failures:
+        listed = ", ".join(f"{r.path} record {r.record_no}" for r in failures)
+        raise UnparsableDeliveryError(f"unparsable records under new keys: {listed}")
+
+
+def append_progress(spark: SparkSession, rows: DataFrame, table: str, resumed: bool) -> None:
+    """Append new progress rows; in a load that is continued, only those still missing."""
+    append_absent(spark, rows, table, PROGRESS_KEY) if resumed else append_rows(rows, table)
+
+
+PROGRESS_AUDIT_SCHEMA = ("path string, records bigint, new_rows bigint, known bigint, rejected bigint, "
+                         "header_only boolean, header_repaired boolean")
+
+
+def append_progress_audit(spark: SparkSession, outcomes: DataFrame, audit: str) -> None:
+    """Append the deliveries' audit rows; one that was audited before needs new rows to get another."""
+    known = read_or_empty(spark, audit, PROGRESS_AUDIT_SCHEMA).select(
+        F.col("path").alias("_path"), F.col("new_rows").alias("_new_rows"))
+    repeated = (F.col("new_rows") == 0) | (F.col("new_rows") == F.col("_new_rows"))
+    append_rows(_checkpoint(outcomes.join(known, (F.col("path") == F.col("_path")) & repeated, "left_anti")), audit)
+
+
 def load_progress_timeline(spark: SparkSession, files: DataFrame, table: str, audit: str,
-                           spread: bool = True) -> LoadResult:
+                           journal: Journal | Checkpoints | None = None) -> LoadResult:
     """Append the unseen rows of ``files`` to the progress table at ``table``.
 
-    Nothing is written when any record under a new key fails to parse. One
-    aggregation over the checkpointed classification gives both the failure
-    check and the appended count.
+    Nothing is written when any record under a new key fails to parse. With a
+    ``journal``, a load that was stopped is continued with the same rows.
     """
     ensure_checkpoint_dir(spark)
-    stored = read_or_empty(spark, table, PROGRESS_SCHEMA)
-    # Only the classification is checkpointed; the audit tokenises the files again,
-    # which for a delivery or a few costs less than writing the tokens out.
-    plan = plan_progress_load(files, stored, spread=spread)
-    plan = ProgressLoadPlan(plan.tokens, _checkpoint(plan.classified))
-    outcome = F.col("outcome")
-    stats = plan.classified.agg(F.count_if(outcome == "new").alias("new"),
-                                F.count_if(outcome == "rejected").alias("rejected")).first()
-    if stats.rejected:
-        failures = plan.classified.where(outcome == "rejected").select("path", "record_no").limit(5).collect()
-        listed = ", ".join(f"{r.path} record {r.record_no}" for r in failures)
-        raise UnparsableDeliveryError(f"unparsable records under new keys: {listed}")
-    new = plan.new_rows.select(*PROGRESS_COLUMNS)
-    append_rows(new, table)
-    append_rows(plan.audit, audit)
-    return LoadResult(stats.new, 0, None, new)
+    journal = journal or Checkpoints()
+
+    @cache
+    def plan() -> ProgressLoadPlan:
+        stored = read_or_empty(spark, table, PROGRESS_SCHEMA)
+        made = plan_progress_load(files, stored, materialize=_checkpoint, literal_bounds=True)
+        refuse_rejected(made.classified)
+        return made
+
+    new = journal.once("progress", lambda: plan().new_rows.select(*PROGRESS_COLUMNS))
+    outcomes = journal.once("deliveries", lambda: plan().audit)
+    append_progress(spark, new, table, journal.resumed)
+    append_progress_audit(spark, outcomes, audit)
+    return LoadResult(new.count(), 0, None, new)

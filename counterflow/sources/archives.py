@@ -236,6 +236,21 @@ def with_content(files: DataFrame, targets: DataFrame) -> DataFrame:
     return spread_files(files.select("path", "content")).join(targets.select("path", "batch_id"), "path")
 
 
+MOST_NAMED = 1000  # files that are named one by one in a scan's filter
+
+
+def chosen_files(files: DataFrame, targets: DataFrame) -> DataFrame:
+    """As ``with_content``, but contents are cut to the targets at the scan, before anything is shuffled.
+
+    Only a load of very many archives at once, which needs most of what it scans, joins instead.
+    """
+    names = [row.path for row in targets.select("path").limit(MOST_NAMED + 1).collect()]
+    if len(names) > MOST_NAMED:
+        return with_content(files, targets)
+    named = files.where(F.col("path").isin(names)).select("path", "content")
+    return spread_files(named.withColumn("batch_id", batch_id(file_name())))
+
+
 def member_records(unpacked: DataFrame) -> DataFrame:
     """The data records of readable archives."""
     return unpacked.where(F.col("record_no") > 0).select(

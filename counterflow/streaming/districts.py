@@ -1,36 +1,35 @@
 """Load district archives as they land and keep the rolling incidence current.
 
 Each micro-batch runs the batch load against the stored table as it stands,
-with files ordered by arrival. The load is an anti join plus append, so a
-replayed micro-batch (after a crash between the write and the checkpoint
-commit) appends nothing twice; no state store is needed.
+with files ordered by arrival. Its archives are opened once; their records are
+kept in a journal beside the stream's checkpoint until the micro-batch is
+finished, so one that was stopped goes on with the same records, and every write
+leaves out what is stored already.
+
+Incidence is derived from daily maxima, not from the readings themselves. Each
+load adds the maxima of its own readings to the table of daily maxima; reading it
+merges them. A maximum counted twice stays the same, so a repeated write does no
+harm, and a district that reports every few seconds costs one row a load and day.
 
 The incidence table is partitioned by ``day``. New readings on day ``d`` change
 the daily values of ``d``, the deltas of ``d`` and ``d + 1`` and therefore the
 incidence of days ``d .. d + 8``; only those partitions are recomputed, from the
-stored readings of ``d - 8 .. d + 8``, and overwritten in place. The days come
-from the micro-batch's own archives, so a replay after a failure refreshes
-the same days without scanning the stored table for them.
+daily maxima of ``d - 8 .. d + 8``, and overwritten in place.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from counterflow.functions import merge_days, on_days, within_days
+from counterflow.functions import merge_days, on_days
+from counterflow.journal import Journal, ensure_checkpoint_dir, path_exists, read_or_empty
 from counterflow.operators import incidence as inc
 from counterflow.operators import ingest
-from counterflow.plans.loading import (
-    DAY_PARTITION,
-    ensure_checkpoint_dir,
-    load_district_archives,
-    path_exists,
-    read_or_empty,
-)
+from counterflow.plans.loading import completed_batches, load_district_archives
 from counterflow.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from counterflow.sources import archives as arc
 from counterflow.streaming.landing import landed_file_stream
@@ -46,61 +45,79 @@ def rolling_incidence_of(readings: DataFrame) -> DataFrame:
     return inc.rolling_incidence(inc.daily_peak(inc.implied_population(readings)), ROLLING_DAYS)
 
 
+DAILY_SCHEMA = "total bigint, rate double, population bigint, area_name string, area_id bigint, day date"
+
+
+def daily_maxima_table(incidence_table: str) -> str:
+    """Where the daily maxima behind an incidence table are kept."""
+    return f"{incidence_table.rstrip('/')}_daily"
+
+
+def add_daily_maxima(readings: DataFrame, daily_table: str) -> None:
+    """Add the daily maxima of some readings to those kept."""
+    (inc.daily_peak(inc.implied_population(readings)).repartition("day").write.mode("append").partitionBy("day")
+     .parquet(daily_table))
+
+
+def daily_maxima(spark: SparkSession, daily_table: str) -> DataFrame:
+    """One row per name, code and day, as ``daily_peak`` over all readings gives them."""
+    kept = read_or_empty(spark, daily_table, DAILY_SCHEMA)
+    return kept.groupBy("area_name", "area_id", "day").agg(
+        *[F.max(c).alias(c) for c in ("total", "rate", "population")]).select(*inc.DAILY_COLUMNS)
+
+
 def write_incidence(incidence: DataFrame, path: str) -> None:
     """Overwrite only the ``day`` partitions present in ``incidence``."""
-    (incidence.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (incidence.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 
 def initialise_incidence(spark: SparkSession, table: str, incidence_table: str) -> None:
-    """Compute the full incidence once, unless an incidence table with data exists.
+    """Compute the daily maxima and the full incidence once, from the readings stored before the first load.
 
-    A stopped write commits no data file (it may leave an empty folder), so the
-    file list tells a finished initialisation from an interrupted one without
-    running a job.
+    A note beside the tables tells a finished initialisation from one that was stopped, which is simply repeated.
     """
-    if path_exists(spark, incidence_table) and \
-            spark.read.schema(INCIDENCE_SCHEMA).parquet(incidence_table).inputFiles():
+    note = f"{daily_maxima_table(incidence_table)}_complete"
+    if path_exists(spark, note) and spark.read.schema("complete boolean").parquet(note).inputFiles():
         return
     stored = read_or_empty(spark, table, SNAPSHOT_SCHEMA).select(*SNAPSHOT_COLUMNS)
-    write_incidence(rolling_incidence_of(stored), incidence_table)
-
-
-def batch_reading_days(batch: DataFrame) -> list[date]:
-    """Calendar days of the valid readings in a micro-batch's archives, loaded now or before.
-
-    Skipped archives count too, so a replayed micro-batch names the same days
-    as its first attempt. At most one value per calendar day.
-    """
-    listing = arc.loadable(arc.archive_listing(batch.select("path"))).select("path", "batch_id")
-    unpacked = arc.unpack_archives(arc.with_content(batch, listing))
-    valid = ingest.valid_rows(ingest.conform_district_records(arc.member_records(unpacked)))
-    return [r.day for r in valid.select(F.to_date("observed_at").alias("day")).distinct().collect()]
+    add_daily_maxima(stored, daily_maxima_table(incidence_table))
+    write_incidence(inc.rolling_incidence(daily_maxima(spark, daily_maxima_table(incidence_table)), ROLLING_DAYS),
+                    incidence_table)
+    spark.createDataFrame([(True,)], "complete boolean").coalesce(1).write.mode("append").parquet(note)
 
 
-def refresh_incidence(spark: SparkSession, table: str, incidence_table: str, days: list[date]) -> int:
-    """Recompute the incidence of the days that readings on ``days`` affect; returns their number.
+def refresh_incidence(spark: SparkSession, new: DataFrame, incidence_table: str) -> int:
+    """Bring the incidence up to date with ``new`` readings; returns the number of days recomputed.
 
-    Only the stored readings of ``d - 8 .. d + 8`` are read (day ranges pushed
-    to the Parquet scan), and only the ``day`` partitions ``d .. d + 8`` are
-    rewritten.
+    Only the daily maxima of ``d - 8 .. d + 8`` around each day ``d`` of new readings are read, and only the ``day``
+    partitions ``d .. d + 8`` are rewritten.
     """
+    days = [r.day for r in new.select(F.to_date("observed_at").alias("day")).distinct().collect()]
     if not days:
         return 0
+    add_daily_maxima(new, daily_maxima_table(incidence_table))
     affected = sorted({d + timedelta(days=k) for d in days for k in range(INCIDENCE_REACH + 1)})
-    ranges = merge_days(days, INCIDENCE_REACH, INCIDENCE_REACH)
-    readings = spark.read.schema(SNAPSHOT_SCHEMA).parquet(table)
-    cut = within_days("observed_at", ranges)
-    if DAY_PARTITION in readings.columns:
-        cut = cut & on_days(DAY_PARTITION, ranges)
-    readings = readings.where(cut).select(*SNAPSHOT_COLUMNS)
+    daily = daily_maxima(spark, daily_maxima_table(incidence_table)).where(
+        on_days("day", merge_days(days, INCIDENCE_REACH, INCIDENCE_REACH)))
     # One row per calendar day, so the list is small by construction.
     affected_days = spark.createDataFrame([(d,) for d in affected], "day date")
-    refreshed = rolling_incidence_of(readings).join(F.broadcast(affected_days), "day", "left_semi")
+    refreshed = inc.rolling_incidence(daily, ROLLING_DAYS).join(F.broadcast(affected_days), "day", "left_semi")
     write_incidence(refreshed.select(*inc.INCIDENCE_COLUMNS), incidence_table)
     return len(affected)
 
 
+def unpack_once(spark: SparkSession, batch: DataFrame, table: str, audit: str, journal: Journal) -> DataFrame:
+    """The records of the micro-batch's archives that were not loaded before, from opening each archive once."""
+    def unpacked() -> DataFrame:
+        stored = read_or_empty(spark, table, SNAPSHOT_SCHEMA)
+        loaded = ingest.stored_batches(stored).join(completed_batches(spark, stored, audit), "batch_id", "left_semi")
+        landed = arc.loadable(arc.archive_listing(batch.select("path")))
+        return arc.unpack_archives(arc.with_content(batch, landed.join(loaded, "batch_id", "left_anti")))
+
+    return journal.once("unpacked", unpacked)
+
+
 def in_turns(batch: DataFrame) -> list[list[str]]:
     """The micro-batch's paths in arrival order, cut wherever a batch id would come twice.
 
@@ -137,13 +154,20 @@ def stream_district_archives(spark: SparkSession, landing: str | DataFrame, tabl
         initialise_incidence(spark, table, incidence_table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{checkpoint}/loads/{batch_id}"
+        opened = Journal(spark, folder)
+        unpacked = unpack_once(spark, batch, table, audit, opened)
         turns = in_turns(batch)
-        for paths in turns:
+        journals = [opened]
+        for number, paths in enumerate(turns):
             files = batch if len(turns) == 1 else batch.where(F.col("path").isin(paths))
-            load_district_archives(spark, files, table, quarantine, audit, arrival_order=True,
-                                   partition_by_day=partition_by_day)
-        if incidence_table:
-            refresh_incidence(spark, table, incidence_table, batch_reading_days(batch))
+            journals.append(Journal(spark, f"{folder}/{number}"))
+            loaded = load_district_archives(spark, files, table, quarantine, audit, arrival_order=True,
+                                            partition_by_day=partition_by_day, journal=journals[-1], unpacked=unpacked)
+            if incidence_table:
+                refresh_incidence(spark, loaded.rows, incidence_table)
+        for journal in journals:
+            journal.clear()
 
     files = (landed_file_stream(spark, landing, max_files_per_trigger, reader_options=reader_options)
              if isinstance(landing, str) else landing)

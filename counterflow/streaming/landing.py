@@ -9,10 +9,7 @@ may land at any time and must still be loaded.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from counterflow.schemas import LANDED_FILE_SCHEMA
 from counterflow.sources.tables import is_folder, landed_file_columns
@@ -54,10 +51,3 @@ def landed_table_stream(spark: SparkSession, folder: str, files: str = "*.parque
         folder, files = table, "*"
     return (spark.readStream.schema(LANDED_FILE_SCHEMA).option("pathGlobFilter", files)
             .option("maxFileAge", max_file_age).parquet(folder))
-
-
-def arrivals(batch: DataFrame) -> dict[str, datetime]:
-    """When each file of a micro-batch landed, in UTC; ordered by that time, then by path."""
-    rows = batch.select("path", F.unix_micros("modified_at").alias("micros")).collect()
-    return {row.path: datetime.fromtimestamp(row.micros / 1_000_000, tz=timezone.utc)
-            for row in sorted(rows, key=lambda row: (row.micros, row.path.encode()))}
