@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from counterflow.functions import merge_days, on_days, utc_day, within_days, within_local_days
 from counterflow.journal import Checkpoints, Journal, ensure_checkpoint_dir, path_exists, read_or_empty
 from counterflow.operators import ingest
-from counterflow.schemas import PROGRESS_COLUMNS, PROGRESS_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_KEY, SNAPSHOT_SCHEMA
+from counterflow.schemas import (PROGRESS_COLUMNS, PROGRESS_KEY, PROGRESS_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_KEY,
+                                 SNAPSHOT_SCHEMA)
 from counterflow.sources import archives as arc
 from counterflow.sources import timeline as tl
 

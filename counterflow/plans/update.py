@@ -1,7 +1,7 @@
 """The regular update of a store as one job: load both feeds, refresh the incidence, publish the day's forecasts.
 
-``update_store`` keeps four tables below one folder current: ``snapshots``, ``progress``, ``incidence`` and ``reports``,
-next to the quarantine and audit tables of both loads. What an update is going to write is kept in a journal before it
+``update_store`` keeps the tables below one folder current that the single updates of ``counterflow.streaming`` keep too:
+readings, progress rows, incidence and daily reports, with the quarantine and audit tables of both loads. What an update is going to write is kept in a journal before it
 writes, so the next call continues an update that was stopped, with the same rows and the same ``as_of``, and then makes
 its own.
 """
@@ -21,12 +21,14 @@ from counterflow.schemas import PROGRESS_SCHEMA, SNAPSHOT_SCHEMA
 from counterflow.streaming.districts import INCIDENCE_SCHEMA, initialise_incidence, refresh_incidence
 from counterflow.streaming.progress import REPORT_SCHEMA, write_report
 
+TABLES = {"snapshots": "district_counts", "progress": "progress_rows", "incidence": "incidence", "reports": "daily_reports"}
+
 
 def rows_per_day(spark: SparkSession, store: str) -> DataFrame:
     """``(store, day, stored_rows)`` for the four tables; one column of each is read."""
     tables = [("snapshots", SNAPSHOT_SCHEMA, F.to_date("observed_at")), ("progress", PROGRESS_SCHEMA, utc_day("reported_at")),
               ("incidence", INCIDENCE_SCHEMA, F.col("day")), ("reports", REPORT_SCHEMA, F.col("report_day"))]
-    counts = [read_or_empty(spark, f"{store}/{name}", schema).groupBy(day.alias("day")).agg(F.count("*").alias("stored_rows"))
+    counts = [read_or_empty(spark, f"{store}/{TABLES[name]}", schema).groupBy(day.alias("day")).agg(F.count("*").alias("stored_rows"))
               .select(F.lit(name).alias("store"), "day", "stored_rows") for name, schema, day in tables]
     return counts[0].union(counts[1]).union(counts[2]).union(counts[3])
 
@@ -34,11 +36,11 @@ def rows_per_day(spark: SparkSession, store: str) -> DataFrame:
 def _update(spark: SparkSession, store: str, archives: DataFrame, deliveries: DataFrame, as_of: datetime,
             journal: Journal) -> DataFrame:
     before = journal.once("before", lambda: rows_per_day(spark, store))
-    loaded = load_district_archives(spark, archives, f"{store}/snapshots", f"{store}/quarantine", f"{store}/archive_audit",
-                                    journal=journal)
+    loaded = load_district_archives(spark, archives, f"{store}/district_counts", f"{store}/district_quarantine",
+                                    f"{store}/district_audit", journal=journal)
     refresh_incidence(spark, loaded.rows, f"{store}/incidence")
-    load_progress_timeline(spark, deliveries, f"{store}/progress", f"{store}/delivery_audit", journal=journal)
-    write_report(forecast_report(read_or_empty(spark, f"{store}/progress", PROGRESS_SCHEMA), as_of), f"{store}/reports")
+    load_progress_timeline(spark, deliveries, f"{store}/progress_rows", f"{store}/progress_audit", journal=journal)
+    write_report(forecast_report(read_or_empty(spark, f"{store}/progress_rows", PROGRESS_SCHEMA), as_of), f"{store}/daily_reports")
     known = before.withColumnRenamed("stored_rows", "known_rows")
     # Rows are added or replaced, never removed, so each day's gain is the number of new keys.
     gains = rows_per_day(spark, store).join(known, ["store", "day"], "left").select(
@@ -55,7 +57,7 @@ def update_store(spark: SparkSession, store: str, archives: DataFrame, deliverie
     """
     ensure_checkpoint_dir(spark)
     store = store.rstrip("/")
-    initialise_incidence(spark, f"{store}/snapshots", f"{store}/incidence")
+    initialise_incidence(spark, f"{store}/district_counts", f"{store}/incidence")
     while True:
         finished = read_or_empty(spark, f"{store}/_updates/finished", "as_of bigint")
         journal = Journal(spark, f"{store}/_updates/{finished.count()}")

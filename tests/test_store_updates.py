@@ -35,3 +35,16 @@ def test_progress_update_and_reports_twice(spark, scratch_dir):
         main(["report", store, "--as-of", as_of])
     days = [row.report_day for row in spark.read.parquet(f"{store}/daily_reports").collect()]
     assert sorted(days) == [date(2021, 3, 30), date(2021, 3, 31)]
+
+
+def test_all_in_one_job(spark, scratch_dir):
+    """Both feeds and the report, after an update of the districts alone; a second run adds nothing."""
+    landing, store = os.path.join(scratch_dir, "landing"), f"{scratch_dir}/store"
+    # Made-up files: eight days of a district, March of a region.
+    _land(f"{landing}/districts", "data (1).zip", _archive([_day(1, "Nord", d, 10 * d) for d in range(1, 9)]), datetime(2021, 3, 9, 9))
+    march = [(f"2021-03-{d:02d}T23:59:59+00:00", 1, 1000, 10 * d) for d in range(1, 32)]
+    _land(f"{landing}/progress", "timeline.csv", _delivery(march), datetime(2021, 4, 1, 10))
+    main(["districts", store, "--landing", f"{landing}/districts"])
+    for _ in range(2):
+        main(["all", store, "--landing", landing, "--as-of", "2021-04-01T12:00"])
+        assert _counts(spark, store, "district_counts", "district_audit", "progress_rows", "daily_reports") == [8, 1, 31, 1]
