@@ -24,9 +24,12 @@ from counterflow.llm import pieces
 
 
 class PrefixEncoder:
-    """Encodes and decodes with a byte-level BPE tokenizer given as its JSON definition."""
+    """Encodes and decodes with a byte-level BPE tokenizer given as its JSON definition.
 
-    def __init__(self, definition: str):
+    It remembers the results of the latest pre-tokens, up to twice ``remembered`` of them.
+    """
+
+    def __init__(self, definition: str, remembered: int = 50_000):
         spec = json.loads(definition)
         model = spec["model"]
         if model["type"] != "BPE" or (spec["pre_tokenizer"] or {}).get("type") != "ByteLevel" or spec["normalizer"]:
@@ -38,14 +41,14 @@ class PrefixEncoder:
         self.added = pieces.added_tokens(definition)
         self.bytes = ({i: bytes(alphabet[c] for c in token) for i, token in self.tokens.items()}
                       | {i: text.encode() for text, i in self.added.items()})
-        self.decimal = {i: str(i) for i in self.bytes}
         self.suffixes = ahocorasick.Automaton()
         for token, i in model["vocab"].items():
             self.suffixes.add_word(token, (i, len(token)))
         self.suffixes.make_automaton()
         self.fits = pieces.Memo(self._fits, limit=200_000)
         self.cut, self.split = pieces.splitter(definition), pieces.pre_tokens(definition)
-        self.of_piece = pieces.Memo(self.encode_piece)
+        self.of_piece = pieces.Memo(lambda piece: self.written(self.encode_piece(piece)), remembered)
+        self.of_added = {text: self.written([i]) for text, i in self.added.items()}
 
     def merged(self, parts: list[str]) -> list[str]:
         """The parts after all merges, lowest rank first; used on one or two tokens' characters only."""
@@ -76,21 +79,30 @@ class PrefixEncoder:
             at -= length
         return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
+    def written(self, ids: list[int]) -> tuple[list[int], str, bytes]:
+        """The ids, the same in decimal with commas between, and the bytes that they stand for."""
+        return ids, ",".join(map(str, ids)), b"".join(map(self.bytes.__getitem__, ids))
+
+    def encode_parts(self, text: str) -> list[tuple[list[int], str, bytes]]:
+        """What ``written`` gives for every pre-token and added token of the text."""
+        parts: list[tuple[list[int], str, bytes]] = []
         for added, part in self.cut(text):
             if added:
-                ids.append(self.added[part])
+                parts.append(self.of_added[part])
             else:
-                ids.extend(chain.from_iterable(map(self.of_piece.__getitem__, self.split(part))))
-        return ids
+                parts.extend(map(self.of_piece.__getitem__, self.split(part)))
+        # Texts are cut at added tokens, which can leave empty parts.
+        return [part for part in parts if part[0]]
+
+    def encode(self, text: str) -> list[int]:
+        return list(chain.from_iterable(ids for ids, _, _ in self.encode_parts(text)))
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", errors="replace")
 
 
 def _map_texts(documents: DataFrame, tokenizer_path: str, id_column: str, text_column: str, columns: str,
-               derive: Callable[[PrefixEncoder, str], tuple]) -> DataFrame:
+               derive: Callable[[PrefixEncoder, str], tuple], remembered: int) -> DataFrame:
     """One result row per document, made from its text by ``derive`` on the executors."""
     shared = documents.sparkSession.sparkContext.broadcast(pieces.read_definition(tokenizer_path))
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
@@ -98,7 +110,7 @@ def _map_texts(documents: DataFrame, tokenizer_path: str, id_column: str, text_c
                         *((f.name, to_arrow_type(f.dataType)) for f in StructType.fromDDL(columns))])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = pieces.worker_state(PrefixEncoder, shared.value)
+        bpe = pieces.worker_state(PrefixEncoder, shared.value, remembered)
         for batch in batches:
             # A few hundred texts at a time, so that a batch of long ones doesn't hold all their ids at once.
             for start in range(0, batch.num_rows, 256):
@@ -112,29 +124,30 @@ def _map_texts(documents: DataFrame, tokenizer_path: str, id_column: str, text_c
 
 
 def encode_texts(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
+                 text_column: str = "text", remembered: int = 50_000) -> DataFrame:
     """``(id, ids array<int>, decoded string)`` for every row: the whole text's token ids, and those ids decoded.
 
     A null text counts as empty and gives no ids; repeated rows are encoded each; other columns are ignored.
+    Workers remember up to twice ``remembered`` pre-tokens, at about 250 bytes each.
     """
     def both(bpe: PrefixEncoder, text: str) -> tuple:
         ids = bpe.encode(text)
         return ids, bpe.decode(ids)
 
-    return _map_texts(documents, tokenizer_path, id_column, text_column, "ids array<int>, decoded string", both)
+    return _map_texts(documents, tokenizer_path, id_column, text_column, "ids array<int>, decoded string", both, remembered)
 
 
 def encoding_digests(documents: DataFrame, tokenizer_path: str, id_column: str = "doc_id",
-                     text_column: str = "text") -> DataFrame:
+                     text_column: str = "text", remembered: int = 300_000) -> DataFrame:
     """``(id, n_tokens, ids_sha256, decoded_sha256)``: digests of ``encode_texts``, without moving the ids.
 
     ``ids_sha256`` is of the decimal ids joined by commas, ``decoded_sha256`` of the decoded text in UTF-8.
     """
     def digests(bpe: PrefixEncoder, text: str) -> tuple:
-        ids = bpe.encode(text)
-        written = ",".join(map(bpe.decimal.__getitem__, ids))
-        return (len(ids), hashlib.sha256(written.encode()).hexdigest(),
-                hashlib.sha256(bpe.decode(ids).encode()).hexdigest())
+        ids, written, data = zip(*bpe.encode_parts(text)) if text else ((), (), ())
+        decoded = b"".join(data).decode("utf-8", errors="replace")
+        return (sum(map(len, ids)), hashlib.sha256(",".join(written).encode()).hexdigest(),
+                hashlib.sha256(decoded.encode()).hexdigest())
 
     return _map_texts(documents, tokenizer_path, id_column, text_column,
-                      "n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
+                      "n_tokens long, ids_sha256 string, decoded_sha256 string", digests, remembered)
