@@ -21,11 +21,12 @@ from counterflow.llm.embedding_dedup import usable
 class CollisionIndex:
     """Sorted projections of a block of vectors, lifted by ``longest``, the greatest norm in the whole table."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float, projections: int = 64, width: float = 0.55,
-                 growth: float = 1.15, slack: float = 1.9, seed: int = 11):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float, projections: int = 24, width: float = 1.0,
+                 growth: float = 1.2, slack: float = 1.0, seed: int = 11):
         self.ids, self.vectors, self.lift = ids, vectors, longest
         self.width, self.growth, self.slack = width, growth, slack
         lifted = vectors / longest
+        self.coarse = lifted.astype(np.float32)
         rest = np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", lifted, lifted)))
         self.lines = np.random.default_rng(seed).normal(size=(projections, vectors.shape[1] + 1))
         values = np.column_stack([lifted, rest]) @ self.lines.T
@@ -38,46 +39,49 @@ class CollisionIndex:
         count = len(self.lines)
         return count * chance - self.slack * math.sqrt(count * chance * (1 - chance))
 
-    def search(self, query: np.ndarray, most: int, skip: object = None) -> list[tuple[float, int]]:
-        """``(score, position)`` of the nearest found. Windows widen until the last of them is nearer than their radius."""
-        norm = math.sqrt(float(query @ query))
-        centre = self.lines[:, :-1] @ (query / norm)
-        counts, checked = np.zeros(len(self.ids), np.int32), np.zeros(len(self.ids), bool)
-        checked[self.ids == skip] = True
-        found_at, scores = np.zeros(0, np.int64), np.zeros(0)
-        opened = [(start, start) for start in map(np.searchsorted, self.sorted, centre)]
-        radius, least = 0.9, self.threshold()
-        while True:
-            fresh = []
-            for line, (low, high) in enumerate(opened):
-                start = int(np.searchsorted(self.sorted[line], centre[line] - self.width * radius, "left"))
-                end = int(np.searchsorted(self.sorted[line], centre[line] + self.width * radius, "right"))
-                start, end = min(start, low), max(end, high)
-                fresh += [self.order[line, start:low], self.order[line, high:end]]
-                opened[line] = (start, end)
-            counts += np.bincount(np.concatenate(fresh), minlength=len(counts)).astype(np.int32)
-            new = np.flatnonzero((counts >= least) & ~checked)
-            checked[new] = True
-            found_at = np.concatenate([found_at, new])
-            scores = np.concatenate([scores, self.vectors[new] @ query])
-            if checked.all() or all(low == 0 and high == len(counts) for low, high in opened):
-                break
-            if len(scores) >= most:
-                last = np.partition(scores, len(scores) - most)[len(scores) - most]
-                if 2 - 2 * last / (norm * self.lift) <= radius ** 2:
-                    break
-            radius *= self.growth
-        if len(scores) > most:  # what could be among the first, whatever the rounding of the products so far
-            last = np.partition(scores, len(scores) - most)[len(scores) - most]
-            found_at = found_at[scores >= last - 1e-9 * norm * self.lift]
-        # Summed row by row, so that equal vectors get equal scores.
-        scores = (self.vectors[found_at] * query).sum(axis=1)
-        best = np.lexsort((self.ids[found_at], -scores))[:most]
-        return [(float(scores[i]), int(found_at[i])) for i in best]
-
-
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, most: int = 20, block_rows: int = 32_768,
-                    query_rows: int = 256, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+    def search(self, queries: np.ndarray, most: int, skip: np.ndarray) -> list[np.ndarray]:
+        """Positions of the nearest found for each query, but not its own id in ``skip``; the caller ranks them.
+
+        All windows widen together. A query is done when the last of its ``most`` nearest is nearer than their radius.
+        Candidates are compared in single precision, with room for its error, so a few more than ``most`` can be left.
+        """
+        units = queries / np.sqrt(np.einsum("ij,ij->i", queries, queries))[:, None]
+        asked = units.astype(np.float32)
+        centre = units @ self.lines[:, :-1].T
+        low = np.column_stack([np.searchsorted(line, c) for line, c in zip(self.sorted, centre.T)])
+        high, counts = low.copy(), np.zeros((len(queries), len(self.ids)), np.int16)
+        found, scores = [np.zeros(0, np.int64)] * len(queries), [np.zeros(0, np.float32)] * len(queries)
+        for i, own in enumerate(skip):
+            counts[i, self.ids == own] = np.iinfo(np.int16).min  # never collides often enough
+        waiting, radius, least = np.arange(len(queries)), 0.9, self.threshold()
+        while len(waiting):
+            reach, still = self.width * radius, []
+            start = np.column_stack([np.searchsorted(l, c - reach, "left") for l, c in zip(self.sorted, centre[waiting].T)])
+            end = np.column_stack([np.searchsorted(l, c + reach, "right") for l, c in zip(self.sorted, centre[waiting].T)])
+            for i, starts, ends in zip(waiting.tolist(), start, end):
+                fresh = [part for line, s, l, h, e in zip(self.order, starts, low[i], high[i], ends) for part in (line[s:l], line[h:e])]
+                before = counts[i] >= least
+                counts[i] += np.bincount(np.concatenate(fresh), minlength=len(self.ids)).astype(np.int16)
+                new = np.flatnonzero((counts[i] >= least) & ~before)
+                found[i] = np.concatenate([found[i], new])
+                scores[i] = np.concatenate([scores[i], self.coarse[new] @ asked[i]])
+                low[i], high[i] = starts, ends
+                if len(scores[i]) >= most:
+                    last = np.partition(scores[i], len(scores[i]) - most)[len(scores[i]) - most]
+                    if 2 - 2 * last <= radius ** 2:
+                        continue
+                if (ends - starts < len(self.ids)).any():
+                    still.append(i)
+            waiting, radius = np.array(still, int), radius * self.growth
+        for i, score in enumerate(scores):
+            if len(score) > most:
+                last = np.partition(score, len(score) - most)[len(score) - most]
+                found[i] = found[i][score >= last - 1e-5]
+        return found
+
+
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, most: int = 20, block_rows: int = 16_384,
+                    query_rows: int = 2048, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """``(query_id, rank, id, score)``: for each query its ``most`` nearest found in ``vectors``, nearest first.
 
     ``score`` is the inner product in double precision; ties go to the smaller id. A query never finds its own id. Vectors
@@ -101,10 +105,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, most: int = 20, bloc
         found = []
         for length, same in block.groupby(block["vector"].str.len()):
             index = CollisionIndex(same["id"].to_numpy(), np.array(same["vector"].tolist(), np.float64), longest)
-            for query_id, query in zip(wanted["id"], wanted["vector"]):
-                if len(query) == length:
-                    found += [(query_id, index.ids[at], score)
-                              for score, at in index.search(np.asarray(query, np.float64), most, query_id)]
+            alike = wanted[wanted["vector"].str.len() == length]
+            if alike.empty:
+                continue
+            asked = np.array(alike["vector"].tolist(), np.float64)
+            for query_id, query, near in zip(alike["id"], asked, index.search(asked, most, alike["id"].to_numpy())):
+                # Summed row by row, so that equal vectors get equal scores.
+                scores = (index.vectors[near] * query).sum(axis=1)
+                best = np.lexsort((index.ids[near], -scores))[:most]
+                found += zip([query_id] * len(best), index.ids[near[best]], scores[best])
         return pd.DataFrame(found, columns=["query_id", "id", "score"])
 
     near = held.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInPandas(
