@@ -37,6 +37,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(jvm_path)
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this run made."""
+    files, jvm_path = _locate(spark, path)
+    files.delete(jvm_path, True)
+
+
 def _read_text(spark: SparkSession, path: str) -> str | None:
     """The text of a small file; None if there is no such file."""
     files, jvm_path = _locate(spark, path)
@@ -102,6 +108,5 @@ class Journal:
     def clear(self) -> None:
         """Delete what this object wrote; nothing that an earlier run left."""
         for path in reversed(self.made):
-            files, jvm_path = _locate(self.spark, path)
-            files.delete(jvm_path, True)
+            delete(self.spark, path)
         self.made = []
