@@ -35,7 +35,7 @@ class Memo(dict):
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
-            if isinstance(key, str) and len(key) > 200:  # long junk rarely comes twice
+            if isinstance(key, (str, bytes)) and len(key) > 200:  # long junk rarely comes twice
                 return value
         if len(self) >= self.limit:
             self.older = dict(self)

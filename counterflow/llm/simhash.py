@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from counterflow.llm.components import components, stored
 
 BITS = 64
+HOT_PARTS = 1000  # a fingerprint that more than one in so many rows share is joined in several parts
 
 
 def fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -> int:
@@ -37,14 +38,16 @@ def fingerprint(text: str | None, shingle_words: int = 3, seed: int = 42) -> int
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """``(id, fingerprint long)`` for every row; a null text has no words."""
+    """``(id, text_hash, fingerprint long)`` for every row; a null text has no words. ``text_hash`` is Spark's ``xxhash64``."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], names=["id", "fingerprint"])
+            found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.int64())],
+                                             names=["id", "text_hash", "fingerprint"])
 
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(each, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
+    rows = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"),
+                            F.col(text_column).alias("text"))
+    return rows.mapInArrow(each, f"id {rows.schema['id'].dataType.simpleString()}, text_hash long, fingerprint long")
 
 
 def _signed(value: int) -> int:
@@ -82,17 +85,24 @@ def close_pairs(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
 
 def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
-    """``(id, fingerprint string, component_id)`` for every row of ``documents``.
+    """``(id, fingerprint string, component_id, text_hash)`` for every row of ``documents``.
 
     Fingerprints link at ``max_distance`` or fewer differing bits, equal ones always; ``component_id`` is the smallest
     id reachable over links, the row's own included. Texts without words share fingerprint zero. Copies are
-    joined by their fingerprint before pairs are looked for. Other columns are ignored.
+    joined by their fingerprint before pairs are looked for. Other columns are ignored. ``text_hash`` tells texts under one
+    id apart.
     """
     marked = stored(fingerprints(documents, shingle_words, id_column, text_column))
-    distinct = stored(marked.groupBy("fingerprint").agg(F.min("id").alias("id")))
+    distinct = stored(marked.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     grouped = components(close_pairs(distinct, max_distance))
+    shares = F.greatest(F.lit(1), F.ceil(F.col("copies") * HOT_PARTS / F.lit(max(marked.count(), 1)))).cast("int")
     of_class = distinct.join(grouped, distinct["id"] == grouped["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return marked.join(of_class, "fingerprint").select(
+        "fingerprint", F.coalesce("component", "id").alias("component_id"),
+        F.explode(F.sequence(F.lit(0), shares - 1)).alias("part"))
+    # At most HOT_PARTS fingerprints can have more than one part, so this list is short.
+    hot = F.broadcast(distinct.where(shares > 1).select(F.col("fingerprint").alias("hot"), shares.alias("parts")))
+    dealt = marked.join(hot, F.col("fingerprint") == F.col("hot"), "left").withColumn(
+        "part", F.pmod(F.xxhash64("id", "text_hash"), F.coalesce("parts", F.lit(1))).cast("int"))
+    return dealt.join(of_class, ["fingerprint", "part"]).select(
         F.col("id").alias(id_column), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-        "component_id")
+        "component_id", "text_hash")

@@ -13,7 +13,7 @@ move each byte of the corpus a hundred times, so the work is narrowed first, wit
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -39,17 +39,28 @@ def _ids(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def _ranks(ids: np.ndarray, twins: np.ndarray) -> np.ndarray:
+    """The place of each document in the order of ids; different texts under one id are documents of their own."""
+    place = np.unique(ids, return_inverse=True)[1]
+    if not len(twins) or (twins == twins[0]).all():
+        return place
+    order = np.lexsort((twins, place))
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.cumsum(_changes(place[order], twins[order]))
+    return ranks
+
+
 def _list_anchors(length: int):
     """Anchors of each text. Within a batch, anchors with surroundings seen earlier are settled and merged."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = _ids(batch.column(0))
-            found = [find_anchors(np.frombuffer(text.as_buffer(), np.uint8), length) for text in batch.column(1)]
+            found = [find_anchors(np.frombuffer(text.as_buffer(), np.uint8), length) for text in batch.column(2)]
             if not found:
                 continue
             doc = np.repeat(np.arange(len(ids)), [len(f["at"]) for f in found])
             at, low, high, key, context = (np.concatenate([f.pop(c) for f in found]) for c in ("at", "low", "high", "key", "context"))
-            rank = np.unique(ids, return_inverse=True)[1][doc]
+            rank = _ranks(ids, _ids(batch.column(1)))[doc]
             order = np.lexsort((low, rank, context, key))
             first = _changes(key[order], context[order])
             leader = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
@@ -68,8 +79,8 @@ def _list_anchors(length: int):
             route = np.where(settled, (doc[rows] + 1) * 0x9E3779B97F4A7C1 + low[rows], key[rows])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(route, pa.int64()), pa.array(context[rows], pa.int64()), batch.column(0).take(pa.array(doc[rows])),
-                 pa.array(at[rows], pa.int32()), pa.array(low[rows], pa.int32()), pa.array(ends, pa.int32()), pa.array(settled)],
-                names=["route", "context", "id", "at", "low", "high", "settled"])
+                 batch.column(1).take(pa.array(doc[rows])), pa.array(at[rows], pa.int32()), pa.array(low[rows], pa.int32()), pa.array(ends, pa.int32()), pa.array(settled)],
+                names=["route", "context", "id", "twin", "at", "low", "high", "settled"])
     return each
 
 
@@ -79,10 +90,10 @@ def _meet(part_rows: int):
     The first of several surroundings of one gram stay open, numbered in parts of ``part_rows``. The last such row
     of a batch waits for the next one.
     """
-    names = ["route", "context", "id", "at", "low", "high", "settled"]
+    names = ["route", "context", "id", "twin", "at", "low", "high", "settled"]
 
     def result(rows: pa.Table, is_open: np.ndarray, part: np.ndarray) -> pa.Table:
-        return rows.select(names[2:6]).append_column("open", pa.array(is_open)).append_column("part", pa.array(part, pa.int32()))
+        return rows.select(names[2:7]).append_column("open", pa.array(is_open)).append_column("part", pa.array(part, pa.int32()))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, known, count = None, False, 0  # known: the waiting row's gram came before, ``count`` times
@@ -90,10 +101,10 @@ def _meet(part_rows: int):
             table = pa.Table.from_batches([batch])
             if waiting is not None:
                 table = pa.concat_tables([waiting, table])
-            route, context, ids, _, low, _, settled = (_ids(table.column(n).combine_chunks()) for n in names)
+            route, context, ids, twins, _, low, _, settled = (_ids(table.column(n).combine_chunks()) for n in names)
             first = _changes(route, context, settled) | settled
             leader = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
-            keep = settled | (ids != ids[leader]) | (low != low[leader])
+            keep = settled | (ids != ids[leader]) | (twins != twins[leader]) | (low != low[leader])
             is_open, part = np.zeros(len(first), bool), np.zeros(len(first), np.int64)
             heads = np.flatnonzero(first & ~settled)
             waiting = None
@@ -119,7 +130,7 @@ def _surroundings(length: int):
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lead, part, body, low, doc = [], [], [], [], []
-            for i, (text, places) in enumerate(zip(batch.column(1), batch.column(2))):
+            for i, (text, places) in enumerate(zip(batch.column(2), batch.column(3))):
                 data = text.as_buffer().to_pybytes()
                 for place in places.as_py():
                     lead.append(data[place["at"]:place["at"] + GRAM])
@@ -128,8 +139,9 @@ def _surroundings(length: int):
                     low.append(place["low"])
                     doc.append(i)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(lead, pa.binary()), pa.array(part, pa.int32()), batch.column(0).take(pa.array(doc, pa.int64())), pa.array(low, pa.int32()),
-                 pa.array(body, pa.binary())], names=["lead", "part", "id", "low", "body"])
+                [pa.array(lead, pa.binary()), pa.array(part, pa.int32()), batch.column(0).take(pa.array(doc, pa.int64())),
+                 batch.column(1).take(pa.array(doc, pa.int64())), pa.array(low, pa.int32()), pa.array(body, pa.binary())],
+                names=["lead", "part", "id", "twin", "low", "body"])
     return each
 
 
@@ -176,7 +188,7 @@ def _compare_bucket(bucket: pa.Table, length: int, parted: np.ndarray) -> Iterat
     row = np.repeat(np.arange(len(ids)), counts)
     inner = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts, place = np.repeat(np.cumsum(sizes) - sizes, counts) + inner, low[row] + inner
-    rank = np.unique(ids, return_inverse=True)[1][row]
+    rank = _ranks(ids, _ids(bucket.column("twin").combine_chunks()))[row]
     tied, group = equal_strings(data, starts, length)
     order = np.lexsort((place[tied], rank[tied], group))
     tied, group = tied[order], group[order]
@@ -194,11 +206,11 @@ def _compare_bucket(bucket: pa.Table, length: int, parted: np.ndarray) -> Iterat
     rows = np.concatenate([runs[heads], asked])
     done = np.arange(len(rows)) < len(heads)
     yield pa.RecordBatch.from_arrays(
-        [bucket.column("id").combine_chunks().take(pa.array(row[rows])), pa.array(place[rows], pa.int32()),
+        [*(bucket.column(c).combine_chunks().take(pa.array(row[rows])) for c in ("id", "twin")), pa.array(place[rows], pa.int32()),
          pa.array(np.concatenate([place[runs[tails]], place[asked]]), pa.int32()), pa.array(done),
          pa.array(np.concatenate([place[runs[heads]], first]), pa.int64()),
          pa.array(np.concatenate([row[runs[heads]], second]), pa.int64())],
-        names=["id", "low", "high", "done", "first", "second"])
+        names=["id", "twin", "low", "high", "done", "first", "second"])
 
 
 def _compare_buckets(length: int, part_rows: int):
@@ -210,7 +222,7 @@ def _compare_buckets(length: int, part_rows: int):
         held, strings = [], 0
         for batch in batches:
             held.append(pa.Table.from_batches([batch]))
-            strings += sum(len(body) for body in batch.column(4).to_pylist()) - (length - 1) * batch.num_rows
+            strings += sum(len(body) for body in batch.column(5).to_pylist()) - (length - 1) * batch.num_rows
             if strings >= BUCKET_STRINGS:
                 bucket = pa.concat_tables(held)
                 last = int(starts(bucket)[-1])
@@ -251,43 +263,56 @@ def _cut(length: int, readable: bool):
                 removed.append(len(data) - len(rest))
                 spans.append(count)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(kept, pa.string() if readable else pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
-                names=["id", "kept", "n_removed", "n_spans"])
+                [batch.column(0), pa.array(kept, pa.string() if readable else pa.binary()), pa.array(removed, pa.int64()),
+                 pa.array(spans, pa.int64()), *batch.columns[3:]], names=["id", "kept", "n_removed", "n_spans", *batch.schema.names[3:]])
     return each
 
 
 def remove_repeats(documents: DataFrame, length: int = 100, part_rows: int = 50_000, readable: bool = False,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text", carried: Sequence[str] = ()) -> DataFrame:
     """``(id, kept binary, n_removed, n_spans)`` for every row of ``documents``.
 
+    Columns named in ``carried`` come along as fields of one more column of that name.
+
     Removes each UTF-8 byte covered by a string of ``length`` bytes (64 or more) that also starts earlier: in a document
     with a smaller id, or further ahead in the same one. Strings are judged on the whole input and never cross
     documents. ``kept`` holds the remaining bytes joined, which can part a character at a cut; with ``readable`` it is a string without such parts. ``n_spans`` counts the
     runs removed. A null text is empty. A row without an id is kept whole and compared with nothing; rows that
-    repeat an id are taken for copies of one document. Other columns are ignored. ``part_rows`` bounds how many
+    repeat id and text are taken for copies of one document, and different texts under one id for documents that
+    follow each other. Other columns are ignored. ``part_rows`` bounds how many
     suffixes with the same beginning are sorted together; it doesn't change the result.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+                            *([F.struct(*carried).alias("carried")] if carried else []))
     kind = rows.schema["id"].dataType.simpleString()
     texts = rows.where(F.col("id").isNotNull())
-    anchors = texts.mapInArrow(_list_anchors(length), f"route long, context long, id {kind}, at int, low int, high int, settled boolean")
-    met = stored(anchors.repartition("route").sortWithinPartitions("settled", "route", "context", "id", "low")
-                 .mapInArrow(_meet(part_rows), f"id {kind}, at int, low int, high int, open boolean, part int"))
-    places = met.where("open").groupBy("id").agg(F.collect_list(F.struct("at", "low", "high", "part")).alias("places"))
-    around = texts.join(places, "id").select("id", "text", "places").mapInArrow(
-        _surroundings(length), f"lead binary, part int, id {kind}, low int, body binary")
-    compared = (around.repartitionByRange("lead", "part").sortWithinPartitions("lead", "part")
-                .mapInArrow(_compare_buckets(length, part_rows), f"id {kind}, low int, high int, done boolean, first long, second long"))
+    # Nearly always an id has one text, and then this column is constant and takes no room.
+    hashed = texts.select("id", F.xxhash64("text").alias("hash"))
+    several = hashed.groupBy("id").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high")
+    texts = texts.withColumn("twin", F.lit(0).cast("long") if several.isEmpty() else F.xxhash64("text"))
+    anchors = texts.select("id", "twin", "text").mapInArrow(
+        _list_anchors(length), f"route long, context long, id {kind}, twin long, at int, low int, high int, settled boolean")
+    met = stored(anchors.repartition("route").sortWithinPartitions("settled", "route", "context", "id", "twin", "low")
+                 .mapInArrow(_meet(part_rows), f"id {kind}, twin long, at int, low int, high int, open boolean, part int"))
+    places = met.where("open").groupBy("id", "twin").agg(F.collect_list(F.struct("at", "low", "high", "part")).alias("places"))
+    around = texts.join(places, ["id", "twin"]).select("id", "twin", "text", "places").mapInArrow(
+        _surroundings(length), f"lead binary, part int, id {kind}, twin long, low int, body binary")
+    compared = (around.repartitionByRange("lead", "part").sortWithinPartitions("lead", "part").mapInArrow(
+        _compare_buckets(length, part_rows),
+        f"id {kind}, twin long, low int, high int, done boolean, first long, second long"))
     # Strings that several buckets list are copies, and all but the first of them go.
-    earliest = F.min(F.struct("id", "low")).over(Window.partitionBy("done", "first", "second"))
-    across = compared.withColumn("earliest", earliest).where(
-        F.col("done") | (F.struct("id", "low") != F.col("earliest")))
-    found = (met.where("not open").select("id", "low", "high").union(across.select("id", "low", "high"))
-             .groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("found")))
-    schema = f"id {kind}, kept {'string' if readable else 'binary'}, n_removed long, n_spans long"
-    cut = texts.join(found, "id", "left").select("id", "text", "found").mapInArrow(_cut(length, readable), schema)
+    place = F.struct("id", "twin", "low")
+    earliest = F.min(place).over(Window.partitionBy("done", "first", "second"))
+    across = compared.withColumn("earliest", earliest).where(F.col("done") | (place != F.col("earliest")))
+    found = (met.where("not open").select("id", "twin", "low", "high").union(across.select("id", "twin", "low", "high"))
+             .groupBy("id", "twin").agg(F.collect_list(F.struct("low", "high")).alias("found")))
+    columns = ["carried"] if carried else []
+    schema = (f"id {kind}, kept {'string' if readable else 'binary'}, n_removed long, n_spans long"
+              + "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in columns))
+    cut = texts.join(found, ["id", "twin"], "left").select("id", "text", "found", *columns).mapInArrow(_cut(length, readable), schema)
     nameless = rows.where(F.col("id").isNull()).select(
-        "id", (F.col("text") if readable else F.encode("text", "utf-8")).alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
+        "id", (F.col("text") if readable else F.encode("text", "utf-8")).alias("kept"), F.lit(0).cast("long").alias("n_removed"),
+        F.lit(0).cast("long").alias("n_spans"), *columns)
     return cut.union(nameless).withColumnRenamed("id", id_column)
