@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a training corpus.
 
 ``run(spark, tables_dir)`` applies all stages to the documents; each stage's result is written to the session's shared
-checkpoint folder and read again by the next. ``doc_id`` identifies documents; those without one pass the filters and
-are left out of the mix.
+checkpoint folder, read again by the next and deleted once that one is written. Documents without an id pass through like
+all others, and different texts under one id are treated as documents of their own.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.llm import bpe, mixing, simhash, suffix_dedup, toxicity
+from counterflow.journal import delete
 from counterflow.llm.queries import SOURCE_WEIGHTS, vocabulary
 from counterflow.session import checkpoint_root
 from counterflow.sources.tables import read_table
@@ -27,8 +28,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates; of repeated rows, one."""
     groups = simhash.simhash_groups(docs, shingle_words=3, max_distance=3)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(
-        *docs.columns).dropDuplicates(["doc_id", "text"])
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("gone_id"), "text_hash")
+    return docs.join(gone, (docs["doc_id"] == F.col("gone_id")) & (F.xxhash64(docs["text"]) == F.col("text_hash")),
+                     "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,18 +38,18 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
     Documents without an id stay as they are.
     """
-    cut = suffix_dedup.remove_repeats(docs, length=100, readable=True).select(
-        F.col("doc_id").alias("cut_id"), F.col("kept").alias("kept_text"))
-    rest = docs.drop("text", "n_chars").join(cut, F.col("doc_id") == F.col("cut_id")).drop("cut_id")
-    rest = rest.withColumnRenamed("kept_text", "text").withColumn("n_chars", F.length("text").cast("long"))
-    return rest.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    cut = suffix_dedup.remove_repeats(docs, length=100, readable=True, carried=others)
+    return cut.select("doc_id", F.col("kept").alias("text"), F.length("kept").cast("long").alias("n_chars"),
+                      "carried.*").select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the weighted mix of sources takes it, up to three times."""
-    mix = mixing.mix_sources(docs, SOURCE_WEIGHTS, max_epochs=3).where("copies > 0")
-    turns = mix.select(F.col("doc_id").alias("mixed_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("turn"))
-    return docs.join(turns, F.col("doc_id") == F.col("mixed_id")).select(*docs.columns)
+    others = [c for c in docs.columns if c != "doc_id"]
+    mix = mixing.mix_sources(docs, SOURCE_WEIGHTS, max_epochs=3, carried=others).where("copies > 0")
+    return mix.select("doc_id", "carried", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "carried.*").select(
+        *docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -74,4 +76,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         written = f"{folder}/{number}"
         stage(spark, docs, tables_dir).write.parquet(written)
         docs = spark.read.parquet(written)
+        if number:
+            delete(spark, f"{folder}/{number - 1}")
     return docs
