@@ -10,8 +10,10 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from counterflow.functions import within_days
+from counterflow.operators import curves
 from counterflow.operators import incidence as inc
 from counterflow.operators import quality
 from counterflow.plans.loading import plan_district_load
@@ -163,3 +165,18 @@ def incidence_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     grown = stored.select(*SNAPSHOT_COLUMNS).unionByName(landed.select(*SNAPSHOT_COLUMNS))
     after = inc.rolling_incidence_by_code(inc.daily_by_code(inc.implied_population(grown)), ROLLING_DAYS)
     return inc.incidence_revisions(rolling_incidence_window(spark, tables_dir), after)
+
+
+def _daily_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return curves.gapless_daily_cases(inc.implied_population(_readings(spark, tables_dir)))
+
+
+def gapless_daily_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each district's new cases for every calendar day, ready for charts and models: no gaps, no negative days."""
+    return _daily_cases(spark, tables_dir).select(
+        "area_id", "day", "reported_total", *[F.round(c, 6).alias(c) for c in ("corrected_total", "new_cases")])
+
+
+def growth_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each district's waves turned, and how fast cases doubled or halved in between."""
+    return curves.growth_phases(_daily_cases(spark, tables_dir))
