@@ -190,24 +190,27 @@ class LanguageScorer:
                 ahead = next(steps, None)
         return np.log(sums[last, np.arange(len(words))])
 
-    def remember(self, words: set[str]) -> None:
-        """Score the words not seen yet."""
+    def remember(self, words: set[str]) -> dict[str, np.ndarray]:
+        """Score the words not seen yet. The scores of long ones, which rarely come twice, are returned and not kept."""
         if len(self.row_of) > self.most_words:
             self.forget()
-        new = [word for word in words if word not in self.row_of]
-        spelled = [letters(word) for word in new]
-        short = [i for i, word in enumerate(spelled) if 0 < len(word) <= self.LONG]
-        self.row_of |= dict.fromkeys((w for w, letter in zip(new, spelled) if not letter), 0)
+        new, long = {}, {}
+        for word in words:
+            if word not in self.row_of:
+                spelled = letters(word)
+                (new if len(spelled) <= self.LONG else long)[word] = spelled
+        self.row_of |= dict.fromkeys((word for word, spelled in new.items() if not spelled), 0)
+        short = [word for word, spelled in new.items() if spelled]
         for start in range(0, len(short), 10_000):
             part = short[start:start + 10_000]
-            self.row_of |= {new[i]: len(self.scores) + n for n, i in enumerate(part)}
-            self.scores = np.concatenate([self.scores, self.score_words([spelled[i] for i in part])])
-        for word, letter in zip(new, spelled):
-            if len(letter) > self.LONG:
-                arcs = self.find.arcs(letter)
-                self.row_of[word] = len(self.scores)
-                self.scores = np.concatenate(
-                    [self.scores, [[forward(arcs, len(letter), self.model[label]) for label in self.labels]]])
+            self.row_of |= {word: len(self.scores) + n for n, word in enumerate(part)}
+            self.scores = np.concatenate([self.scores, self.score_words([new[word] for word in part])])
+        return {word: self.score_long(spelled) for word, spelled in long.items()}
+
+    def score_long(self, word: str) -> np.ndarray:
+        """Log probability of a word of any length in each language."""
+        arcs = self.find.arcs(word)
+        return np.array([forward(arcs, len(word), self.model[label]) for label in self.labels])
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and score of each text."""
@@ -216,11 +219,12 @@ class LanguageScorer:
         found = []
         for start in range(0, len(texts), 256):
             split = [(text or "").lower().split() for text in texts[start:start + 256]]
-            self.remember(set().union(*split))
+            long = self.remember(set().union(*split))
             for words in split:
-                rows = np.fromiter(map(self.row_of.__getitem__, words), np.int64, len(words))
-                if rows.any():
-                    logs = self.scores[rows].sum(axis=0)
+                rows = np.fromiter((self.row_of.get(word, 0) for word in words), np.int64, len(words))
+                apart = [long[word] for word in words if word in long] if long else []
+                if rows.any() or apart:
+                    logs = self.scores[rows].sum(axis=0) + sum(apart)
                     best = int(logs.argmax())
                     found.append((self.labels[best], float(1 / np.exp(logs - logs[best]).sum())))
                 else:

@@ -110,13 +110,15 @@ def choose_partners(examples: list[np.ndarray], labels: np.ndarray, chosen: np.n
     return known[best[strongest[best] >= enough]]
 
 
-def fit(examples: list[np.ndarray], labels: np.ndarray, factors: int = 4, most_terms: int = 512, steps: int = 400,
+def fit(examples: list[np.ndarray], labels: np.ndarray, factors: int = 4, steps: int = 400,
         rate: float = 0.05, decay: float = 1e-3, seed: int = 5) -> FactorizationMachine:
     """Fit by Adam on all examples at once. Without examples of both labels, every score is the labels' smoothed mean.
 
-    Up to ``most_terms`` terms are chosen by themselves, and as many for what they add to one of those.
+    Terms are chosen by themselves and for what they add to one of those; of each kind, no more than a quarter of the
+    examples, as weights for more could not be told from chance.
     """
     labels = np.asarray(labels, float)
+    most_terms = len(labels) // 4
     chosen = choose_terms(examples, labels, most_terms) if 0 < labels.sum() < len(labels) else np.zeros(0, int)
     if len(chosen):
         chosen = np.concatenate([chosen, choose_partners(examples, labels, chosen, most_terms)])

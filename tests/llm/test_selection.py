@@ -106,6 +106,15 @@ def test_forward_sums_all_segmentations():
     assert language_id.forward(scorer.find.arcs(unknown), 500, chances) == pytest.approx(500 * np.log(1e-7))
 
 
+def test_long_words_are_scored_but_not_kept():
+    """Every text is one made-up word of its own, as in scripts without spaces."""
+    pick = random.Random(15)
+    texts = ["".join(pick.choices("ab", k=60)) for _ in range(3000)] + ["".join(pick.choices("yz", k=45)) + " yz 12" for _ in range(300)]
+    scorer = language_id.LanguageScorer({"x": {"a": 0.5, "b": 0.4, "ab": 0.1}, "y": {"y": 0.5, "z": 0.5}})
+    assert [label for label, _ in scorer.predict(texts)] == ["x"] * 3000 + ["y"] * 300
+    assert set(scorer.row_of) == {"yz", "12"} and len(scorer.scores) == 2
+
+
 def test_toxicity_needs_pairs_of_terms():
     """Two harmless terms that are toxic together: additive weights can't tell them, pair weights do."""
     pick = random.Random(10)
