@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterflow.functions import day_of, round_even
@@ -33,6 +33,11 @@ DAILY_COLUMNS = ["total", "rate", "population", "area_name", "area_id", "day"]
 INCIDENCE_COLUMNS = ["area_name", "area_id", "population", "total_diff", "incidence", "day"]
 
 
+def population_of_reading(per: int = 100_000) -> Column:
+    """The population that a reading's total and positive rate imply."""
+    return round_even(F.col("total") / F.col("rate") * per).cast("bigint")
+
+
 def implied_population(readings: DataFrame, per: int = 100_000) -> DataFrame:
     """Keep readings with a positive rate and add the population they imply.
 
@@ -43,7 +48,7 @@ def implied_population(readings: DataFrame, per: int = 100_000) -> DataFrame:
         readings.where(F.col("rate") > 0)
         .select(
             "area_name", "total", "rate", "area_id", "observed_at", "batch_id",
-            round_even(F.col("total") / F.col("rate") * per).cast("bigint").alias("population"),
+            population_of_reading(per).alias("population"),
             day_of("observed_at").alias("day"),
         )
     )

@@ -146,3 +146,9 @@ def trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_report_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the completion dates of a finished campaign's daily reports were off."""
     return pg.report_accuracy(read_table(spark, tables_dir, PROGRESS_HISTORY), tz=TZ)
+
+
+def forecast_from_past_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each region would be done if it went on like regions of the finished campaign, next to the linear estimate."""
+    return pg.past_campaign_forecast(publish_forecast_report(spark, tables_dir),
+                                     read_table(spark, tables_dir, PROGRESS_HISTORY), AS_OF, TZ)

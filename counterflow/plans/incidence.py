@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from counterflow.functions import within_days
 from counterflow.operators import curves
 from counterflow.operators import incidence as inc
-from counterflow.operators import quality
+from counterflow.operators import quality, retention
 from counterflow.plans.loading import plan_district_load
 from counterflow.schemas import SNAPSHOT_COLUMNS
 from counterflow.sources.tables import DISTRICT_ARCHIVES, DISTRICT_COUNTS, read_table
@@ -180,3 +180,8 @@ def gapless_daily_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def growth_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each district's waves turned, and how fast cases doubled or halved in between."""
     return curves.growth_phases(_daily_cases(spark, tables_dir))
+
+
+def thin_stored_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored readings that daily figures still need. ``loading.write_thinned`` makes a table of them."""
+    return retention.needed_readings(_readings(spark, tables_dir))

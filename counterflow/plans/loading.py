@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from counterflow.functions import merge_days, on_days, utc_day, within_days, within_local_days
 from counterflow.journal import Checkpoints, Journal, ensure_checkpoint_dir, path_exists, read_or_empty
 from counterflow.operators import ingest
+from counterflow.operators.retention import needed_readings
 from counterflow.schemas import (PROGRESS_COLUMNS, PROGRESS_KEY, PROGRESS_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_KEY,
                                  SNAPSHOT_SCHEMA)
 from counterflow.sources import archives as arc
@@ -157,6 +158,40 @@ def completed_batches(spark: SparkSession, table: DataFrame, audit: str) -> Data
     return read_or_empty(spark, earlier, "batch_id string").unionByName(read)
 
 
+def removed_readings(table: str) -> str:
+    """Where the keys and batch ids of readings that thinning left out of ``table`` are kept."""
+    return f"{table.rstrip('/')}_removed"
+
+
+def known_readings(spark: SparkSession, table: str) -> DataFrame:
+    """The readings of ``table`` and those that thinning left out of it, which count as stored for every load."""
+    stored, removed = read_or_empty(spark, table, SNAPSHOT_SCHEMA), removed_readings(table)
+    if not path_exists(spark, removed):
+        return stored
+    gone = spark.read.parquet(removed)
+    if DAY_PARTITION in stored.columns:
+        gone = gone.withColumn(DAY_PARTITION, F.to_date("observed_at"))
+    return stored.unionByName(gone, allowMissingColumns=True)
+
+
+def write_thinned(spark: SparkSession, table: str, thinned: str, partition_by_day: bool = False) -> None:
+    """Write the readings of ``table`` that daily figures need to ``thinned``, a new table that later loads can go on with.
+
+    What is left out is remembered beside it, so that no load appends it again. That is written first and ``table`` is
+    only read: after a stop it is whole, and a new attempt takes another place. Loads of ``table`` have to wait.
+    """
+    ensure_checkpoint_dir(spark)
+    stored = read_or_empty(spark, table, SNAPSHOT_SCHEMA)
+    kept = _checkpoint(needed_readings(stored))
+    keys = [*SNAPSHOT_KEY, "batch_id"]
+    gone = known_readings(spark, table).select(*keys).join(kept.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti")
+    gone.write.parquet(removed_readings(thinned))
+    if partition_by_day:
+        kept.withColumn(DAY_PARTITION, F.to_date("observed_at")).write.partitionBy(DAY_PARTITION).parquet(thinned)
+    else:
+        kept.write.parquet(thinned)
+
+
 def append_absent(spark: SparkSession, rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
     """Append the rows whose key the table at ``table`` lacks; returns them, as they were kept for the write."""
     known = read_or_empty(spark, table, rows.schema).select(*keys)
@@ -204,7 +239,7 @@ def load_district_archives(spark: SparkSession, files: DataFrame, table: str, qu
         raise ValueError(f"{table} is {'' if partitioned else 'not '}partitioned by day")
     if partition_by_day and not path_exists(spark, table):
         partitioned = True
-    stored = read_or_empty(spark, table, SNAPSHOT_SCHEMA)
+    stored = known_readings(spark, table)
 
     @cache
     def plan() -> DistrictLoadPlan:

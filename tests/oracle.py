@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "counterflow" / "plans" / "sql"
-TABLES = ["district_counts", "district_archives", "progress_rows", "timeline_files", "events"]
+TABLES = ["district_counts", "district_archives", "progress_rows", "progress_history", "timeline_files", "events"]
 
 
 def reference_sql(name: str) -> str:
