@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from counterflow.operators import forecast as fc
 from counterflow.operators import progress as pg
+from counterflow.operators import saturation
 from counterflow.schemas import NATIONAL_REGION_ID
 from counterflow.sources.tables import PROGRESS_HISTORY, PROGRESS_ROWS, read_table
 
@@ -152,3 +153,8 @@ def forecast_from_past_campaign(spark: SparkSession, tables_dir: str) -> DataFra
     """When each region would be done if it went on like regions of the finished campaign, next to the linear estimate."""
     return pg.past_campaign_forecast(publish_forecast_report(spark, tables_dir),
                                      read_table(spark, tables_dir, PROGRESS_HISTORY), AS_OF, TZ)
+
+
+def saturating_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many people each region's first doses will reach, and when, by a curve that levels off."""
+    return saturation.saturating_forecast(_progress(spark, tables_dir), TZ)
