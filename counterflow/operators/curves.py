@@ -10,7 +10,7 @@ from math import log
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 PHASE_DAYS = 7
@@ -34,6 +34,12 @@ def rising(values: np.ndarray) -> np.ndarray:
     return np.repeat(np.array(sums, float) / np.array(counts, float), counts)
 
 
+def _by_district(rows: DataFrame) -> GroupedData:
+    """The rows grouped by district, over as many tasks as the session sets: few bytes can be much work here."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, "area_id").groupBy("area_id")
+
+
 def _without_gaps(curve: pd.DataFrame) -> pd.DataFrame:
     curve = curve.sort_values("day")
     number = np.array(curve["day"], "datetime64[D]").astype(int)
@@ -54,7 +60,7 @@ def gapless_daily_cases(with_population: DataFrame) -> DataFrame:
     """
     daily = (with_population.where(F.col("area_id").isNotNull() & F.col("total").isNotNull() & F.col("day").isNotNull())
              .groupBy("area_id", "day").agg(F.max("total").alias("total")))
-    return daily.groupBy("area_id").applyInPandas(
+    return _by_district(daily).applyInPandas(
         _without_gaps, "area_id bigint, day date, reported_total bigint, corrected_total double, new_cases double")
 
 
@@ -116,7 +122,7 @@ def growth_phases(daily_cases: DataFrame) -> DataFrame:
     ``doubling_days`` the days in which cases double at this pace: negative where they halve, NULL where they stay.
     Districts with fewer than 13 days of cases have no phase.
     """
-    phases = daily_cases.select("area_id", "day", "new_cases").groupBy("area_id").applyInPandas(
+    phases = _by_district(daily_cases.select("area_id", "day", "new_cases")).applyInPandas(
         _phases, "area_id bigint, first_day date, last_day date, slope double")
     slope = F.round("slope", 6)
     return phases.select("area_id", "first_day", "last_day", slope.alias("slope"),
