@@ -9,6 +9,8 @@ a rerun over the same files appends nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,6 +106,30 @@ def skip_loaded_batches(archives: DataFrame, loaded: DataFrame) -> DataFrame:
     return archives.join(loaded.select("batch_id").distinct(), "batch_id", "left_anti")
 
 
+def read_in_turn(landed: DataFrame, records: DataFrame, keys: list[str],
+                 materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The archives that are read when each is loaded after those that landed before it.
+
+    An archive is skipped once an earlier one of its batch id gave a row. ``landed`` has ``path``, ``batch_id`` and
+    ``modified_at``; ``records`` are the valid records with keys not stored yet, with their archive's ``path`` and
+    ``modified_at``. Whether an archive is read depends on earlier ones only, so a choice that confirms itself is the
+    right one: usually the first or second, however many archives come twice.
+    """
+    arrival = F.struct("modified_at", "path")
+    landed = landed.select("path", "batch_id", arrival.alias("_arrival"))
+    first = landed.groupBy("batch_id").agg(F.min("_arrival").alias("_last"))
+    chosen = materialize(landed.join(first, "batch_id").where(F.col("_arrival") == F.col("_last")).select("path", "batch_id"))
+    while True:
+        giving = (records.join(chosen.select("path"), "path", "left_semi").groupBy(*keys)
+                  .agg(F.min(arrival)["path"].alias("path")).select("path").distinct())
+        last = landed.join(giving, "path", "left_semi").groupBy("batch_id").agg(F.min("_arrival").alias("_last"))
+        again = materialize(landed.join(last, "batch_id", "left").where(
+            F.col("_last").isNull() | (F.col("_arrival") <= F.col("_last"))).select("path", "batch_id"))
+        if again.count() == chosen.count() and again.join(chosen, "path", "left_anti").isEmpty():
+            return chosen
+        chosen = again
+
+
 def stored_batches(stored: DataFrame) -> DataFrame:
     """Distinct batch ids of the stored snapshots (partial aggregation before the shuffle)."""
     return stored.where(F.col("batch_id").isNotNull()).select("batch_id").distinct()

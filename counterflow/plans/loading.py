@@ -19,7 +19,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterflow.functions import merge_days, on_days, utc_day, within_days, within_local_days
@@ -39,7 +39,6 @@ class DistrictLoadPlan:
     loaded: DataFrame
     unpacked: DataFrame
     conformed: DataFrame
-    candidates: DataFrame
     appended: DataFrame
     audit: DataFrame
 
@@ -55,6 +54,15 @@ def _unchanged(df: DataFrame) -> DataFrame:
     return df
 
 
+def _days_of(readings: DataFrame, stored: DataFrame) -> Column:
+    """A filter that cuts ``stored`` to the calendar days of ``readings``: one row per day at most is collected."""
+    ranges = merge_days([r.day for r in readings.select(F.to_date("observed_at").alias("day")).distinct().collect()])
+    if DAY_PARTITION in stored.columns:
+        # A day-partitioned table is pruned to those days before any file is opened.
+        return within_days("observed_at", ranges) & on_days(DAY_PARTITION, ranges)
+    return within_days("observed_at", ranges)
+
+
 def plan_district_load(files: DataFrame, stored: DataFrame, completed: DataFrame | None = None,
                        materialize: Callable[[DataFrame], DataFrame] = _unchanged,
                        arrival_order: bool = False, literal_bounds: bool = False,
@@ -75,7 +83,9 @@ def plan_district_load(files: DataFrame, stored: DataFrame, completed: DataFrame
     (one small aggregation) so that the stored side is cut to those days at the
     Parquet scan, however far apart a late historical copy puts them; and the
     archives to read are named to the scan, unless there are very many.
-    ``unpacked`` holds the records of archives that were opened already.
+    ``unpacked`` holds the records of archives that were opened already, later
+    copies included; each archive then counts as if it was loaded after those
+    that landed before it, so a copy is read if the earlier ones gave no row.
     """
     listing = arc.archive_listing(files.select("path"))
     if arrival_order:
@@ -88,32 +98,32 @@ def plan_district_load(files: DataFrame, stored: DataFrame, completed: DataFrame
     loaded = ingest.stored_batches(stored)
     if completed is not None:
         loaded = loaded.join(completed.select("batch_id"), "batch_id", "left_semi")
-    to_read = ingest.skip_loaded_batches(first_paths, loaded).select(F.col("first_path").alias("path"), "batch_id")
-    if unpacked is None:
+    opened = unpacked is not None
+    if not opened:
+        to_read = ingest.skip_loaded_batches(first_paths, loaded).select(F.col("first_path").alias("path"), "batch_id")
         chosen = arc.chosen_files(files, materialize(to_read)) if literal_bounds else arc.with_content(files, to_read)
         unpacked = materialize(arc.unpack_archives(chosen))
-    else:
-        unpacked = unpacked.join(to_read.select("path"), "path", "left_semi").select(*unpacked.columns)
-    conformed = ingest.conform_district_records(arc.member_records(unpacked))
+    # Typing all fields is the costly step, so it is done once for all that follows.
+    conformed = materialize(ingest.conform_district_records(arc.member_records(unpacked)))
     valid = ingest.valid_rows(conformed)
+    order = ["path", "record_no"]
+    ordered = valid
     if arrival_order:
+        order = ["modified_at", *order]
         ordered = valid.join(files.select("path", "modified_at"), "path")
-        first = ingest.first_per_key(ordered, SNAPSHOT_KEY, ["modified_at", "path", "record_no"]).select(*valid.columns)
-    else:
-        first = ingest.first_per_key(valid, SNAPSHOT_KEY, ["path", "record_no"])
-    stored_filter = None
-    if literal_bounds:
-        # One row per calendar day at most: the days the incoming readings fall on.
-        days = [r.day for r in first.select(F.to_date("observed_at").alias("day")).distinct().collect()]
-        ranges = merge_days(days)
-        stored_filter = within_days("observed_at", ranges)
-        if DAY_PARTITION in stored.columns:
-            # A day-partitioned table is pruned to those days before any file is opened.
-            stored_filter = stored_filter & on_days(DAY_PARTITION, ranges)
-    appended = materialize(ingest.new_rows(first, stored, SNAPSHOT_KEY, range_column="observed_at",
-                                           stored_filter=stored_filter))
+    stored_filter = _days_of(valid, stored) if literal_bounds else None
+    if opened:
+        fresh = materialize(ingest.new_rows(ordered, stored, SNAPSHOT_KEY, range_column="observed_at",
+                                            stored_filter=stored_filter))
+        to_read = ingest.read_in_turn(ingest.skip_loaded_batches(landed, loaded), fresh, SNAPSHOT_KEY, materialize)
+        first_paths = to_read.select("batch_id", F.col("path").alias("first_path"))
+        unpacked, conformed, ordered = (rows.join(to_read.select("path"), "path", "left_semi").select(*rows.columns)
+                                        for rows in (unpacked, conformed, fresh))
+    first = ingest.first_per_key(ordered, SNAPSHOT_KEY, order).select(*valid.columns)
+    appended = materialize(first if opened else ingest.new_rows(first, stored, SNAPSHOT_KEY, range_column="observed_at",
+                                                                stored_filter=stored_filter))
     audit_rows = materialize(ingest.district_audit(listing, first_paths, loaded, unpacked, conformed, appended))
-    return DistrictLoadPlan(listing, first_paths, loaded, unpacked, conformed, first, appended, audit_rows)
+    return DistrictLoadPlan(listing, first_paths, loaded, unpacked, conformed, appended, audit_rows)
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Load district archives as they land and keep the rolling incidence current.
 
 Each micro-batch runs the batch load against the stored table as it stands,
-with files ordered by arrival. Its archives are opened once; their records are
+with files ordered by arrival, and copies of an archive counting only if the
+earlier ones gave no row. Its archives are opened once; their records are
 kept in a journal beside the stream's checkpoint until the micro-batch is
 finished, so one that was stopped goes on with the same records, and every write
 leaves out what is stored already.
@@ -118,24 +119,6 @@ def unpack_once(spark: SparkSession, batch: DataFrame, table: str, audit: str, j
     return journal.once("unpacked", unpacked)
 
 
-def in_turns(batch: DataFrame) -> list[list[str]]:
-    """The micro-batch's paths in arrival order, cut wherever a batch id would come twice.
-
-    A later copy of an archive counts only after the earlier ones were loaded. The list is as long as the
-    files of one trigger.
-    """
-    listing = arc.archive_listing(batch.select("path")).join(batch.select("path", "modified_at"), "path")
-    turns, seen = [[]], set()
-    for row in sorted(listing.select("path", "batch_id", "modified_at").collect(),
-                      key=lambda r: (r.modified_at, r.path.encode())):
-        if row.batch_id is not None and row.batch_id in seen:
-            turns.append([])
-            seen = set()
-        turns[-1].append(row.path)
-        seen.add(row.batch_id)
-    return turns
-
-
 def stream_district_archives(spark: SparkSession, landing: str | DataFrame, table: str, quarantine: str, audit: str,
                              checkpoint: str, incidence_table: str | None = None,
                              max_files_per_trigger: int = 64, available_now: bool = True,
@@ -154,20 +137,13 @@ def stream_district_archives(spark: SparkSession, landing: str | DataFrame, tabl
         initialise_incidence(spark, table, incidence_table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{checkpoint}/loads/{batch_id}"
-        opened = Journal(spark, folder)
-        unpacked = unpack_once(spark, batch, table, audit, opened)
-        turns = in_turns(batch)
-        journals = [opened]
-        for number, paths in enumerate(turns):
-            files = batch if len(turns) == 1 else batch.where(F.col("path").isin(paths))
-            journals.append(Journal(spark, f"{folder}/{number}"))
-            loaded = load_district_archives(spark, files, table, quarantine, audit, arrival_order=True,
-                                            partition_by_day=partition_by_day, journal=journals[-1], unpacked=unpacked)
-            if incidence_table:
-                refresh_incidence(spark, loaded.rows, incidence_table)
-        for journal in journals:
-            journal.clear()
+        journal = Journal(spark, f"{checkpoint}/loads/{batch_id}")
+        unpacked = unpack_once(spark, batch, table, audit, journal)
+        loaded = load_district_archives(spark, batch, table, quarantine, audit, arrival_order=True,
+                                        partition_by_day=partition_by_day, journal=journal, unpacked=unpacked)
+        if incidence_table:
+            refresh_incidence(spark, loaded.rows, incidence_table)
+        journal.clear()
 
     files = (landed_file_stream(spark, landing, max_files_per_trigger, reader_options=reader_options)
              if isinstance(landing, str) else landing)

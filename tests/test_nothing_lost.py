@@ -14,6 +14,7 @@ from counterflow.operators import ingest
 from counterflow.plans.loading import load_district_archives
 from counterflow.schemas import PROGRESS_SCHEMA, SNAPSHOT_SCHEMA
 from counterflow.sources.archives import csv_records
+from counterflow.streaming import districts
 from counterflow.streaming.districts import stream_district_archives
 from counterflow.streaming.progress import publish_fresh
 
@@ -119,3 +120,25 @@ def test_counting_a_bad_delivery_fails(spark):
             classified = classified.withColumn(name, F.lit(None).cast(PROGRESS_SCHEMA[name].dataType))
     with pytest.raises(Exception, match="unparsable progress record"):
         ingest.guarded_new_rows(classified).count()
+
+
+def test_archives_that_land_twice_are_loaded_together(spark, scratch_dir, monkeypatch):
+    """One micro-batch is one load, and each copy counts only if the earlier ones gave no row."""
+    folder = f"{scratch_dir}/landing"
+    os.makedirs(folder)
+    # Made up: the copy of aa-1 has another row, which stays out; bb-1 gives none at first, as aa-1 took its key, so its
+    # copy is read and takes the key of cc-1, whose own copy is read then.
+    contents = [("aa-1", (1, 5)), ("aa-1", (9, 9)), ("bb-1", (1, 6)), ("bb-1", (2, 6)), ("cc-1", (2, 7)), ("cc-1", (3, 7))]
+    for i, (tag, row) in enumerate(contents):
+        with open(f"{folder}/data_{i}.{tag}.zip", "wb") as out:
+            out.write(archive(row))
+        os.utime(f"{folder}/data_{i}.{tag}.zip", (1_650_000_000 + i, 1_650_000_000 + i))
+    loads = []
+    monkeypatch.setattr(districts, "load_district_archives",
+                        lambda *args, **kwargs: loads.append(1) or load_district_archives(*args, **kwargs))
+    places = [f"{scratch_dir}/{name}" for name in ("table", "quarantine", "audit", "checkpoint")]
+    stream_district_archives(spark, folder, *places, reader_options=LOCAL_FILES).awaitTermination()
+    assert sorted((r.area_id, r.total) for r in spark.read.parquet(places[0]).collect()) == [(1, 5), (2, 6), (3, 7)]
+    audited = sorted((r.path.rsplit("_", 1)[1][0], r.status) for r in spark.read.parquet(places[2]).collect())
+    assert audited == [("0", "read"), ("1", "skipped"), *((i, "read") for i in "2345")]
+    assert len(loads) == 1
