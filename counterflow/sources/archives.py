@@ -5,21 +5,23 @@ A landed file is a row ``(path, modified_at, size_bytes, content)``, as read by
 ``path``, so Parquet column pruning keeps ``content`` unread until an archive
 is actually unpacked.
 
-Unpacking runs on executors with ``mapInPandas``: each task opens its own
+Unpacking runs on executors with ``mapInArrow``: each task opens its own
 archives with ``zipfile`` and tokenises the member with ``csv``. Typing and
 validation of the fields happen afterwards in the JVM (see ``operators.ingest``).
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,7 +141,7 @@ def content_drift(files: DataFrame) -> DataFrame:
     )
 
 
-_LONE_CR = re.compile("\r(?!\n)")
+_LONE_CR = re.compile(b"\r(?!\n)")
 
 
 def _read_member(content: bytes | None, member: str) -> tuple[str, bytes | None]:
@@ -155,23 +157,25 @@ def _read_member(content: bytes | None, member: str) -> tuple[str, bytes | None]
         return UNREADABLE, None
 
 
-def csv_records(data: bytes, sep: str = ";") -> tuple[list[str], Iterator[list[str]]]:
+def csv_records(data: bytes | pa.Buffer, sep: str = ";") -> tuple[list[str], Iterator[list[str]]]:
     """Header and data records of ``;``-separated UTF-8 text.
 
     A leading byte-order mark is dropped; LF and CRLF both end lines, a CR
     alone belongs to its field; ``"`` quotes a field (doubled inside) that may
     hold separators or line breaks. Fields may be of any length. Empty lines
-    are not records.
+    are not records. The text is decoded as its records are read, never whole.
     """
     csv.field_size_limit(2**31 - 1)
-    text = data.decode("utf-8", errors="replace")
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    # The reader would end a record at a lone CR, so a character the text lacks stands in for it.
-    stand_in = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text) if _LONE_CR.search(text) else None
-    if stand_in:
-        text = _LONE_CR.sub(stand_in, text)
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"', doublequote=True)
+    view = memoryview(data).cast("B")  # Arrow's buffers show signed bytes
+    if view[:3] == codecs.BOM_UTF8:
+        view = view[3:]
+    stand_in = None
+    if _LONE_CR.search(view):
+        # The reader would end a record at a lone CR, so a character the text lacks stands in for it.
+        stand_in = next(c for c in map(chr, range(0xE000, 0xF8FF)) if not re.search(c.encode(), view))
+        view = memoryview(_LONE_CR.sub(stand_in.encode(), view))
+    lines = io.TextIOWrapper(pa.BufferReader(pa.py_buffer(view)), "utf-8", errors="replace", newline="")
+    reader = csv.reader(lines, delimiter=sep, quotechar='"', doublequote=True)
     records = ([f.replace(stand_in, "\r") for f in record] for record in reader) if stand_in else reader
     header = next(records, None) or []
     return header, (record for record in records if record)
@@ -192,24 +196,27 @@ def _unpack_rows(path: str, bid: str, content: bytes | None, member: str) -> Ite
         yield (path, bid, number, READ, *fields, extra)
 
 
-# Rows gathered, from one archive or several, before an output batch is built.
-OUTPUT_ROWS = 50_000
+# Fields gathered, from one file or several, before an output batch is built: a few MB of text.
+OUTPUT_FIELDS = 100_000
+
+
+def row_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The rows in batches whose size does not depend on how large the files are that they come from."""
+    while chunk := list(islice(rows, max(1, OUTPUT_FIELDS // len(schema)))):
+        yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*chunk), schema)],
+                                         schema=schema)
+
+
+_UNPACKED_ARROW = pa.schema([("path", pa.string()), ("batch_id", pa.string()), ("record_no", pa.int64()), ("status", pa.string()),
+                             *[(f, pa.string()) for f in TEXT_FIELDS], ("extra_columns", pa.list_(pa.string()))])
 
 
 def _unpack_batches(member: str):
-    columns = ["path", "batch_id", "record_no", "status", *TEXT_FIELDS, "extra_columns"]
-
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending: list[tuple] = []
-        for batch in batches:
-            for path, bid, content in zip(batch["path"], batch["batch_id"], batch["content"]):
-                for row in _unpack_rows(path, bid, content, member):
-                    pending.append(row)
-                    if len(pending) >= OUTPUT_ROWS:
-                        yield pd.DataFrame(pending, columns=columns)
-                        pending = []
-        if pending:
-            yield pd.DataFrame(pending, columns=columns)
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # An archive's content becomes a Python object only while that archive is read.
+        rows = (row for batch in batches for path, bid, content in zip(*batch.columns)
+                for row in _unpack_rows(path.as_py(), bid.as_py(), content.as_py(), member))
+        return row_batches(rows, _UNPACKED_ARROW)
 
     return unpack
 
@@ -224,7 +231,7 @@ def unpack_archives(archives: DataFrame, member: str = DISTRICT_MEMBER) -> DataF
     header lacks the name, ``''`` when the field is empty) and the other
     header names, lower case, in ``extra_columns``. Values are not trimmed.
     """
-    return archives.select("path", "batch_id", "content").mapInPandas(_unpack_batches(member), UNPACKED_SCHEMA)
+    return archives.select("path", "batch_id", "content").mapInArrow(_unpack_batches(member), UNPACKED_SCHEMA)
 
 
 def with_content(files: DataFrame, targets: DataFrame) -> DataFrame:

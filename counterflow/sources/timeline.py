@@ -7,7 +7,7 @@ to stored columns (case ignored): the fixed names below, cohort names
 under-24 triple as dose 1, so the second occurrence of each of those three
 names is read as dose 2.
 
-Tokenising runs on executors with ``mapInPandas`` (one pass per file, the
+Tokenising runs on executors with ``mapInArrow`` (one pass per file, the
 header mapped once per file); typing and validation happen in the JVM.
 """
 
@@ -17,11 +17,12 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterflow.schemas import PROGRESS_COLUMNS
-from counterflow.sources.archives import OUTPUT_ROWS, csv_records
+from counterflow.sources.archives import csv_records, row_batches
 from counterflow.sources.tables import spread_files
 
 # Fixed header names of the feed (lower case) and the stored columns they load into.
@@ -87,32 +88,29 @@ def map_header(header: list[str]) -> tuple[list[str | None], bool]:
     return columns, repaired
 
 
-def _parse_rows(path: str, content: bytes | None) -> list[tuple]:
+def _parse_rows(path: str, content: bytes | pa.Buffer | None) -> Iterator[tuple]:
     header, records = csv_records(content or b"")
     columns, repaired = map_header(header)
     slots = {c: i for i, c in enumerate(PROGRESS_COLUMNS)}
     targets = [(position, slots[c]) for position, c in enumerate(columns) if c is not None]
-    rows = [(path, 0, repaired, *([None] * len(PROGRESS_COLUMNS)))]
+    yield (path, 0, repaired, *([None] * len(PROGRESS_COLUMNS)))
     for number, record in enumerate(records, start=1):
         values: list[str | None] = [None] * len(PROGRESS_COLUMNS)
         for position, slot in targets:
             if position < len(record) and record[position] != "":
                 values[slot] = record[position]
-        rows.append((path, number, repaired, *values))
-    return rows
+        yield (path, number, repaired, *values)
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["path", "record_no", "header_repaired", *RAW_FIELDS]
-    pending: list[tuple] = []
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            pending.extend(_parse_rows(path, content))
-            if len(pending) >= OUTPUT_ROWS:
-                yield pd.DataFrame(pending, columns=columns)
-                pending = []
-    if pending:
-        yield pd.DataFrame(pending, columns=columns)
+_PARSED_ARROW = pa.schema([("path", pa.string()), ("record_no", pa.int64()), ("header_repaired", pa.bool_()),
+                           *[(f, pa.string()) for f in RAW_FIELDS]])
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Deliveries are read where Arrow holds them, without a copy.
+    rows = (row for batch in batches for path, content in zip(*batch.columns)
+            for row in _parse_rows(path.as_py(), content.as_buffer()))
+    return row_batches(rows, _PARSED_ARROW)
 
 
 def tokenize_deliveries(files: DataFrame) -> DataFrame:
@@ -121,7 +119,7 @@ def tokenize_deliveries(files: DataFrame) -> DataFrame:
     Record fields are placed under ``<stored column>_text``; empty fields and
     names the header lacks are NULL.
     """
-    return spread_files(files.select("path", "content")).mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return spread_files(files.select("path", "content")).mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import io
 import zipfile
 
-from counterflow.sources.archives import _unpack_rows, csv_records
-from counterflow.sources.timeline import map_header
+import pyarrow as pa
+
+from counterflow.sources.archives import OUTPUT_FIELDS, _unpack_rows, csv_records
+from counterflow.sources.timeline import RAW_FIELDS, _parse_batches, map_header
 
 
 def _zip(text: bytes) -> bytes:
@@ -55,3 +57,15 @@ def test_header_repair_and_mapping():
                        "cohort_0_24_d_1", "cohort_85_up_d_1", "cohort_0_24_m_2", "cohort_0_24_w_2",
                        "cohort_0_24_d_2", "product_moderna_2", None]
     assert map_header(["gruppe<24_m_1", "GRUPPE<24_M_2"]) == (["cohort_0_24_m_1", "cohort_0_24_m_2"], False)
+
+
+def test_a_large_delivery_comes_in_small_batches():
+    """A delivery's records are passed on as they are read, however many it has."""
+    # Made-up delivery with a byte-order mark.
+    text = "\ufeffDatum;BundeslandID\n" + "".join(f"2022-03-01T23:59:59+01:00;{i}\n" for i in range(5_000))
+    landed = pa.RecordBatch.from_pydict({"path": ["p"], "content": [text.encode()]})
+    batches = list(_parse_batches(iter([landed])))
+    assert max(b.num_rows for b in batches) * len(RAW_FIELDS) <= OUTPUT_FIELDS
+    rows = pa.Table.from_batches(batches)
+    assert rows["record_no"].to_pylist() == list(range(5_001))
+    assert rows["region_id_text"].to_pylist() == [None, *map(str, range(5_000))]
