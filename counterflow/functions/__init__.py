@@ -8,6 +8,7 @@ from counterflow.functions.columns import (
     decimal_comma,
     elapsed,
     empty_to_null,
+    finite,
     format_day,
     format_minute,
     instant_micros,
@@ -15,6 +16,7 @@ from counterflow.functions.columns import (
     merge_days,
     on_days,
     parse_decimal,
+    parse_double,
     parse_integer,
     parse_local_time,
     parse_zoned_time,
@@ -30,9 +32,9 @@ from counterflow.functions.columns import (
 )
 
 __all__ = [
-    "add_fractional_days", "age_days", "at_utc", "day_of", "decimal_comma", "elapsed", "empty_to_null",
+    "add_fractional_days", "age_days", "at_utc", "day_of", "decimal_comma", "elapsed", "empty_to_null", "finite",
     "format_day", "format_minute", "render",
-    "instant_micros", "int_div", "parse_decimal", "parse_integer", "parse_local_time",
+    "instant_micros", "int_div", "parse_decimal", "parse_double", "parse_integer", "parse_local_time",
     "parse_zoned_time", "round_even", "safe_divide", "utc_bounds_of_local_days",
     "utc_day", "wall_clock", "wall_clock_micros", "merge_days", "on_days", "within_days", "within_local_days",
 ]

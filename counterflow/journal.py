@@ -67,7 +67,8 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The Parquet table at ``path``, or an empty one of ``schema`` before its first write."""
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        # The limit tells the optimizer that there are no rows, so that what depends on them is not computed.
+        return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -14,40 +14,42 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from counterflow.functions import decimal_comma, parse_decimal, parse_integer, parse_local_time, parse_zoned_time
+from counterflow.functions import (decimal_comma, finite, parse_double, parse_integer, parse_local_time,
+                                   parse_zoned_time)
 from counterflow.schemas import DOUBLE_MEASURES, PROGRESS_COLUMNS, PROGRESS_KEY, PROGRESS_MEASURES
 from counterflow.sources.archives import MISSING_MEMBER, READ, UNREADABLE
 
 # ---------------------------------------------------------------- districts --
 
 
-def conform_district_records(records: DataFrame) -> DataFrame:
-    """Type the district fields and name the first failed check in ``reason``.
+def conform_district_records(records: DataFrame, *kept: str) -> DataFrame:
+    """Type the district fields and name the first failed check in ``reason``; columns named in ``kept`` stay.
 
     Valid rows have ``reason`` NULL. Checks, in order: no unknown header
     column; a non-empty name; integer count and code within 64 bits; a finite
     rate once its first ``,`` reads as ``.``; a local ISO time.
     """
-    total = parse_integer("total_text")
-    rate = parse_decimal(decimal_comma("rate_text"))
-    area_id = parse_integer("area_id_text")
-    observed_at = parse_local_time("observed_at_text")
+    # Fields are parsed in a step of their own: the checks and the result then use the values, not the parsing again.
+    parsed = records.select(
+        "path", "record_no", "batch_id", "extra_columns", *kept,
+        F.col("area_name_text").alias("area_name"),
+        parse_integer("total_text").alias("total"),
+        parse_double(decimal_comma("rate_text")).alias("_rate"),
+        parse_integer("area_id_text").alias("area_id"),
+        parse_local_time("observed_at_text").alias("observed_at"),
+    )
+    rate = finite("_rate")
     checks = [
         ("unknown column", F.size("extra_columns") > 0),
-        ("missing area_name", F.col("area_name_text").isNull() | (F.col("area_name_text") == "")),
-        ("bad total", total.isNull()),
+        ("missing area_name", F.col("area_name").isNull() | (F.col("area_name") == "")),
+        ("bad total", F.col("total").isNull()),
         ("bad rate", rate.isNull()),
-        ("bad area_id", area_id.isNull()),
-        ("bad observed_at", observed_at.isNull()),
+        ("bad area_id", F.col("area_id").isNull()),
+        ("bad observed_at", F.col("observed_at").isNull()),
     ]
     reason = F.coalesce(*[F.when(failed, F.lit(name)) for name, failed in checks])
-    return records.select(
-        "path", "record_no", "batch_id",
-        F.col("area_name_text").alias("area_name"),
-        total.alias("total"), rate.alias("rate"), area_id.alias("area_id"),
-        observed_at.alias("observed_at"),
-        reason.alias("reason"),
-    )
+    return parsed.select("path", "record_no", "batch_id", "area_name", "total", rate.alias("rate"), "area_id", "observed_at",
+                         reason.alias("reason"), *kept)
 
 
 VALID_DISTRICT_COLUMNS = ["path", "record_no", "batch_id", "area_name", "total", "rate", "area_id", "observed_at"]
@@ -111,18 +113,20 @@ def read_in_turn(landed: DataFrame, records: DataFrame, keys: list[str],
     """The archives that are read when each is loaded after those that landed before it.
 
     An archive is skipped once an earlier one of its batch id gave a row. ``landed`` has ``path``, ``batch_id`` and
-    ``modified_at``; ``records`` are the valid records with keys not stored yet, with their archive's ``path`` and
-    ``modified_at``. Whether an archive is read depends on earlier ones only, so a choice that confirms itself is the
-    right one: usually the first or second, however many archives come twice.
+    ``modified_at``; ``records`` are the valid records with keys not stored yet, with their archive's ``path``. Whether an
+    archive is read depends on earlier ones only, so a choice that confirms itself is the right one: usually the first or
+    second, however many archives come twice.
     """
-    arrival = F.struct("modified_at", "path")
-    landed = landed.select("path", "batch_id", arrival.alias("_arrival"))
+    # Ids that rise in order of arrival are compared much faster than times and paths, once for every record.
+    landed = materialize(landed.select("path", "batch_id", "modified_at").orderBy("modified_at", "path").select(
+        "path", "batch_id", F.monotonically_increasing_id().alias("_arrival")))
+    records = records.select("path", *keys)
     first = landed.groupBy("batch_id").agg(F.min("_arrival").alias("_last"))
     chosen = materialize(landed.join(first, "batch_id").where(F.col("_arrival") == F.col("_last")).select("path", "batch_id"))
     while True:
-        giving = (records.join(chosen.select("path"), "path", "left_semi").groupBy(*keys)
-                  .agg(F.min(arrival)["path"].alias("path")).select("path").distinct())
-        last = landed.join(giving, "path", "left_semi").groupBy("batch_id").agg(F.min("_arrival").alias("_last"))
+        arrivals = landed.join(chosen.select("path"), "path", "left_semi").select("path", "_arrival")
+        giving = records.join(arrivals, "path").groupBy(*keys).agg(F.min("_arrival").alias("_arrival")).select("_arrival").distinct()
+        last = landed.join(giving, "_arrival", "left_semi").groupBy("batch_id").agg(F.min("_arrival").alias("_last"))
         again = materialize(landed.join(last, "batch_id", "left").where(
             F.col("_last").isNull() | (F.col("_arrival") <= F.col("_last"))).select("path", "batch_id"))
         if again.count() == chosen.count() and again.join(chosen, "path", "left_anti").isEmpty():
@@ -210,7 +214,7 @@ def conform_progress_records(records: DataFrame) -> DataFrame:
         F.col("region_name_text").alias("region_name"),
         parse_zoned_time("reported_at_text").alias("reported_at"),
         int_texts.alias("_int_texts"), F.transform(int_texts, parse_integer).alias("_ints"),
-        dec_texts.alias("_dec_texts"), F.transform(dec_texts, parse_decimal).alias("_decs"),
+        dec_texts.alias("_dec_texts"), F.transform(F.transform(dec_texts, parse_double), finite).alias("_decs"),
     )
     typed = {"reported_at": F.col("reported_at"), "region_name": F.col("region_name")}
     typed.update({c: F.col("_ints")[i] for i, c in enumerate(INTEGER_COLUMNS)})

@@ -58,8 +58,7 @@ MISSING_MEMBER = "missing_member"
 
 
 def file_name(path: Column | str = "path") -> Column:
-    c = F.col(path) if isinstance(path, str) else path
-    return F.regexp_extract(c, r"([^/]*)$", 1)
+    return F.substring_index(F.col(path) if isinstance(path, str) else path, "/", -1)
 
 
 def batch_id(name: Column) -> Column:

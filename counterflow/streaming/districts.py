@@ -85,7 +85,7 @@ def initialise_incidence(spark: SparkSession, table: str, incidence_table: str)
     add_daily_maxima(stored, daily_maxima_table(incidence_table))
     write_incidence(inc.rolling_incidence(daily_maxima(spark, daily_maxima_table(incidence_table)), ROLLING_DAYS),
                     incidence_table)
-    spark.createDataFrame([(True,)], "complete boolean").coalesce(1).write.mode("append").parquet(note)
+    spark.range(1).select(F.lit(True).alias("complete")).coalesce(1).write.mode("append").parquet(note)
 
 
 def refresh_incidence(spark: SparkSession, new: DataFrame, incidence_table: str) -> int:
@@ -109,14 +109,15 @@ def refresh_incidence(spark: SparkSession, new: DataFrame, incidence_table: str)
 
 
 def unpack_once(spark: SparkSession, batch: DataFrame, table: str, audit: str, journal: Journal) -> DataFrame:
-    """The records of the micro-batch's archives that were not loaded before, from opening each archive once."""
-    def unpacked() -> DataFrame:
+    """The typed records of the micro-batch's archives that were not loaded before, from opening each archive once."""
+    def records() -> DataFrame:
         stored = read_or_empty(spark, table, SNAPSHOT_SCHEMA)
         loaded = ingest.stored_batches(stored).join(completed_batches(spark, stored, audit), "batch_id", "left_semi")
         landed = arc.loadable(arc.archive_listing(batch.select("path")))
-        return arc.unpack_archives(arc.with_content(batch, landed.join(loaded, "batch_id", "left_anti")))
+        unpacked = arc.unpack_archives(arc.with_content(batch, landed.join(loaded, "batch_id", "left_anti")))
+        return ingest.conform_district_records(unpacked, "status")
 
-    return journal.once("unpacked", unpacked)
+    return journal.once("records", records)
 
 
 def stream_district_archives(spark: SparkSession, landing: str | DataFrame, table: str, quarantine: str, audit: str,

@@ -22,6 +22,7 @@ from counterflow.functions import (
     render,
     round_even,
 )
+from counterflow.operators.ingest import conform_district_records
 
 
 def _one(spark, column):
@@ -64,3 +65,13 @@ def test_text_and_date_helpers(spark):
     assert _one(spark, format_day(F.lit(date(2021, 7, 26)))) == "26.07.2021"
     assert _one(spark, format_minute(F.lit("2021-07-26 09:05:00").cast("timestamp_ntz"))) == "26.07.2021 09:05"
     assert _one(spark, render("%s has %d", F.lit("Nord"), F.lit(3))) == "Nord has 3"
+
+
+def test_district_fields_are_parsed_once(spark):
+    """The checks and the result use the parsed values; parsing every field again for each of them took most of a load."""
+    texts = ["area_name_text", "total_text", "rate_text", "area_id_text", "observed_at_text"]
+    records = spark.range(1).select(
+        F.lit("p").alias("path"), F.col("id").alias("record_no"), F.lit("b").alias("batch_id"),
+        *[F.col("id").cast("string").alias(c) for c in texts], F.array().cast("array<string>").alias("extra_columns"))
+    plan = conform_district_records(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 3
