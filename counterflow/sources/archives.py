@@ -18,14 +18,14 @@ import io
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterflow.sources.tables import read_landed_files, spread_files
+from counterflow.sources.tables import in_pieces, joined_pieces, read_landed_files, spread_files
 
 DISTRICT_MEMBER = "Bezirke.csv"
 
@@ -140,9 +140,6 @@ def content_drift(files: DataFrame) -> DataFrame:
     )
 
 
-_LONE_CR = re.compile(b"\r(?!\n)")
-
-
 def _read_member(content: bytes | None, member: str) -> tuple[str, bytes | None]:
     if content is None:
         return UNREADABLE, None
@@ -156,8 +153,32 @@ def _read_member(content: bytes | None, member: str) -> tuple[str, bytes | None]
         return UNREADABLE, None
 
 
-def csv_records(data: bytes | pa.Buffer, sep: str = ";") -> tuple[list[str], Iterator[list[str]]]:
-    """Header and data records of ``;``-separated UTF-8 text.
+class _Joined(io.RawIOBase):
+    """Buffers that are read one after another as one file."""
+
+    def __init__(self, buffers: Iterable[bytes | pa.Buffer]):
+        self.buffers, self.rest = iter(buffers), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        while not self.rest:
+            if (following := next(self.buffers, None)) is None:
+                return 0
+            self.rest = memoryview(following).cast("B")  # Arrow's buffers show signed bytes
+        size = min(len(target), len(self.rest))
+        target[:size] = self.rest[:size]
+        self.rest = self.rest[size:]
+        return size
+
+
+_LONE_CR = re.compile("\r(?!\n)")
+_STAND_IN = "\ue000"
+
+
+def csv_records(data: bytes | Iterable[pa.Buffer], sep: str = ";") -> tuple[list[str], Iterator[list[str]]]:
+    """Header and data records of ``;``-separated UTF-8 text, given whole or in pieces.
 
     A leading byte-order mark is dropped; LF and CRLF both end lines, a CR
     alone belongs to its field; ``"`` quotes a field (doubled inside) that may
@@ -165,19 +186,28 @@ def csv_records(data: bytes | pa.Buffer, sep: str = ";") -> tuple[list[str], Ite
     are not records. The text is decoded as its records are read, never whole.
     """
     csv.field_size_limit(2**31 - 1)
-    view = memoryview(data).cast("B")  # Arrow's buffers show signed bytes
-    if view[:3] == codecs.BOM_UTF8:
-        view = view[3:]
-    stand_in = None
-    if _LONE_CR.search(view):
-        # The reader would end a record at a lone CR, so a character the text lacks stands in for it.
-        stand_in = next(c for c in map(chr, range(0xE000, 0xF8FF)) if not re.search(c.encode(), view))
-        view = memoryview(_LONE_CR.sub(stand_in.encode(), view))
-    lines = io.TextIOWrapper(pa.BufferReader(pa.py_buffer(view)), "utf-8", errors="replace", newline="")
-    reader = csv.reader(lines, delimiter=sep, quotechar='"', doublequote=True)
-    records = ([f.replace(stand_in, "\r") for f in record] for record in reader) if stand_in else reader
-    header = next(records, None) or []
-    return header, (record for record in records if record)
+    joined = io.BufferedReader(_Joined([data] if isinstance(data, bytes) else data))
+    if joined.peek(3)[:3] == codecs.BOM_UTF8:
+        joined.read(3)
+    replaced = False
+
+    def lines() -> Iterator[str]:
+        # The reader would end a record at a lone CR, so two other characters stand in for it.
+        nonlocal replaced
+        for line in io.TextIOWrapper(joined, "utf-8", errors="replace", newline="\n"):
+            if _LONE_CR.search(line) or _STAND_IN in line:
+                replaced = True
+                line = _LONE_CR.sub(f"{_STAND_IN}r", line.replace(_STAND_IN, f"{_STAND_IN}s"))
+            yield line
+
+    def records() -> Iterator[list[str]]:
+        for record in csv.reader(lines(), delimiter=sep, quotechar='"', doublequote=True):
+            yield ([f.replace(f"{_STAND_IN}r", "\r").replace(f"{_STAND_IN}s", _STAND_IN) for f in record] if replaced
+                   else record)
+
+    found = records()
+    header = next(found, None) or []
+    return header, filter(None, found)
 
 
 def _unpack_rows(path: str, bid: str, content: bytes | None, member: str) -> Iterator[tuple]:
@@ -210,11 +240,16 @@ _UNPACKED_ARROW = pa.schema([("path", pa.string()), ("batch_id", pa.string()), (
                              *[(f, pa.string()) for f in TEXT_FIELDS], ("extra_columns", pa.list_(pa.string()))])
 
 
+def _whole(pieces: Iterator[pa.Buffer | None]) -> bytes | None:
+    """An archive's content; None if it has none."""
+    first = next(pieces)
+    return None if first is None else b"".join(chain([first], pieces))
+
+
 def _unpack_batches(member: str):
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # An archive's content becomes a Python object only while that archive is read.
-        rows = (row for batch in batches for path, bid, content in zip(*batch.columns)
-                for row in _unpack_rows(path.as_py(), bid.as_py(), content.as_py(), member))
+        # Only one archive at a time is held whole.
+        rows = (row for path, bid, pieces in joined_pieces(batches) for row in _unpack_rows(path, bid, _whole(pieces), member))
         return row_batches(rows, _UNPACKED_ARROW)
 
     return unpack
@@ -230,7 +265,7 @@ def unpack_archives(archives: DataFrame, member: str = DISTRICT_MEMBER) -> DataF
     header lacks the name, ``''`` when the field is empty) and the other
     header names, lower case, in ``extra_columns``. Values are not trimmed.
     """
-    return archives.select("path", "batch_id", "content").mapInArrow(_unpack_batches(member), UNPACKED_SCHEMA)
+    return in_pieces(archives.select("path", "batch_id", "content")).mapInArrow(_unpack_batches(member), UNPACKED_SCHEMA)
 
 
 def with_content(files: DataFrame, targets: DataFrame) -> DataFrame:

@@ -16,14 +16,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterflow.schemas import PROGRESS_COLUMNS
 from counterflow.sources.archives import csv_records, row_batches
-from counterflow.sources.tables import spread_files
+from counterflow.sources.tables import in_pieces, joined_pieces, spread_files
 
 # Fixed header names of the feed (lower case) and the stored columns they load into.
 FIXED_NAMES = {
@@ -88,8 +87,8 @@ def map_header(header: list[str]) -> tuple[list[str | None], bool]:
     return columns, repaired
 
 
-def _parse_rows(path: str, content: bytes | pa.Buffer | None) -> Iterator[tuple]:
-    header, records = csv_records(content or b"")
+def _parse_rows(path: str, content: Iterator[pa.Buffer | None]) -> Iterator[tuple]:
+    header, records = csv_records(filter(None, content))
     columns, repaired = map_header(header)
     slots = {c: i for i, c in enumerate(PROGRESS_COLUMNS)}
     targets = [(position, slots[c]) for position, c in enumerate(columns) if c is not None]
@@ -107,9 +106,7 @@ _PARSED_ARROW = pa.schema([("path", pa.string()), ("record_no", pa.int64()), ("h
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Deliveries are read where Arrow holds them, without a copy.
-    rows = (row for batch in batches for path, content in zip(*batch.columns)
-            for row in _parse_rows(path.as_py(), content.as_buffer()))
+    rows = (row for path, content in joined_pieces(batches) for row in _parse_rows(path, content))
     return row_batches(rows, _PARSED_ARROW)
 
 
@@ -119,23 +116,22 @@ def tokenize_deliveries(files: DataFrame) -> DataFrame:
     Record fields are placed under ``<stored column>_text``; empty fields and
     names the header lacks are NULL.
     """
-    return spread_files(files.select("path", "content")).mapInArrow(_parse_batches, PARSED_SCHEMA)
+    return in_pieces(spread_files(files.select("path", "content"))).mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
-def _header_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            header, _ = csv_records(content or b"")
-            columns, _ = map_header(header)
-            yield pd.DataFrame(
-                [(path, i + 1, raw, col) for i, (raw, col) in enumerate(zip(header, columns))],
-                columns=["path", "position", "raw_name", "column"],
-            ).astype({"position": "int32"})
+_HEADER_ARROW = pa.schema([("path", pa.string()), ("position", pa.int32()), ("raw_name", pa.string()), ("column", pa.string())])
+
+
+def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    headers = ((path, csv_records(filter(None, content))[0]) for path, content in joined_pieces(batches))
+    rows = ((path, position, *names) for path, header in headers
+            for position, names in enumerate(zip(header, map_header(header)[0]), start=1))
+    return row_batches(rows, _HEADER_ARROW)
 
 
 def header_map(files: DataFrame) -> DataFrame:
     """One row per delivery and header field with the stored column it loads into."""
-    return spread_files(files.select("path", "content")).mapInPandas(_header_batches, HEADER_SCHEMA)
+    return in_pieces(spread_files(files.select("path", "content"))).mapInArrow(_header_batches, HEADER_SCHEMA)
 
 
 def delivery_records(tokens: DataFrame) -> DataFrame:

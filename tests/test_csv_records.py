@@ -8,7 +8,8 @@ import zipfile
 import pyarrow as pa
 
 from counterflow.sources.archives import OUTPUT_FIELDS, _unpack_rows, csv_records
-from counterflow.sources.timeline import RAW_FIELDS, _parse_batches, map_header
+from counterflow.sources.tables import PIECE_BYTES, in_pieces, joined_pieces
+from counterflow.sources.timeline import RAW_FIELDS, _parse_batches, map_header, tokenize_deliveries
 
 
 def _zip(text: bytes) -> bytes:
@@ -69,3 +70,28 @@ def test_a_large_delivery_comes_in_small_batches():
     rows = pa.Table.from_batches(batches)
     assert rows["record_no"].to_pylist() == list(range(5_001))
     assert rows["region_id_text"].to_pylist() == [None, *map(str, range(5_000))]
+
+
+def test_records_are_the_same_from_pieces():
+    # Made-up text: a lone CR, the characters that stand in for it, a quoted line break, letters of several bytes.
+    data = '\ufeffa;b\r\nx\ry;\ue000r\n"ö\r\nü";\ue000s\r\n€;\r'.encode()
+    expected = [["x\ry", "\ue000r"], ["ö\r\nü", "\ue000s"], ["€", "\r"]]
+    for size in (3, 4, 7, len(data)):
+        header, records = csv_records(pa.py_buffer(data[i:i + size]) for i in range(0, len(data), size))
+        assert (header, list(records)) == (["a", "b"], expected)
+
+
+def test_large_files_reach_python_in_pieces(spark):
+    """What a worker holds at a time does not grow with the files that landed."""
+    # Made-up deliveries: one long, one without content, one that ends where a piece does.
+    text = b"Datum;BundeslandID\n" + b"".join(b"2022-03-01T23:59:59+01:00;%d\n" % i for i in range(3_000))
+    contents = {"a": text, "b": None, "c": b"x" * PIECE_BYTES}
+    files = spark.createDataFrame([(k, bytearray(v) if v else None) for k, v in contents.items()], "path string, content binary")
+    pieces = in_pieces(files.coalesce(1)).toArrow()
+    assert max(len(c or b"") for c in pieces["content"].to_pylist()) == PIECE_BYTES
+    joined = {path: [b and b.to_pybytes() for b in buffers] for path, buffers in joined_pieces(iter(pieces.to_batches()))}
+    assert joined.pop("b") == [None]
+    assert {path: b"".join(parts) for path, parts in joined.items()} == {"a": text, "c": contents["c"]}
+    sent = tokenize_deliveries(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode(sequence(" in sent
+    assert tokenize_deliveries(files).where("record_no > 0").count() == 3_000
