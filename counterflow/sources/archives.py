@@ -16,10 +16,12 @@ import codecs
 import csv
 import io
 import re
+import tempfile
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,14 +142,28 @@ def content_drift(files: DataFrame) -> DataFrame:
     )
 
 
-def _read_member(content: bytes | None, member: str) -> tuple[str, bytes | None]:
+CHUNK_BYTES = 1 << 20
+
+
+def _chunks(archive: zipfile.ZipFile, member: str) -> Iterator[bytes]:
+    with archive.open(member) as unpacked:
+        yield from iter(lambda: unpacked.read(CHUNK_BYTES), b"")
+
+
+def _read_member(content: bytes | BinaryIO | None, member: str) -> tuple[str, Iterator[bytes] | None]:
+    """Whether the member can be read to its end, and its text in chunks.
+
+    It is unpacked twice, once to find damage and once for its records, so that it is never held whole.
+    """
     if content is None:
         return UNREADABLE, None
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            if member not in archive.namelist():
-                return MISSING_MEMBER, None
-            return READ, archive.read(member)
+        archive = zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content)
+        if member not in archive.namelist():
+            return MISSING_MEMBER, None
+        for _ in _chunks(archive, member):
+            pass
+        return READ, _chunks(archive, member)
     except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError):
         # RuntimeError: an encrypted member, or a compression method that isn't supported.
         return UNREADABLE, None
@@ -177,7 +193,7 @@ _LONE_CR = re.compile("\r(?!\n)")
 _STAND_IN = "\ue000"
 
 
-def csv_records(data: bytes | Iterable[pa.Buffer], sep: str = ";") -> tuple[list[str], Iterator[list[str]]]:
+def csv_records(data: bytes | Iterable[bytes | pa.Buffer], sep: str = ";") -> tuple[list[str], Iterator[list[str]]]:
     """Header and data records of ``;``-separated UTF-8 text, given whole or in pieces.
 
     A leading byte-order mark is dropped; LF and CRLF both end lines, a CR
@@ -210,7 +226,7 @@ def csv_records(data: bytes | Iterable[pa.Buffer], sep: str = ";") -> tuple[list
     return header, filter(None, found)
 
 
-def _unpack_rows(path: str, bid: str, content: bytes | None, member: str) -> Iterator[tuple]:
+def _unpack_rows(path: str, bid: str, content: bytes | BinaryIO | None, member: str) -> Iterator[tuple]:
     status, data = _read_member(content, member)
     empty_fields = (None,) * len(TEXT_FIELDS)
     yield (path, bid, 0, status, *empty_fields, [])
@@ -240,16 +256,20 @@ _UNPACKED_ARROW = pa.schema([("path", pa.string()), ("batch_id", pa.string()), (
                              *[(f, pa.string()) for f in TEXT_FIELDS], ("extra_columns", pa.list_(pa.string()))])
 
 
-def _whole(pieces: Iterator[pa.Buffer | None]) -> bytes | None:
-    """An archive's content; None if it has none."""
+def _as_file(pieces: Iterator[pa.Buffer | None]) -> BinaryIO | None:
+    """An archive's content as a file, on disk if it is large; None if it has none."""
     first = next(pieces)
-    return None if first is None else b"".join(chain([first], pieces))
+    if first is None:
+        return None
+    content = tempfile.SpooledTemporaryFile(max_size=8 * CHUNK_BYTES)
+    for piece in chain([first], pieces):
+        content.write(piece)
+    return content
 
 
 def _unpack_batches(member: str):
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Only one archive at a time is held whole.
-        rows = (row for path, bid, pieces in joined_pieces(batches) for row in _unpack_rows(path, bid, _whole(pieces), member))
+        rows = (row for path, bid, pieces in joined_pieces(batches) for row in _unpack_rows(path, bid, _as_file(pieces), member))
         return row_batches(rows, _UNPACKED_ARROW)
 
     return unpack

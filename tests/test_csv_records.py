@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import io
+import tracemalloc
 import zipfile
 
 import pyarrow as pa
 
-from counterflow.sources.archives import OUTPUT_FIELDS, _unpack_rows, csv_records
+from counterflow.sources.archives import OUTPUT_FIELDS, _unpack_batches, _unpack_rows, csv_records
 from counterflow.sources.tables import PIECE_BYTES, in_pieces, joined_pieces
 from counterflow.sources.timeline import RAW_FIELDS, _parse_batches, map_header, tokenize_deliveries
 
@@ -95,3 +96,23 @@ def test_large_files_reach_python_in_pieces(spark):
     sent = tokenize_deliveries(files)._jdf.queryExecution().optimizedPlan().toString()
     assert "explode(sequence(" in sent
     assert tokenize_deliveries(files).where("record_no > 0").count() == 3_000
+
+
+def test_a_large_archive_is_never_unpacked_whole():
+    """Memory for an archive does not grow with the text in it."""
+    # Made-up records with a long district name, 40 MB in all.
+    text = b"Bezirk;GKZ\n" + b"".join(b"%s;%d\n" % (b"x" * 100_000, i) for i in range(400))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("Bezirke.csv", text)
+    landed = pa.RecordBatch.from_pydict({"path": ["p"], "batch_id": ["b"], "content": [buffer.getvalue()]})
+    del text, buffer
+    tracemalloc.start()
+    rows = _unpack_rows("p", "b", landed["content"][0].as_py(), "Bezirke.csv")
+    found = [(row[2], row[3], row[7]) for row in rows]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(0, "read", None), *((i + 1, "read", str(i)) for i in range(400))]
+    assert peak < 10_000_000
+    unpacked = pa.Table.from_batches(_unpack_batches("Bezirke.csv")(iter([landed])))
+    assert unpacked["area_id_text"].to_pylist() == [None, *map(str, range(400))]
