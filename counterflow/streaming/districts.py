stream_district_archives: read stored batch ids, landed files and records fewer times

Symptom: A micro-batch read the same rows again and again: the stored table three times for its batch ids, the content of all landed files six times, mostly for their names only, and the opened records four times each for the audit and for the quarantine.
Evidence: Over 0.07 GB of tables, one run read 62,060,469 rows, shuffled 624 MB and took 0.71 GB of disk and 1,100 CPU seconds a GB. Spark's event log showed the scans of each step; half of those of the records only built Bloom filters for semi joins.
Fix: The names of a micro-batch's files and the batch ids loaded before are found once and passed on. Records of archives that are passed over are left out by an anti join, and the audit counts records before it joins. The query takes the appended readings from the files that the stream added, without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1651 -> 977 s, shuffle 7.43 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.29 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 6809 -> 5297 s, shuffle 45.76 -> 24.67 GB, spill 0.00 -> 0.00 GB, read 20.91 -> 14.45 GB, longest task 111 -> 135 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1405 -> 1051 s, shuffle 7.33 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.34 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -30,7 +30,7 @@ from counterflow.functions import merge_days, on_days
 from counterflow.journal import Journal, ensure_checkpoint_dir, path_exists, read_or_empty
 from counterflow.operators import incidence as inc
 from counterflow.operators import ingest
-from counterflow.plans.loading import completed_batches, load_district_archives
+from counterflow.plans.loading import known_readings, load_district_archives, loaded_batches
 from counterflow.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from counterflow.sources import archives as arc
 from counterflow.streaming.landing import landed_file_stream
@@ -108,12 +108,13 @@ def refresh_incidence(spark: SparkSession, new: DataFrame, incidence_table: str)
     return len(affected)
 
 
-def unpack_once(spark: SparkSession, batch: DataFrame, table: str, audit: str, journal: Journal) -> DataFrame:
-    """The typed records of the micro-batch's archives that were not loaded before, from opening each archive once."""
+def unpack_once(batch: DataFrame, files: DataFrame, loaded: DataFrame, journal: Journal) -> DataFrame:
+    """The typed records of the micro-batch's archives that were not loaded before, from opening each archive once.
+
+    ``files`` names the archives of ``batch``, and ``loaded`` the batch ids loaded before.
+    """
     def records() -> DataFrame:
-        stored = read_or_empty(spark, table, SNAPSHOT_SCHEMA)
-        loaded = ingest.stored_batches(stored).join(completed_batches(spark, stored, audit), "batch_id", "left_semi")
-        landed = arc.loadable(arc.archive_listing(batch.select("path")))
+        landed = arc.loadable(arc.archive_listing(files.select("path")))
         unpacked = arc.unpack_archives(arc.with_content(batch, landed.join(loaded, "batch_id", "left_anti")))
         return ingest.conform_district_records(unpacked, "status")
 
@@ -139,11 +140,14 @@ def stream_district_archives(spark: SparkSession, landing: str | DataFrame, tabl
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         journal = Journal(spark, f"{checkpoint}/loads/{batch_id}")
-        unpacked = unpack_once(spark, batch, table, audit, journal)
-        loaded = load_district_archives(spark, batch, table, quarantine, audit, arrival_order=True,
-                                        partition_by_day=partition_by_day, journal=journal, unpacked=unpacked)
+        # Whatever is read of a micro-batch, Spark reads the content of its files too, so their names are kept.
+        files = batch.select("path", "modified_at").checkpoint()
+        known = loaded_batches(spark, known_readings(spark, table), audit)
+        load = load_district_archives(spark, files, table, quarantine, audit, arrival_order=True,
+                                      partition_by_day=partition_by_day, journal=journal,
+                                      unpacked=unpack_once(batch, files, known, journal), loaded=known)
         if incidence_table:
-            refresh_incidence(spark, loaded.rows, incidence_table)
+            refresh_incidence(spark, load.rows, incidence_table)
         journal.clear()
 
     files = (landed_file_stream(spark, landing, max_files_per_trigger, reader_options=reader_options)

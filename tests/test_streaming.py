@@ -138,3 +138,20 @@ def test_table_of_part_files_is_streamed_whole(spark, scratch_dir):
         stream = landed_table_stream(spark, f"{scratch_dir}/tables", f"{name}.parquet").writeStream.trigger(availableNow=True)
         stream.option("checkpointLocation", f"{scratch_dir}/{name}_ckpt").start(f"{scratch_dir}/{name}").awaitTermination()
         assert spark.read.parquet(f"{scratch_dir}/{name}").select("path").distinct().count() == count
+
+
+def test_landed_files_are_read_once_for_names_and_once_for_content(spark, scratch_dir):
+    rows = [(f"in/{name}", landed, len(data := _archive(readings)), data) for name, readings, landed in FEED]
+    spark.createDataFrame(rows, LANDED_FILE_SCHEMA).write.parquet(f"{scratch_dir}/landed")
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(path):
+        reads.add(1)
+        return True
+
+    landing = landed_table_stream(spark, f"{scratch_dir}/landed").where(counted("path"))
+    stream_district_archives(spark, landing, f"{scratch_dir}/table", f"{scratch_dir}/q", f"{scratch_dir}/a",
+                             f"{scratch_dir}/ckpt").awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/table").count() == 11
+    assert reads.value == 2 * len(FEED)
