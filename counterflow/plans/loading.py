@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -235,11 +235,25 @@ def changed_outcomes(spark: SparkSession, outcomes: DataFrame, audit: str) -> Da
 
 @dataclass
 class LoadResult:
-    """Counts of one load and its new rows (in stored layout, kept until the journal is cleared)."""
-    appended: int
-    quarantined: int
-    audited: int | None
+    """New rows of one load (in stored layout), records it put in quarantine and files it audited.
+
+    They are kept until the journal is cleared, and counted only if someone asks.
+    """
     rows: DataFrame
+    rejected: DataFrame | None = None
+    outcomes: DataFrame | None = None
+
+    @cached_property
+    def appended(self) -> int:
+        return self.rows.count()
+
+    @cached_property
+    def quarantined(self) -> int:
+        return 0 if self.rejected is None else self.rejected.count()
+
+    @cached_property
+    def audited(self) -> int | None:
+        return None if self.outcomes is None else self.outcomes.count()
 
 
 def load_district_archives(spark: SparkSession, files: DataFrame, table: str, quarantine: str,
@@ -287,7 +301,7 @@ def load_district_archives(spark: SparkSession, files: DataFrame, table: str, qu
     quarantined = append_absent(spark, rejected, quarantine, ["path", "record_no"])
     changed = _checkpoint(changed_outcomes(spark, outcomes, audit))
     append_rows(changed, audit)
-    return LoadResult(rows.count(), quarantined.count(), changed.count(), rows)
+    return LoadResult(rows, quarantined, changed)
 
 
 @dataclass
@@ -375,4 +389,4 @@ def load_progress_timeline(spark: SparkSession, files: DataFrame, table: str, au
     outcomes = journal.once("deliveries", lambda: plan().audit)
     append_progress(spark, new, table, journal.resumed)
     append_progress_audit(spark, outcomes, audit)
-    return LoadResult(new.count(), 0, None, new)
+    return LoadResult(new)

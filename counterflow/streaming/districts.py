@@ -20,8 +20,6 @@ daily maxima of ``d - 8 .. d + 8``, and overwritten in place.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,8 +40,12 @@ ROLLING_DAYS = 7
 INCIDENCE_REACH = ROLLING_DAYS + 1
 
 
+def daily_maxima_of(readings: DataFrame) -> DataFrame:
+    return inc.daily_peak(inc.implied_population(readings))
+
+
 def rolling_incidence_of(readings: DataFrame) -> DataFrame:
-    return inc.rolling_incidence(inc.daily_peak(inc.implied_population(readings)), ROLLING_DAYS)
+    return inc.rolling_incidence(daily_maxima_of(readings), ROLLING_DAYS)
 
 
 DAILY_SCHEMA = "total bigint, rate double, population bigint, area_name string, area_id bigint, day date"
@@ -54,10 +56,9 @@ def daily_maxima_table(incidence_table: str) -> str:
     return f"{incidence_table.rstrip('/')}_daily"
 
 
-def add_daily_maxima(readings: DataFrame, daily_table: str) -> None:
+def add_daily_maxima(maxima: DataFrame, daily_table: str) -> None:
     """Add the daily maxima of some readings to those kept."""
-    (inc.daily_peak(inc.implied_population(readings)).repartition("day").write.mode("append").partitionBy("day")
-     .parquet(daily_table))
+    maxima.repartition("day").write.mode("append").partitionBy("day").parquet(daily_table)
 
 
 def daily_maxima(spark: SparkSession, daily_table: str) -> DataFrame:
@@ -82,7 +83,7 @@ def initialise_incidence(spark: SparkSession, table: str, incidence_table: str)
     if path_exists(spark, note) and spark.read.schema("complete boolean").parquet(note).inputFiles():
         return
     stored = read_or_empty(spark, table, SNAPSHOT_SCHEMA).select(*SNAPSHOT_COLUMNS)
-    add_daily_maxima(stored, daily_maxima_table(incidence_table))
+    add_daily_maxima(daily_maxima_of(stored), daily_maxima_table(incidence_table))
     write_incidence(inc.rolling_incidence(daily_maxima(spark, daily_maxima_table(incidence_table)), ROLLING_DAYS),
                     incidence_table)
     spark.range(1).select(F.lit(True).alias("complete")).coalesce(1).write.mode("append").parquet(note)
@@ -92,20 +93,19 @@ def refresh_incidence(spark: SparkSession, new: DataFrame, incidence_table: str)
     """Bring the incidence up to date with ``new`` readings; returns the number of days recomputed.
 
     Only the daily maxima of ``d - 8 .. d + 8`` around each day ``d`` of new readings are read, and only the ``day``
-    partitions ``d .. d + 8`` are rewritten.
+    partitions ``d .. d + 8`` are rewritten. The readings themselves are read once; those without a positive rate change
+    no incidence.
     """
-    days = [r.day for r in new.select(F.to_date("observed_at").alias("day")).distinct().collect()]
+    maxima = daily_maxima_of(new).checkpoint()
+    days = [r.day for r in maxima.select("day").distinct().collect()]
     if not days:
         return 0
-    add_daily_maxima(new, daily_maxima_table(incidence_table))
-    affected = sorted({d + timedelta(days=k) for d in days for k in range(INCIDENCE_REACH + 1)})
+    add_daily_maxima(maxima, daily_maxima_table(incidence_table))
+    affected = merge_days(days, 0, INCIDENCE_REACH)
     daily = daily_maxima(spark, daily_maxima_table(incidence_table)).where(
         on_days("day", merge_days(days, INCIDENCE_REACH, INCIDENCE_REACH)))
-    # One row per calendar day, so the list is small by construction.
-    affected_days = spark.createDataFrame([(d,) for d in affected], "day date")
-    refreshed = inc.rolling_incidence(daily, ROLLING_DAYS).join(F.broadcast(affected_days), "day", "left_semi")
-    write_incidence(refreshed.select(*inc.INCIDENCE_COLUMNS), incidence_table)
-    return len(affected)
+    write_incidence(inc.rolling_incidence(daily, ROLLING_DAYS).where(on_days("day", affected)), incidence_table)
+    return sum((last - first).days + 1 for first, last in affected)
 
 
 def unpack_once(batch: DataFrame, files: DataFrame, loaded: DataFrame, journal: Journal) -> DataFrame:

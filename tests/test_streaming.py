@@ -10,10 +10,12 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from counterflow.operators.incidence import INCIDENCE_COLUMNS
 from counterflow.plans.loading import plan_district_load
 from counterflow.schemas import LANDED_FILE_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from counterflow.sources.tables import read_landed_files
-from counterflow.streaming.districts import rolling_incidence_of, stream_district_archives
+from counterflow.streaming.districts import (initialise_incidence, refresh_incidence, rolling_incidence_of,
+                                             stream_district_archives)
 from counterflow.streaming.landing import landed_table_stream
 from tests.oracle import assert_same_rows
 
@@ -155,3 +157,25 @@ def test_landed_files_are_read_once_for_names_and_once_for_content(spark, scratc
                              f"{scratch_dir}/ckpt").awaitTermination()
     assert spark.read.parquet(f"{scratch_dir}/table").count() == 11
     assert reads.value == 2 * len(FEED)
+
+
+def test_incidence_refresh_reads_new_readings_once(spark, scratch_dir):
+    """Made-up readings of nine days, one of them without a rate; those stored first end on the seventh day."""
+    readings = spark.createDataFrame(
+        [("Nord", 10 * d, 0.0 if d == 8 else float(d), 1, datetime(2021, 3, d, hour), "x") for d in range(1, 10) for hour in (8, 9)],
+        SNAPSHOT_SCHEMA)
+    early = F.col("observed_at") < "2021-03-08"
+    readings.where(early).write.parquet(f"{scratch_dir}/table")
+    initialise_incidence(spark, f"{scratch_dir}/table", f"{scratch_dir}/incidence")
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(total):
+        reads.add(1)
+        return True
+
+    new = readings.where(~early).checkpoint().where(counted("total"))
+    assert refresh_incidence(spark, new, f"{scratch_dir}/incidence") == 9
+    assert reads.value <= 4
+    incidence = spark.read.parquet(f"{scratch_dir}/incidence").select(*INCIDENCE_COLUMNS)
+    assert_same_rows(incidence.toPandas(), rolling_incidence_of(readings).toPandas())
