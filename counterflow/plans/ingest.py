@@ -13,12 +13,17 @@ from counterflow.functions import parse_local_time, wall_clock_micros
 from counterflow.functions.columns import MICROS_PER_HOUR
 from counterflow.operators import ingest
 from counterflow.plans.loading import plan_district_load, plan_progress_load
-from counterflow.schemas import PROGRESS_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_KEY
+from counterflow.schemas import PROGRESS_COLUMNS, SNAPSHOT_COLUMNS
 from counterflow.sources import archives as arc
 from counterflow.sources import timeline as tl
 from counterflow.sources.tables import DISTRICT_ARCHIVES, DISTRICT_COUNTS, PROGRESS_ROWS, TIMELINE_FILES, read_table
 
 
+# Records are sorted by key before they are shuffled. With the time first, neighbours mostly come from one archive; its path
+# and batch id then repeat from row to row and compress well.
+TIME_FIRST_KEY = ["observed_at", "area_id"]
+
+
 def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, DISTRICT_ARCHIVES)
 
@@ -87,12 +92,12 @@ def quarantine_district_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_reading_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first valid landed record per district and time."""
     valid = ingest.valid_rows(_conformed(spark, tables_dir))
-    return ingest.first_per_key(valid, SNAPSHOT_KEY, ["path", "record_no"])
+    return ingest.first_per_key(valid, TIME_FIRST_KEY, ["path", "record_no"])
 
 
 def new_district_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed readings whose key the stored table lacks, whatever batches were loaded."""
-    return ingest.new_rows(first_reading_per_key(spark, tables_dir), _stored(spark, tables_dir), SNAPSHOT_KEY,
+    return ingest.new_rows(first_reading_per_key(spark, tables_dir), _stored(spark, tables_dir), TIME_FIRST_KEY,
                            range_column="observed_at")
 
 

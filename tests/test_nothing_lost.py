@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import zipfile
 from datetime import datetime, timedelta, timezone
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from counterflow.operators import ingest
+from counterflow.plans.ingest import new_district_rows
 from counterflow.plans.loading import load_district_archives
 from counterflow.schemas import PROGRESS_SCHEMA, SNAPSHOT_SCHEMA
 from counterflow.sources.archives import csv_records
@@ -142,3 +144,16 @@ def test_archives_that_land_twice_are_loaded_together(spark, scratch_dir, monkey
     audited = sorted((r.path.rsplit("_", 1)[1][0], r.status) for r in spark.read.parquet(places[2]).collect())
     assert audited == [("0", "read"), ("1", "skipped"), *((i, "read") for i in "2345")]
     assert len(loads) == 1
+
+
+def test_new_readings_are_shuffled_in_order_of_time(spark, scratch_dir):
+    """A stored reading without a whole key hides no new one; of repeated readings the first archive's counts."""
+    at = datetime(2022, 3, 1, 8)
+    stored = [("Ort", 5, 1.5, 1, at, "x"), ("Ort", 5, 1.5, 1, at, "x"), ("Ort", 6, 1.5, None, at, "x"), ("Ort", 7, 1.5, 2, None, "x")]
+    spark.createDataFrame(stored, SNAPSHOT_SCHEMA).write.parquet(f"{scratch_dir}/district_counts.parquet")
+    landed(spark, ("data_b.bb-1.zip", archive((2, 9), (3, 4))), ("data_a.aa-1.zip", archive((1, 8), (2, 6), (2, 7)))).write.parquet(
+        f"{scratch_dir}/district_archives.parquet")
+    new = new_district_rows(spark, scratch_dir)
+    assert sorted((r.area_id, r.total, r.batch_id) for r in new.collect()) == [(2, 6, "aa-1"), (3, 4, "bb-1")]
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortAggregate\(key=\[observed_at#\d+, area_id", plan) and not re.search(r"hashpartitioning\(area_id", plan)
